@@ -37,5 +37,5 @@ def epoch_millis_utc(ts: Column) -> Column:
     The difference of two zone-less timestamps does not depend on the session
     time zone, unlike a cast to TIMESTAMP.
     """
-    micros = F.timestamp_diff(F.lit("MICROSECOND"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
     return F.floor(micros / 1000).cast("bigint")

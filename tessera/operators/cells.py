@@ -218,7 +218,7 @@ def tombstones(mutations: DataFrame, day_col: str = "table_name") -> DataFrame:
             m.where(F.col("op") == op)
             .groupBy(*keys)
             .agg(F.max("seq").alias("seq"))
-            .select(F.lit(op).alias("op"), *keys, *nulls)
+            .select(F.lit(op).alias("op"), *keys, *nulls, "seq")
         )
     out = parts[0]
     for p in parts[1:]:

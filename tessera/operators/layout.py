@@ -98,7 +98,7 @@ def partition_for_load(cells: DataFrame, layout: DataFrame, files_per_region: in
     lay = lay.withColumn("_base", F.coalesce(F.sum("_files").over(w), F.lit(0)))
     total = lay.agg(F.sum("_files")).first()[0] or 1
     routed = cells.join(F.broadcast(lay), "day").withColumn(
-        "_task", F.col("_base") + file_number(F.col("row_key"), F.col("split_keys"), files_per_region)
+        "_task", (F.col("_base") + file_number(F.col("row_key"), F.col("split_keys"), files_per_region)).cast("int")
     )
     return (
         routed.repartitionById(int(total), F.col("_task"))
