@@ -49,11 +49,16 @@ def changes_from_puts(mutations: DataFrame, lookup: DataFrame) -> DataFrame:
     return enrich(docs, lookup, F.col("terminal_id"), how="left").select("seq", *DOC_COLUMNS)
 
 
-def changes_from_deletes(mutations: DataFrame) -> DataFrame:
-    """One document removal per delete mutation, typed by the table written."""
+def changes_from_deletes(mutations: DataFrame, any_delete: bool = False) -> DataFrame:
+    """One document removal per delete mutation, typed by the table written.
+
+    Any delete removes the whole document, even when the row keeps other
+    cells.  With any_delete, every op starting with 'delete_' counts.
+    """
+    is_delete = F.col("op").startswith("delete_") if any_delete else F.col("op").isin(*DELETE_OPS)
     return (
         mutations.dropDuplicates(["seq"])
-        .where(F.col("op").isin(*DELETE_OPS))
+        .where(is_delete)
         .select("seq", F.col("table_name").alias("doc_type"), F.col("row_key").alias("doc_id"), "op")
     )
 

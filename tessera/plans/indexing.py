@@ -149,6 +149,13 @@ def put_day_and_sync_index(spark: SparkSession, folder: str, day: str = PUT_DAY)
 
 def sync_documents(spark: SparkSession, store: PartitionedStore, upserts: DataFrame, removals: DataFrame | None) -> DataFrame:
     """Apply upserts and removals to the index store in seq order; return present documents."""
+    apply_to_index(spark, store, upserts, removals)
+    return index.present(store.read())
+
+
+def apply_to_index(spark: SparkSession, store: PartitionedStore, upserts: DataFrame, removals: DataFrame | None) -> list[str]:
+    """Apply upserts and removals to the index store in seq order, rewriting only the
+    touched document types; returns them."""
     if removals is None:
         removals = spark.createDataFrame([], "seq BIGINT, doc_type STRING, doc_id STRING")
     keys = upserts.select("doc_type").unionByName(removals.select("doc_type")).distinct()
@@ -157,7 +164,7 @@ def sync_documents(spark: SparkSession, store: PartitionedStore, upserts: DataFr
     new_state = index.apply_changes(state, upserts, removals)
     merged = state.join(new_state.select(*DOC_KEY), DOC_KEY, "left_anti").unionByName(new_state)
     store.replace(merged, types)
-    return index.present(store.read())
+    return types
 
 
 def gps_to_cells(fixes: DataFrame, ts: int, family: str = GPS_FAMILY) -> DataFrame:
@@ -235,4 +242,16 @@ def mutation_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return listed.where(F.size("reasons") > 0)
 
 
-__all__ = ["DELETE_OPS"]
+
+
+
+def sync_index_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep an (initially empty) GPS index current from cell_mutations read as a stream."""
+    from tessera.streaming.changes import mutation_stream, sync_index_from_stream
+
+    out = fresh_dir(spark, "sync_index_stream")
+    store = index_table(spark, out)
+    stream = mutation_stream(spark, folder, file_glob="cell_mutations.parquet")
+    q = sync_index_from_stream(stream, store, lambda: read_table(spark, folder, "bus_info"), f"{out}/checkpoint")
+    q.awaitTermination()
+    return index.present(store.read())

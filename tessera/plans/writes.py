@@ -80,7 +80,8 @@ def delete_row_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_row_qualifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Each row removes its own family -> qualifiers map."""
-    r = _column_keys(spark, folder)
+    # A pair without a family names no column.
+    r = _column_keys(spark, folder).where(F.col("family").isNotNull())
     per_fam = r.groupBy("day", "row_key", "family").agg(F.collect_set("qualifier").alias("qs"))
     per_row = per_fam.groupBy("day", "row_key").agg(F.map_from_entries(F.collect_list(F.struct("family", "qs"))).alias("columns"))
     return C.delete_row_qualifiers(_stored(spark, folder), per_row).select(*VERSION_OUT)
@@ -194,3 +195,14 @@ def put_positional(spark: SparkSession, folder: str) -> DataFrame:
     rows = positional_rows(read_table(spark, folder, "gps_day_lines"))
     cells = C.flatten_positional(rows, POSITIONAL_HEADERS).withColumn("family", F.lit("GPSDATA")).withColumn("ts", F.lit(0).cast("bigint"))
     return C.latest_versions(cells.select(*C.COLUMN, "ts", "value", "seq")).select(*C.COLUMN, "value")
+
+
+def apply_mutations_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply cell_mutations as a stream over the stored days, checkpointed; latest values after."""
+    from tessera.streaming.changes import apply_stream_to_table, mutation_stream
+
+    out = fresh_dir(spark, "apply_mutations_stream")
+    table = attach_gps_cells(spark, folder, out)
+    stream = mutation_stream(spark, folder, file_glob="cell_mutations.parquet")
+    apply_stream_to_table(stream, table, f"{out}/checkpoint").awaitTermination()
+    return C.latest_versions(table.cells.read()).select(*C.COLUMN, "value", "ts")

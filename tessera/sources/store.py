@@ -62,6 +62,8 @@ class PartitionedStore:
         self.root = root.rstrip("/")
         self.part_col = part_col
         self.schema = schema
+        # Layout as last read or written by this object (single writer per table).
+        self._cached: dict[str, Partition] | None = None
 
     # -- file system -------------------------------------------------------
     def _fs_path(self, path: str):
@@ -80,7 +82,15 @@ class PartitionedStore:
         return sorted(int(n[2:]) for n in self._children(f"{self.root}/_layout") if n.startswith("v="))
 
     def layout(self) -> dict[str, Partition]:
-        """Current layout: partition value -> entry."""
+        """Current layout: partition value -> entry (a copy the caller may change)."""
+        if self._cached is None:
+            self._cached = self._read_layout()
+        return {
+            k: Partition(e.part, list(e.families), list(e.split_keys), list(e.dirs), e.created_ms, e.source)
+            for k, e in self._cached.items()
+        }
+
+    def _read_layout(self) -> dict[str, Partition]:
         versions = self._versions()
         if not versions:
             return {}
@@ -100,6 +110,7 @@ class PartitionedStore:
             .write.mode("errorifexists")
             .parquet(f"{self.root}/_layout/v={nxt:08d}")
         )
+        self._cached = {k: e for k, e in entries.items()}
 
     def layout_frame(self) -> DataFrame:
         """The layout as a DataFrame (part, families, split_keys, dirs, created_ms, source)."""
