@@ -88,9 +88,9 @@ def join_dimension(
     else:
         s = F.pmod(F.xxhash64(salt_by if salt_by is not None else F.monotonically_increasing_id()), F.lit(salt))
         salted_facts = facts.withColumn("_salt", s)
-        salted_dim = d.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        out = salted_facts.join(salted_dim, (fact_key == F.col(k)) & (F.col("_salt") == salted_dim["_salt"]), how)
-        out = out.drop(salted_dim["_salt"]).drop("_salt")
+        salted_dim = d.withColumn("_dim_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        out = salted_facts.join(salted_dim, (fact_key == F.col(k)) & (F.col("_salt") == F.col("_dim_salt")), how)
+        out = out.drop("_dim_salt", "_salt")
     return out.drop(k).select(*facts.columns, *dim_cols)
 
 
@@ -115,5 +115,5 @@ def enrich(
 def enrich_all_matches(fixes: DataFrame, bus_info: DataFrame, terminal: Column, keep: Sequence[str] = ("line_name",)) -> DataFrame:
     """Inner join against every dimension row, repeats included: a terminal listed on two
     lines gives two rows.  Used before choosing one document per id."""
-    dim = bus_info.select("terminal_id", *keep)
-    return fixes.join(dim, terminal == dim["terminal_id"], "inner").drop(dim["terminal_id"])
+    dim = bus_info.select(F.col("terminal_id").alias("_dim_terminal"), *keep)
+    return fixes.join(dim, terminal == F.col("_dim_terminal"), "inner").drop("_dim_terminal")

@@ -192,9 +192,15 @@ def positional_rows(lines: DataFrame) -> DataFrame:
 def put_positional(spark: SparkSession, folder: str) -> DataFrame:
     """Zip clean day lines with GPSSJ, JD, WD into GPSDATA cells at one batch timestamp;
     the highest-seq line wins for one column."""
-    rows = positional_rows(read_table(spark, folder, "gps_day_lines"))
-    cells = C.flatten_positional(rows, POSITIONAL_HEADERS).withColumn("family", F.lit("GPSDATA")).withColumn("ts", F.lit(0).cast("bigint"))
-    return C.latest_versions(cells.select(*C.COLUMN, "ts", "value", "seq")).select(*C.COLUMN, "value")
+    return positional_put(positional_rows(read_table(spark, folder, "gps_day_lines")), POSITIONAL_HEADERS)
+
+
+def positional_put(rows: DataFrame, headers: list[str], family: str = "GPSDATA") -> DataFrame:
+    """Latest value per column after putting positional rows (day, row_key, seq, values)
+    in seq order; within one row a repeated header keeps its last position."""
+    cells = C.flatten_positional(rows, headers).withColumn("family", F.lit(family)).withColumn("ts", F.lit(0).cast("bigint"))
+    order = F.struct(F.col("seq"), F.col("pos"))
+    return C.latest_versions(cells.select(*C.COLUMN, "ts", "value", "seq", "pos"), order=order).select(*C.COLUMN, "value")
 
 
 def apply_mutations_stream(spark: SparkSession, folder: str) -> DataFrame:
