@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 # Largest dimension (rows) that is broadcast; above it the join is a salted shuffle join.
 MAX_BROADCAST_ROWS = 2_000_000
+# A dimension whose planned size, times a margin for decompression, stays under this is
+# broadcast without counting it.
+MAX_PLANNED_BYTES = 64 * 1024 * 1024
+PLANNED_SIZE_MARGIN = 10
 # Salt buckets for the shuffle join of fixes to a large dimension.
 JOIN_SALT = 32
 # Line name given to fixes of unknown terminals by the default join.
@@ -83,7 +87,7 @@ def join_dimension(
     dim_cols = [c for c in dim.columns if c != dim_key]
     k = "_dim_key"
     d = dim.withColumnRenamed(dim_key, k)
-    if d.count() <= max_broadcast_rows:
+    if fits_broadcast(d, max_broadcast_rows):
         out = facts.join(F.broadcast(d), fact_key == F.col(k), how)
     else:
         s = F.pmod(F.xxhash64(salt_by if salt_by is not None else F.monotonically_increasing_id()), F.lit(salt))
@@ -94,6 +98,26 @@ def join_dimension(
     return out.drop(k).select(*facts.columns, *dim_cols)
 
 
+def planned_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame (no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """True when df is small enough to broadcast.
+
+    A dimension whose planned size (input bytes, the same estimate Spark uses
+    for its own broadcast threshold) is small with a wide margin passes
+    without a job; otherwise its rows are counted.
+    """
+    if max_rows <= 0:
+        return False
+    if planned_bytes(df) * PLANNED_SIZE_MARGIN <= MAX_PLANNED_BYTES:
+        return True
+    return df.count() <= max_rows
+
+
 def enrich(
     fixes: DataFrame,
     lines: DataFrame,

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 def _default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -32,10 +34,10 @@ def with_position(
     keys = [F.col(c) for c in group_cols]
     ranged = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
     # The ids are not deterministic across recomputation (a lost executor, a
-    # second branch of the plan), so they are materialized once with a
-    # reliable checkpoint in the shared checkpoint folder.
+    # second branch of the plan), so they are written once to the shared
+    # folder and read back.
     ids = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    ids = ids.checkpoint(eager=True)
+    ids = materialize(ids, "ordered")
     stats = ids.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(*group_cols, "_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))

@@ -12,7 +12,7 @@ from tessera.functions.times import time_rank
 from tessera.operators import enrich, gps, index
 from tessera.operators.cells import DELETE_OPS
 from tessera.operators.index import DOC_COLUMNS, DOC_KEY
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, materialize
 from tessera.sources.store import CellTable, PartitionedStore, index_table
 from tessera.sources.tables import read_table
 
@@ -39,12 +39,17 @@ def dimension_stats(bus_info: DataFrame) -> DataFrame:
 
 def write_documents(store: PartitionedStore, docs: DataFrame) -> list[str]:
     """Write documents (DOC_COLUMNS + seq) into the index, replacing existing ones by
-    (doc_type, doc_id); only the document types present in `docs` are rewritten."""
+    (doc_type, doc_id); only the document types present in `docs` are rewritten.
+
+    `docs` should be materialized (it is read for the type list and the rewrite).
+    """
     types = [r[0] for r in docs.select("doc_type").distinct().collect()]
-    current = store.read(types)
-    kept = current.join(docs.select(*DOC_KEY), DOC_KEY, "left_anti")
     new = docs.select(*DOC_COLUMNS, F.col("seq").cast("bigint"), F.lit(False).alias("deleted"))
-    store.replace(kept.unionByName(new), types)
+    layout = store.layout()
+    if any(layout[t].dirs for t in types if t in layout):
+        current = store.read(types)
+        new = current.join(docs.select(*DOC_KEY), DOC_KEY, "left_anti").unionByName(new)
+    store.replace(new, types)
     return types
 
 
@@ -54,11 +59,15 @@ def batch_documents(fixes: DataFrame, bus_info: DataFrame, doc_type: str, order)
     the joined-row count per doc type before documents collapse."""
     f = fixes.withColumn("terminal_id", terminal_of_key("row_key")).withColumn("doc_type", F.col(doc_type))
     joined = enrich.enrich(f, dimension_stats(bus_info), F.col("terminal_id"), how="inner")
-    counts = joined.groupBy("doc_type").agg(F.sum("_dim_rows").alias("joined_rows"))
     best = F.max_by(F.struct("terminal_id", "row_key", "gps_time", "line_name", "seq"), order).alias("_d")
-    docs = joined.groupBy("doc_type", F.col("row_key").alias("doc_id")).agg(best).select(
-        "doc_type", "doc_id", "_d.terminal_id", "_d.row_key", "_d.gps_time", "_d.line_name", "_d.seq"
+    per_doc = joined.groupBy("doc_type", F.col("row_key").alias("doc_id")).agg(
+        best, F.sum("_dim_rows").alias("_joined")
     )
+    # One pass: documents are checkpointed, and the joined-row counts (rows before
+    # documents collapse) are summed from them.
+    per_doc = materialize(per_doc, "index_docs")
+    docs = per_doc.select("doc_type", "doc_id", "_d.terminal_id", "_d.row_key", "_d.gps_time", "_d.line_name", "_d.seq")
+    counts = per_doc.groupBy("doc_type").agg(F.sum("_joined").alias("joined_rows"))
     return docs, counts
 
 
@@ -125,7 +134,7 @@ def rebuild_index_from_table(spark: SparkSession, folder: str) -> DataFrame:
     one = docs.groupBy(*DOC_KEY).agg(best).select(*DOC_KEY, "_d.*")
     enriched = enrich.enrich(one, _lookup(spark, folder), F.col("terminal_id"), how="left")
     store = index_table(spark, out)
-    write_documents(store, enriched)
+    write_documents(store, materialize(enriched, "index_docs"))
     return index.present(store.read())
 
 
@@ -158,6 +167,8 @@ def apply_to_index(spark: SparkSession, store: PartitionedStore, upserts: DataFr
     touched document types; returns them."""
     if removals is None:
         removals = spark.createDataFrame([], "seq BIGINT, doc_type STRING, doc_id STRING")
+    upserts = materialize(upserts, "index_upserts")
+    removals = materialize(removals, "index_removals")
     keys = upserts.select("doc_type").unionByName(removals.select("doc_type")).distinct()
     types = [r[0] for r in keys.collect()]
     state = store.read(types)

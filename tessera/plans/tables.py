@@ -13,7 +13,7 @@ from tessera.operators import cells as C
 from tessera.operators import gps, layout
 from tessera.plans.indexing import gps_to_cells
 from tessera.plans.writes import DECLARED_FAMILIES, POSITIONAL_HEADERS, attach_gps_cells, positional_rows
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, materialize
 from tessera.sources.store import CellTable, PartitionedStore
 from tessera.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def plan_days(lines: DataFrame) -> DataFrame:
     sizes = keyed.groupBy("day").agg(
         F.count(F.lit(1)).alias("line_count"), F.count_distinct("key").alias("distinct_keys")
     ).withColumn("regions", layout.region_count(F.col("line_count")))
-    sizes = sizes.checkpoint(eager=True)
+    sizes = materialize(sizes, "day_sizes")
     multi = [r[0] for r in sizes.where(F.col("regions") > 1).select("day").collect()]
     if multi:
         keys = keyed.where(F.col("day").isin(multi)).distinct()
@@ -68,7 +68,7 @@ def create_planned(store: PartitionedStore, plan: DataFrame, families: list[str]
 def plan_day_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Size every clean day, choose exact split keys and create its table when absent."""
     table = CellTable(spark, fresh_dir(spark, "plan_day_tables"))
-    plan = plan_days(_lines(spark, folder)).checkpoint(eager=True)
+    plan = materialize(plan_days(_lines(spark, folder)), "day_plan")
     create_planned(table.cells, plan, [GPS_FAMILY])
     return plan
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -33,6 +33,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write df once as Parquet under the shared folder and return it read back.
+
+    This cuts the lineage (a lost executor recomputes from the written
+    files) and, unlike a reliable RDD checkpoint, computes the plan once.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def configure(spark: SparkSession) -> None:
     """Runtime settings the jobs assume: adaptive execution with skew handling."""
     spark.conf.set("spark.sql.adaptive.enabled", "true")

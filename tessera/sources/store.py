@@ -16,6 +16,7 @@ it was.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Iterable
@@ -79,7 +80,11 @@ class PartitionedStore:
 
     # -- layout ------------------------------------------------------------
     def _versions(self) -> list[int]:
-        return sorted(int(n[2:]) for n in self._children(f"{self.root}/_layout") if n.startswith("v="))
+        fs, p = self._fs_path(f"{self.root}/_layout")
+        if not fs.exists(p):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        return sorted(int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json"))
 
     def layout(self) -> dict[str, Partition]:
         """Current layout: partition value -> entry (a copy the caller may change)."""
@@ -94,22 +99,31 @@ class PartitionedStore:
         versions = self._versions()
         if not versions:
             return {}
-        rows = self.spark.read.schema(_LAYOUT_SCHEMA).parquet(f"{self.root}/_layout/v={versions[-1]:08d}").collect()
-        return {
-            r.part: Partition(r.part, list(r.families), list(r.split_keys), list(r.dirs), r.created_ms, r.source)
-            for r in rows
-        }
+        fs, p = self._fs_path(f"{self.root}/_layout/v={versions[-1]:08d}.json")
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        out = {}
+        for line in text.splitlines():
+            if line:
+                e = Partition(**json.loads(line))
+                out[e.part] = e
+        return out
 
     def _write_layout(self, entries: dict[str, Partition]) -> None:
+        """Write the next layout version: one JSON line per partition, created exclusively
+        so two writers cannot both take the same version."""
         versions = self._versions()
         nxt = (versions[-1] + 1) if versions else 1
-        rows = [(e.part, e.families, e.split_keys, e.dirs, e.created_ms, e.source) for e in entries.values()]
-        (
-            self.spark.createDataFrame(rows, _LAYOUT_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .parquet(f"{self.root}/_layout/v={nxt:08d}")
-        )
+        text = "".join(json.dumps(e.__dict__, ensure_ascii=False) + "\n" for e in entries.values())
+        fs, p = self._fs_path(f"{self.root}/_layout/v={nxt:08d}.json")
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
         self._cached = {k: e for k, e in entries.items()}
 
     def layout_frame(self) -> DataFrame:
@@ -201,9 +215,16 @@ class PartitionedStore:
         for p in wanted:
             for d in entries[p].dirs:
                 by_dir.setdefault(d, set()).add(entries[p].source)
+        # Sibling partition folders of one write are read together from their parent.
+        by_parent: dict[str, set[str]] = {}
+        for d, srcs in by_dir.items():
+            parent, _, leaf = d.rpartition("/")
+            key = parent if leaf.startswith(_PART + "=") else d
+            by_parent.setdefault(key, set()).update(srcs)
         frames = [
-            self.spark.read.schema(self.schema).parquet(d).where(F.col(self.part_col).isin(sorted(srcs)))
-            for d, srcs in sorted(by_dir.items())
+            self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(d)
+            .where(F.col(self.part_col).isin(sorted(srcs)))
+            for d, srcs in sorted(by_parent.items())
         ]
         if not frames:
             return self.spark.createDataFrame([], self.schema)
