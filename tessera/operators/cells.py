@@ -35,17 +35,25 @@ def dedupe_versions(cells: DataFrame, order: Column | None = None) -> DataFrame:
 
     `order` defaults to seq; any orderable column (e.g. a struct) may be given.
     """
-    o = F.col("seq") if order is None else order
     rest = [c for c in cells.columns if c not in VERSION]
-    best = F.max(F.struct(o.alias("_o"), *[F.col(c) for c in rest])).alias("_b")
+    if order is None:
+        # seq leads the struct, so the struct order is the write order.
+        fields = [F.col("seq")] + [F.col(c) for c in rest if c != "seq"]
+    else:
+        fields = [order.alias("_o")] + [F.col(c) for c in rest]
+    best = F.max(F.struct(*fields)).alias("_b")
     return cells.groupBy(*VERSION).agg(best).select(*VERSION, *[F.col("_b")[c].alias(c) for c in rest])
 
 
 def latest_versions(cells: DataFrame, order: Column | None = None) -> DataFrame:
     """One row per column with its newest version: greatest ts, then highest write order."""
-    o = F.col("seq") if order is None else order
     rest = [c for c in cells.columns if c not in COLUMN]
-    best = F.max(F.struct(F.col("ts").alias("_ts"), o.alias("_o"), *[F.col(c) for c in rest])).alias("_b")
+    if order is None:
+        # (ts, seq) lead the struct, so the struct order is the version order.
+        fields = [F.col("ts"), F.col("seq")] + [F.col(c) for c in rest if c not in ("ts", "seq")]
+    else:
+        fields = [F.col("ts"), order.alias("_o")] + [F.col(c) for c in rest if c != "ts"]
+    best = F.max(F.struct(*fields)).alias("_b")
     return cells.groupBy(*COLUMN).agg(best).select(*COLUMN, *[F.col("_b")[c].alias(c) for c in rest])
 
 
@@ -209,21 +217,19 @@ _LEVEL_KEYS = {
 
 def tombstones(mutations: DataFrame, day_col: str = "table_name") -> DataFrame:
     """Delete mutations as tombstones (op, day, row_key, family, qualifier, ts, seq), one per
-    level key with its highest seq.  Unused key parts are NULL."""
-    m = mutations.where(F.col("op").isin(*DELETE_OPS)).withColumn("day", F.col(day_col))
-    parts = []
-    for op, keys in _LEVEL_KEYS.items():
-        nulls = [F.lit(None).cast("bigint" if c == "ts" else "string").alias(c) for c in VERSION if c not in keys]
-        parts.append(
-            m.where(F.col("op") == op)
-            .groupBy(*keys)
-            .agg(F.max("seq").alias("seq"))
-            .select(F.lit(op).alias("op"), *keys, *nulls, "seq")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("op", *VERSION, "seq")
+    level key with its highest seq.  Key parts a level does not use are NULL, so all
+    four levels come from one scan and one aggregation."""
+    op = F.col("op")
+    keyed = mutations.where(op.isin(*DELETE_OPS)).select(
+        "op",
+        F.col(day_col).alias("day"),
+        "row_key",
+        F.when(op != "delete_row", F.col("family")).alias("family"),
+        F.when(op.isin("delete_column", "delete_version"), F.col("qualifier")).alias("qualifier"),
+        F.when(op == "delete_version", F.col("ts")).alias("ts"),
+        "seq",
+    )
+    return merge_tombstones(keyed)
 
 
 def merge_tombstones(tombs: DataFrame) -> DataFrame:
@@ -261,10 +267,11 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, prior_tombstones: Da
     Returns (surviving cells, tombstones) so a later batch can still hide an
     older replayed put.
     """
-    m = mutations.dropDuplicates(["seq"])
-    new_tombs = tombstones(m)
+    # Replays are identical rows and every step keeps a maximum by seq, so copies
+    # need no separate de-duplication.
+    new_tombs = tombstones(mutations)
     tombs = new_tombs if prior_tombstones is None else merge_tombstones(prior_tombstones.unionByName(new_tombs))
-    merged = cells.select(*CELL_COLUMNS).unionByName(puts_as_cells(m))
+    merged = cells.select(*CELL_COLUMNS).unionByName(puts_as_cells(mutations))
     return dedupe_versions(remove_covered(merged, tombs)), tombs
 
 
