@@ -102,6 +102,8 @@ def partition_for_load(cells: DataFrame, layout: DataFrame, files_per_region: in
     )
     return (
         routed.repartitionById(int(total), F.col("_task"))
-        .sortWithinPartitions("family", "row_key", "qualifier", F.col("ts").desc())
+        # day leads so the partitioned writer's own ordering requirement is met and it
+        # does not re-sort the files.
+        .sortWithinPartitions("day", "family", "row_key", "qualifier", F.col("ts").desc())
         .drop("split_keys", "_files", "_base", "_task")
     )

@@ -162,21 +162,21 @@ def _batch_wo(cells: DataFrame) -> DataFrame:
     )
 
 
-def put_nested(spark: SparkSession, folder: str) -> DataFrame:
+def put_nested(spark: SparkSession, folder: str, batch_ts: int | None = None) -> DataFrame:
     """Upsert nested rows at one batch timestamp; rows naming an undeclared family are rejected."""
     out = fresh_dir(spark, "put_nested")
     stored = read_table(spark, folder, "gps_cells")
-    ts = _batch_ts(stored)
+    ts = batch_ts if batch_ts is not None else _batch_ts(stored)
     new = C.flatten_nested(_split_batches(spark, folder, out)).withColumn("ts", F.lit(ts).cast("bigint"))
     return C.upsert(_stored_wo(stored), _batch_wo(new)).select(*C.COLUMN, "value")
 
 
-def put_versioned(spark: SparkSession, folder: str) -> DataFrame:
+def put_versioned(spark: SparkSession, folder: str, batch_ts: int | None = None) -> DataFrame:
     """Upsert nested rows at their own versions (batch timestamp when absent); an
     element older than the stored newest version does not displace it."""
     out = fresh_dir(spark, "put_versioned")
     stored = read_table(spark, folder, "gps_cells")
-    ts = _batch_ts(stored)
+    ts = batch_ts if batch_ts is not None else _batch_ts(stored)
     new = C.flatten_nested(_split_batches(spark, folder, out)).withColumn(
         "ts", F.coalesce(F.col("ts"), F.lit(ts)).cast("bigint")
     )
