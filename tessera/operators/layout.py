@@ -80,30 +80,44 @@ def file_number(key: Column, splits: Sequence[str] | Column, files: int) -> Colu
 
 
 def partition_for_load(cells: DataFrame, layout: DataFrame, files_per_region: int = 1) -> DataFrame:
-    """Route cells (day, row_key, ...) to one task per (day, region, file) and sort them
-    by row key, qualifier and ts descending within the task.
-
-    layout: (day, split_keys).  Each (day, file) pair gets a dense task id so
-    repartitionById places exactly one region file in each task; days differ
-    in region count, so ids are offsets into a cumulative file count.
+    """Route cells (day, row_key, family, ...) to one task per (day, region, file, family)
+    and sort them by row key, qualifier and ts descending within the task.
+
+    layout: (day, split_keys, families).  Each (day, file, family) triple gets a
+    dense task id so repartitionById places exactly one sorted file set per
+    family and region in each task; days differ in region and family counts,
+    so ids are offsets into a cumulative file count.  Cells of a family the
+    day does not declare are not routed.
     """
     from pyspark.sql import Window
 
-    files = F.lit(files_per_region)
     lay = layout.select(
-        "day", "split_keys", ((F.size("split_keys") + 1) * files).alias("_files")
+        "day",
+        "split_keys",
+        "families",
+        ((F.size("split_keys") + 1) * F.lit(files_per_region) * F.size("families")).alias("_files"),
     )
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     # layout has one row per day: a global window over it is small.
     lay = lay.withColumn("_base", F.coalesce(F.sum("_files").over(w), F.lit(0)))
     total = lay.agg(F.sum("_files")).first()[0] or 1
-    routed = cells.join(F.broadcast(lay), "day").withColumn(
-        "_task", (F.col("_base") + file_number(F.col("row_key"), F.col("split_keys"), files_per_region)).cast("int")
+    fam_index = F.array_position(F.col("families"), F.col("family")) - 1
+    routed = (
+        cells.join(F.broadcast(lay), "day")
+        .where(fam_index >= 0)
+        .withColumn(
+            "_task",
+            (
+                F.col("_base")
+                + file_number(F.col("row_key"), F.col("split_keys"), files_per_region) * F.size("families")
+                + fam_index
+            ).cast("int"),
+        )
     )
     return (
         routed.repartitionById(int(total), F.col("_task"))
         # day leads so the partitioned writer's own ordering requirement is met and it
         # does not re-sort the files.
         .sortWithinPartitions("day", "family", "row_key", "qualifier", F.col("ts").desc())
-        .drop("split_keys", "_files", "_base", "_task")
+        .drop("split_keys", "families", "_files", "_base", "_task")
     )

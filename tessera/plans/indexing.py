@@ -13,7 +13,7 @@ from tessera.operators import enrich, gps, index
 from tessera.operators.cells import DELETE_OPS
 from tessera.operators.index import DOC_COLUMNS, DOC_KEY
 from tessera.session import fresh_dir, materialize
-from tessera.sources.store import CellTable, PartitionedStore, index_table
+from tessera.sources.store import CellTable, PartitionedStore, index_changes, index_table
 from tessera.sources.tables import read_table
 
 # Day table written by put_day_and_sync_index.
@@ -256,13 +256,45 @@ def mutation_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def append_index_changes(changes: PartitionedStore, upserts: DataFrame, removals: DataFrame, tag: str | None = None) -> None:
+    """Append upserts and removals to an index change log, without touching documents."""
+    rows = upserts.select("seq", *DOC_COLUMNS, F.lit(False).alias("removal")).unionByName(
+        removals.select(
+            "seq", *DOC_KEY, *[F.lit(None).cast("string").alias(c) for c in index.DOC_FIELDS], F.lit(True).alias("removal")
+        )
+    )
+    changes.append(rows, tag=tag)
+
+
+def current_index(state: PartitionedStore, changes: PartitionedStore, types: list[str] | None = None) -> DataFrame:
+    """Index state (documents with applied seq and tombstone flag) with the change log
+    applied in seq order.  Changes already folded into the state are skipped by seq."""
+    base = state.read(types)
+    log = changes.read(types)
+    ups = log.where(~F.col("removal")).drop("removal")
+    rms = log.where(F.col("removal")).select("seq", *DOC_KEY)
+    new = index.apply_changes(base, ups, rms)
+    return base.join(new.select(*DOC_KEY), DOC_KEY, "left_anti").unionByName(new)
+
+
+def compact_index(state: PartitionedStore, changes: PartitionedStore) -> None:
+    """Fold the change log into the document state of the types it touches, then drop
+    the folded changes from the log's layout."""
+    types = changes.parts()
+    if not types:
+        return
+    state.replace(materialize(current_index(state, changes, types), "index_state"), types)
+    for t in types:
+        changes.truncate(t)
+
+
 def sync_index_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep an (initially empty) GPS index current from cell_mutations read as a stream."""
     from tessera.streaming.changes import mutation_stream, sync_index_from_stream
 
     out = fresh_dir(spark, "sync_index_stream")
-    store = index_table(spark, out)
+    state, log = index_table(spark, out), index_changes(spark, out)
     stream = mutation_stream(spark, folder, file_glob="cell_mutations.parquet")
-    q = sync_index_from_stream(stream, store, lambda: read_table(spark, folder, "bus_info"), f"{out}/checkpoint")
+    q = sync_index_from_stream(stream, log, lambda: read_table(spark, folder, "bus_info"), f"{out}/checkpoint")
     q.awaitTermination()
-    return index.present(store.read())
+    return index.present(current_index(state, log))

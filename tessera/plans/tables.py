@@ -76,7 +76,7 @@ def plan_day_tables(spark: SparkSession, folder: str) -> DataFrame:
 def load_cells(store: PartitionedStore, cells: DataFrame, files_per_region: int = 1) -> list[str]:
     """Bulk-load cells into existing day tables: one task per region file, sorted by
     family, row key, qualifier and ts descending, appended as new folders."""
-    lay = store.layout_frame().select(F.col("part").alias("day"), "split_keys")
+    lay = store.layout_frame().select(F.col("part").alias("day"), "split_keys", "families")
     routed = layout.partition_for_load(cells, lay, files_per_region)
     return store.append(routed, create_missing=False)
 

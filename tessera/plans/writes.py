@@ -105,15 +105,41 @@ def apply_delete_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- change log ----------------------------------------------------------------
+def current_cells(table: CellTable, days: list[str] | None = None) -> DataFrame:
+    """Cells of a table with every delete applied by seq: one row per surviving version."""
+    tombs = C.merge_tombstones(table.tombstones.read(days))
+    return C.dedupe_versions(C.remove_covered(table.cells.read(days).select(*C.CELL_COLUMNS), tombs))
+
+
+def append_mutations(table: CellTable, mutations: DataFrame, tag: str | None = None) -> None:
+    """Append a batch of mutations to a table: puts as cells, deletes as tombstones.
+
+    Nothing is rewritten, so a batch costs its own size; reads apply the
+    tombstones by seq, and compaction folds them in.
+    """
+    table.cells.append(C.puts_as_cells(mutations), families=DECLARED_FAMILIES, tag=tag)
+    table.tombstones.append(C.tombstones(mutations), tag=tag)
+
+
+def compact_days(table: CellTable, days: list[str], max_versions: int | None = None) -> None:
+    """Rewrite days as their current cells (deletes applied, optionally a version cap),
+    key-sorted.  Tombstones stay, so an older put replayed later remains hidden."""
+    cur = current_cells(table, days)
+    if max_versions is not None:
+        cur = C.newest_versions(cur, max_versions).drop("version")
+    ordered = cur.repartitionByRange("day", "row_key").sortWithinPartitions(
+        "day", "row_key", "family", "qualifier", F.col("ts").desc()
+    )
+    table.cells.replace(ordered.select(*C.CELL_COLUMNS), days, families=DECLARED_FAMILIES)
+
+
 def replay_mutations(table: CellTable, mutations: DataFrame) -> list[str]:
-    """Apply a batch of mutations to the touched day tables (cells and tombstones)."""
+    """Apply a batch of mutations and write the new state of every touched day."""
     touched = sorted(r[0] for r in mutations.select("table_name").distinct().collect())
     if not touched:
         return []
-    prior = table.tombstones.read(touched)
-    new_cells, tombs = C.apply_mutations(table.cells.read(touched), mutations, prior)
-    table.cells.replace(new_cells.select(*C.CELL_COLUMNS), touched, families=DECLARED_FAMILIES)
-    table.tombstones.replace(tombs, touched)
+    append_mutations(table, mutations)
+    compact_days(table, touched)
     return touched
 
 
@@ -128,12 +154,7 @@ def compact_table(spark: SparkSession, folder: str, max_versions: int = COMPACT_
     """Rewrite every day without shadowed duplicates and beyond `max_versions` per column,
     as key-sorted files."""
     table = attach_gps_cells(spark, folder, fresh_dir(spark, "compact_table"))
-    days = table.cells.parts()
-    kept = C.newest_versions(table.cells.read(days), max_versions).drop("version")
-    ordered = kept.repartitionByRange("day", "row_key").sortWithinPartitions(
-        "day", "row_key", "family", "qualifier", F.col("ts").desc()
-    )
-    table.cells.replace(ordered.select(*C.CELL_COLUMNS), days)
+    compact_days(table, table.cells.parts(), max_versions)
     return table.cells.read().select("seq", *VERSION_OUT)
 
 
@@ -211,4 +232,4 @@ def apply_mutations_stream(spark: SparkSession, folder: str) -> DataFrame:
     table = attach_gps_cells(spark, folder, out)
     stream = mutation_stream(spark, folder, file_glob="cell_mutations.parquet")
     apply_stream_to_table(stream, table, f"{out}/checkpoint").awaitTermination()
-    return C.latest_versions(table.cells.read()).select(*C.COLUMN, "value", "ts")
+    return C.latest_versions(current_cells(table)).select(*C.COLUMN, "value", "ts")

@@ -72,6 +72,10 @@ class PartitionedStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
+    def _children_exist(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return bool(fs.exists(p))
+
     def _children(self, path: str) -> list[str]:
         fs, p = self._fs_path(path)
         if not fs.exists(p):
@@ -233,9 +237,15 @@ class PartitionedStore:
             out = out.unionByName(f)
         return out
 
-    def _write_folder(self, df: DataFrame) -> dict[str, str]:
+    def _committed(self, tag: str) -> bool:
+        """True when a folder written under `tag` is listed in the layout."""
+        marker = f"{self.root}/data/{tag}/"
+        return any(d.startswith(marker) for e in self.layout().values() for d in e.dirs)
+
+    def _write_folder(self, df: DataFrame, tag: str | None = None) -> dict[str, str]:
         """Write df into a new folder, one subfolder per partition value; returns part -> subfolder."""
-        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        name = tag if tag and not self._children_exist(f"{self.root}/data/{tag}") else uuid.uuid4().hex
+        folder = f"{self.root}/data/{name}"
         (
             df.select(*[F.col(f.name) for f in self.schema.fields], F.col(self.part_col).alias(_PART))
             .write.mode("errorifexists")
@@ -249,10 +259,18 @@ class PartitionedStore:
                 out[unescape(name[len(_PART) + 1 :])] = f"{folder}/{name}"
         return out
 
-    def append(self, df: DataFrame, create_missing: bool = True, families: list[str] | None = None) -> list[str]:
+    def append(
+        self, df: DataFrame, create_missing: bool = True, families: list[str] | None = None, tag: str | None = None
+    ) -> list[str]:
         """Append rows; returns the partitions written.  Partitions without an entry are
-        created with `families` when `create_missing`, else their rows are not made visible."""
-        written = self._write_folder(df)
+        created with `families` when `create_missing`, else their rows are not made visible.
+
+        With a `tag` (e.g. a stream epoch) an append already committed under it
+        is skipped, so a batch run again after a failure adds nothing twice.
+        """
+        if tag is not None and self._committed(tag):
+            return []
+        written = self._write_folder(df, tag)
         entries = self.layout()
         now = int(time.time() * 1000)
         for part, d in written.items():
@@ -327,6 +345,21 @@ class CellTable:
         self.tombstones = PartitionedStore(spark, f"{root}/tombstones", "day", TOMBSTONE_SCHEMA)
 
 
+INDEX_CHANGE_SCHEMA = T.StructType(
+    [T.StructField("seq", T.LongType())]
+    + [
+        T.StructField(c, T.StringType())
+        for c in ["doc_type", "doc_id", "terminal_id", "row_key", "gps_time", "line_name"]
+    ]
+    + [T.StructField("removal", T.BooleanType())]
+)
+
+
+def index_changes(spark: SparkSession, root: str) -> PartitionedStore:
+    """Appended index changes (upserts and removals with their seq); one partition per doc_type."""
+    return PartitionedStore(spark, f"{root}/index_changes", "doc_type", INDEX_CHANGE_SCHEMA)
+
+
 def index_table(spark: SparkSession, root: str) -> PartitionedStore:
     """GPS index documents with applied seq and tombstone flag; one partition per doc_type."""
     return PartitionedStore(spark, f"{root}/index", "doc_type", INDEX_SCHEMA)

@@ -1,12 +1,13 @@
 """Apply the change log as a stream: to the day tables, and to the GPS index.
 
 The change log arrives as Parquet files in seq order.  Each micro-batch is
-applied with foreachBatch to the tables it touches; the tables themselves
-carry the state (cells with their seq, tombstones, and per-document applied
-seq), so no streaming state store or watermark is needed.  The checkpoint
-records which files were processed, so a restart neither loses nor repeats
-a batch, and a batch that is run again after a failure writes the same
-tables, because every change is applied by seq.
+appended with foreachBatch: puts as cells and deletes as tombstones to the
+day tables, and document changes to the index's change log.  Nothing is
+rewritten per batch, so a batch costs its own size; reads apply everything
+by seq, and compaction folds it in.  The tables carry the state, so no
+streaming state store or watermark is needed.  The checkpoint records which
+files were processed, so a restart neither loses nor repeats a batch, and a
+batch run again after a failure is skipped by its epoch tag.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import enrich, index
-from tessera.plans.indexing import apply_to_index
-from tessera.plans.writes import replay_mutations
+from tessera.plans.indexing import append_index_changes
+from tessera.plans.writes import append_mutations
 from tessera.sources.store import CellTable, PartitionedStore
 
 MUTATION_SCHEMA = (
@@ -55,12 +56,12 @@ def apply_stream_to_table(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Apply every micro-batch of mutations to the day tables it touches."""
+    """Append every micro-batch of mutations to the day tables it touches."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            replay_mutations(table, batch)
+            append_mutations(table, batch, tag=f"epoch-{epoch_id}")
         finally:
             batch.unpersist()
 
@@ -69,23 +70,23 @@ def apply_stream_to_table(
 
 def sync_index_from_stream(
     stream: DataFrame,
-    store: PartitionedStore,
+    changes: PartitionedStore,
     load_bus_info: Callable[[], DataFrame],
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep the GPS index current: puts of the fix time upsert documents, any delete
-    removes one.  The dimension is read again for every batch, as a live lookup."""
+    """Keep the GPS index current: puts of the fix time become upserts, any delete a
+    removal, appended to the index change log.  The dimension is read again for
+    every batch, as a live lookup."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            spark = batch.sparkSession
             lookup = enrich.lookup_table(load_bus_info())
             upserts = index.changes_from_puts(batch, lookup)
             removals = index.changes_from_deletes(batch, any_delete=True).select("seq", "doc_type", "doc_id")
-            apply_to_index(spark, store, upserts, removals)
+            append_index_changes(changes, upserts, removals, tag=f"epoch-{epoch_id}")
         finally:
             batch.unpersist()
 

@@ -69,7 +69,7 @@ def test_bulk_load_files_hold_one_sorted_region(spark, data_dir, tmp_path):
                 continue
             seen += len(rows)
             regions = {sum(s.encode() <= r["row_key"].encode() for s in splits) for r in rows}
-            assert len(regions) == 1 and len({r["day"] for r in rows}) == 1
+            assert len(regions) == 1 and len({r["day"] for r in rows}) == 1 and len({r["family"] for r in rows}) == 1
             keys = [(r["family"].encode(), r["row_key"].encode(), r["qualifier"].encode(), -r["ts"]) for r in rows]
             assert keys == sorted(keys)
     assert seen == cells.count()
