@@ -298,3 +298,30 @@ def sync_index_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = sync_index_from_stream(stream, log, lambda: read_table(spark, folder, "bus_info"), f"{out}/checkpoint")
     q.awaitTermination()
     return index.present(current_index(state, log))
+
+
+def index_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: stored rows that carry a fix time, how many of them the batch-built GPS
+    index covers, how many it misses, and index documents with no stored row.
+
+    Bulk loads write no change events, so a day loaded that way and never
+    indexed shows up here with unindexed rows.
+    """
+    stored = (
+        read_table(spark, folder, "gps_cells")
+        .where(F.col("qualifier") == index.TIME_QUALIFIER)
+        .select("day", "row_key")
+        .distinct()
+        .withColumn("_t", F.lit(True))
+    )
+    fixes = gps.well_formed(_clean_lines(spark, folder)).withColumnRenamed("file_name", "day")
+    docs, _ = batch_documents(fixes, read_table(spark, folder, "bus_info"), "day", F.col("seq"))
+    indexed = docs.select(F.col("doc_type").alias("day"), F.col("doc_id").alias("row_key"), F.lit(True).alias("_i"))
+    both = stored.join(indexed, ["day", "row_key"], "full_outer")
+    t, i = F.coalesce(F.col("_t"), F.lit(False)), F.coalesce(F.col("_i"), F.lit(False))
+    return both.groupBy("day").agg(
+        F.count(F.when(t, 1)).alias("stored_rows"),
+        F.count(F.when(t & i, 1)).alias("indexed_rows"),
+        F.count(F.when(t & ~i, 1)).alias("unindexed_rows"),
+        F.count(F.when(~t & i, 1)).alias("index_only_docs"),
+    )

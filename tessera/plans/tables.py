@@ -234,3 +234,28 @@ def bulk_load_versioned(spark: SparkSession, folder: str) -> DataFrame:
     table = _new_table_for(spark, out, read_table(spark, folder, "put_batches").select("day"), DECLARED_FAMILIES)
     load_cells(table.cells, cells)
     return table.cells.read().select(*CELL_OUT)
+
+
+# Regions per day examined by region_balance_report.
+BALANCE_REGIONS = 8
+
+
+def region_balance_report(spark: SparkSession, folder: str, regions: int = BALANCE_REGIONS) -> DataFrame:
+    """Per day and region under exact split keys for `regions` regions: the region's
+    first key, its distinct keys and its lines (repeats included).
+
+    Shows how evenly a day's lines spread when keys, not lines, are balanced;
+    a hot terminal makes its region hold many more lines than keys suggest.
+    """
+    keyed = _lines(spark, folder).select(F.col("file_name").alias("day"), key_text("line").alias("key"))
+    keys = keyed.distinct()
+    sizes = keys.groupBy("day").agg(F.count(F.lit(1)).alias("distinct_keys")).withColumn("regions", F.lit(regions))
+    splits = layout.exact_split_keys(keys, sizes)
+    routed = keyed.join(F.broadcast(splits), "day", "left").withColumn(
+        "region", layout.region_of(F.col("key"), F.coalesce(F.col("split_keys"), F.array().cast("array<string>")))
+    )
+    return routed.groupBy("day", "region").agg(
+        F.min("key").alias("first_key"),
+        F.count_distinct("key").alias("distinct_keys"),
+        F.count(F.lit(1)).alias("lines"),
+    )
