@@ -17,7 +17,7 @@ RAW_DIR_PREFIX_LEN = 12
 
 def strip_trailing_commas(line: Column | str) -> Column:
     """Remove every comma at the very end of a line (devices pad with ',,')."""
-    return F.regexp_replace(F.col(line) if isinstance(line, str) else line, r",+\z", "")
+    return F.rtrim(F.col(line) if isinstance(line, str) else line, F.lit(","))
 
 
 def split_fields(line: Column | str) -> Column:

@@ -26,6 +26,16 @@ CLEAN_FIELDS = 4
 TIME_WIDTH = 19
 
 
+def _with_fields(df: DataFrame, line_col: str) -> DataFrame:
+    """Add `_f`, the line's fields, computed once per line.
+
+    The split comes out of a one-element explode: filters on the parsed
+    columns are not pushed below a generator, so the optimizer cannot copy
+    the split into each predicate and evaluate it several times per line.
+    """
+    return df.select(*df.columns, F.explode(F.array(split_fields(line_col))).alias("_f"))
+
+
 def parse_raw(raw: DataFrame, dir_col: str = "dir_name", line_col: str = "line") -> DataFrame:
     """Parse raw lines.  Adds day, reason (NULL when well formed), terminal, gps_time, lon, lat, row_key.
 
@@ -33,7 +43,7 @@ def parse_raw(raw: DataFrame, dir_col: str = "dir_name", line_col: str = "line")
     commas are removed, else 'short_time' when the time field has fewer than
     19 characters.  Field 0 and any extras are ignored.
     """
-    with_fields = raw.withColumn("_f", split_fields(line_col))
+    with_fields = _with_fields(raw, line_col)
     f = F.col("_f")
     time_field = field(f, 2)
     reason = F.when(F.size(f) < RAW_MIN_FIELDS, F.lit("too_few_fields")).when(
@@ -76,7 +86,7 @@ def clean_line(df: DataFrame) -> Column:
 
 def parse_clean(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse clean day lines.  Adds n_fields, row_key, gps_time, lon, lat (NULL unless exactly four fields)."""
-    with_fields = lines.withColumn("_f", split_fields(line_col))
+    with_fields = _with_fields(lines, line_col)
     f = F.col("_f")
     ok = F.size(f) == CLEAN_FIELDS
     return with_fields.select(
