@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tessera.functions.text import at_least, day_of_value, terminal_of_key
 from tessera.functions.times import time_rank
 from tessera.operators import enrich, gps, index
-from tessera.operators.cells import DELETE_OPS
 from tessera.operators.index import DOC_COLUMNS, DOC_KEY
 from tessera.session import fresh_dir, materialize
 from tessera.sources.store import CellTable, PartitionedStore, index_changes, index_table

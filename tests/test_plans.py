@@ -4,12 +4,10 @@ histories before the shuffle, and write ordered files."""
 from pathlib import Path
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
-from tessera.operators import layout
-from tessera.plans import cleaning, enrichment, scans
-from tessera.plans.cleaning import clean_days, write_day_files
 from tessera.operators import gps
+from tessera.plans import enrichment, scans
+from tessera.plans.cleaning import clean_days, write_day_files
 from tessera.sources.store import CellTable
 
 
