@@ -294,7 +294,9 @@ def sync_index_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "sync_index_stream")
     state, log = index_table(spark, out), index_changes(spark, out)
     stream = mutation_stream(spark, folder, file_glob="cell_mutations.parquet")
-    q = sync_index_from_stream(stream, log, lambda: read_table(spark, folder, "bus_info"), f"{out}/checkpoint")
+    q = sync_index_from_stream(
+        stream, log, lambda: read_table(spark, folder, "bus_info"), f"{out}/checkpoint", state=state
+    )
     q.awaitTermination()
     return index.present(current_index(state, log))
 

@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import enrich, index
-from tessera.plans.indexing import append_index_changes
-from tessera.plans.writes import append_mutations
+from tessera.plans.indexing import append_index_changes, compact_index
+from tessera.plans.writes import append_mutations, compact_days
 from tessera.sources.store import CellTable, PartitionedStore
 
+# Epochs between automatic compactions, which keep the number of appended folders a read
+# must merge bounded.
+COMPACT_EVERY = 50
+
 MUTATION_SCHEMA = (
     "seq BIGINT, table_name STRING, op STRING, row_key STRING, family STRING, qualifier STRING, ts BIGINT, value STRING"
 )
@@ -55,13 +59,17 @@ def apply_stream_to_table(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Append every micro-batch of mutations to the day tables it touches."""
+    """Append every micro-batch of mutations to the day tables it touches; every
+    `compact_every` epochs the days are compacted."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
             append_mutations(table, batch, tag=f"epoch-{epoch_id}")
+            if compact_every and epoch_id % compact_every == compact_every - 1:
+                compact_days(table, table.cells.parts())
         finally:
             batch.unpersist()
 
@@ -75,10 +83,13 @@ def sync_index_from_stream(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    state: PartitionedStore | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the GPS index current: puts of the fix time become upserts, any delete a
     removal, appended to the index change log.  The dimension is read again for
-    every batch, as a live lookup."""
+    every batch, as a live lookup.  With a document `state` store, every
+    `compact_every` epochs the change log is folded into it."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
@@ -87,6 +98,8 @@ def sync_index_from_stream(
             upserts = index.changes_from_puts(batch, lookup)
             removals = index.changes_from_deletes(batch, any_delete=True).select("seq", "doc_type", "doc_id")
             append_index_changes(changes, upserts, removals, tag=f"epoch-{epoch_id}")
+            if state is not None and compact_every and epoch_id % compact_every == compact_every - 1:
+                compact_index(state, changes)
         finally:
             batch.unpersist()
 
