@@ -22,6 +22,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROW = ["day", "row_key"]
 COLUMN = ["day", "row_key", "family", "qualifier"]
@@ -289,6 +290,29 @@ def flatten_nested(rows: DataFrame, cells_col: str = "cells", order_col: str = "
     ).select("day", "row_key", "_c.family", "_c.qualifier", "_c.value", "_c.ts", order_col, "pos")
 
 
+def flatten_map(rows: DataFrame, family: str, data_col: str = "data") -> DataFrame:
+    """One-family rows (day, row_key, data MAP<qualifier, A>) as cells of `family`:
+    day, row_key, family, qualifier, value (and ts when A is a STRUCT<value, ts>)."""
+    ex = rows.select(*[c for c in rows.columns if c != data_col], F.explode(data_col).alias("qualifier", "_v"))
+    return _split_versioned(ex.withColumn("family", F.lit(family)))
+
+
+def flatten_nested_map(rows: DataFrame, data_col: str = "data") -> DataFrame:
+    """Nested rows (day, row_key, data MAP<family, MAP<qualifier, A>>) as cells."""
+    fam = rows.select(*[c for c in rows.columns if c != data_col], F.explode(data_col).alias("family", "_q"))
+    ex = fam.select(*[c for c in fam.columns if c != "_q"], F.explode("_q").alias("qualifier", "_v"))
+    return _split_versioned(ex)
+
+
+def _split_versioned(ex: DataFrame) -> DataFrame:
+    """Unpack `_v` into value (and ts for versioned values); a NULL value writes no cell."""
+    if isinstance(ex.schema["_v"].dataType, T.StructType):
+        out = ex.withColumn("value", F.col("_v.value")).withColumn("ts", F.col("_v.ts"))
+    else:
+        out = ex.withColumnRenamed("_v", "value")
+    return out.drop("_v").where(F.col("value").isNotNull())
+
+
 def undeclared_rows(rows: DataFrame, declared: Sequence[str], cells_col: str = "cells") -> Column:
     """True for a nested row naming a family outside `declared`."""
     decl = F.array(*[F.lit(f) for f in declared])

@@ -10,7 +10,7 @@ the JDK's float bit conversions), so they run in the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,16 +76,24 @@ def encode_cells(
     ts: Column,
     columns: Mapping[str, str] | None = None,
     family: str = STATUS_FAMILY,
+    encoders: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """One binary cell per report and non-NULL value: row_key, family, qualifier, ts, value.
 
     `columns` maps qualifier -> source column (default: the nine status
-    columns).  Invalid JSON in `extra` writes no cell (see invalid_json_reports).
+    columns).  `encoders` maps a qualifier to a caller's Column -> BINARY
+    Column function, used in place of the built-in layout.  Invalid JSON in
+    `extra` writes no cell (see invalid_json_reports).
     """
     cols = columns or {q: q for q in STATUS_TYPES}
+    enc = dict(encoders or {})
+
+    def encode(q: str, c: Column) -> Column:
+        return enc[q](c) if q in enc else encode_value(q, c)
+
     cells = F.array(
         *[
-            F.struct(F.lit(q).alias("qualifier"), F.when(F.col(c).isNotNull(), encode_value(q, F.col(c))).alias("value"))
+            F.struct(F.lit(q).alias("qualifier"), F.when(F.col(c).isNotNull(), encode(q, F.col(c))).alias("value"))
             for q, c in cols.items()
         ]
     )
@@ -141,21 +149,32 @@ def decode_value(qualifier: str, b: Column) -> Column:
     return b
 
 
-def decode_cells(cells: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
+def decode_cells(
+    cells: DataFrame,
+    types: Mapping[str, str] | None = None,
+    decoders: Mapping[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
     """One typed row per row key from binary cells (row_key, qualifier, ts, seq, value).
 
     Per (row_key, qualifier) the latest cell (greatest ts, then highest seq)
     is picked inside a single aggregation by row key, then decoded; unknown
-    qualifiers are ignored.
+    qualifiers are ignored.  `types` maps qualifier -> Spark type and
+    `decoders` maps a qualifier to a caller's BINARY Column -> Column function.
     """
-    quals = list((types or STATUS_TYPES).keys())
+    type_map = dict(types or STATUS_TYPES)
+    dec = dict(decoders or {})
+    quals = list(type_map)
     known = cells.where(F.col("qualifier").isin(quals))
     picks = [
         F.max_by("value", F.when(F.col("qualifier") == q, F.struct("ts", "seq"))).alias(q) for q in quals
     ]
     raw = known.groupBy("row_key").agg(*picks)
-    return raw.select("row_key", *[decode_value(q, F.col(q)).alias(q) for q in quals]).select(
-        "row_key", *[F.col(q).cast(STATUS_TYPES[q]).alias(q) for q in quals]
+
+    def decode(q: str) -> Column:
+        return dec[q](F.col(q)) if q in dec else decode_value(q, F.col(q))
+
+    return raw.select("row_key", *[decode(q).alias(q) for q in quals]).select(
+        "row_key", *[F.col(q).cast(type_map[q]).alias(q) for q in quals]
     )
 
 

@@ -155,6 +155,18 @@ class PartitionedStore:
             self._write_layout(entries)
         return created
 
+    def ensure(self, part: str, families: list[str], split_keys: list[str] | None = None) -> bool:
+        """Create a partition when absent (True); when present, require every family
+        in `families` (ValueError otherwise) and leave it unchanged (False)."""
+        entries = self.layout()
+        if part in entries:
+            missing = [f for f in families if f not in entries[part].families]
+            if missing:
+                raise ValueError(f"table {part!r} exists without families {missing}")
+            return False
+        self.create([(part, families, list(split_keys or []))])
+        return True
+
     def truncate(self, part: str, keep_splits: bool = True) -> bool:
         """Empty a partition, keeping its families (and split keys unless asked). False if absent."""
         entries = self.layout()
