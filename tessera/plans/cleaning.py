@@ -51,19 +51,24 @@ def write_day_files(clean: DataFrame, path: str, files_per_day: int = 1) -> None
 
 
 def clean_raw_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw day directories -> clean day files of 3201 terminals, key-sorted.
+    """Raw day directories -> clean day files of 3201 terminals, key-sorted."""
+    return clean_job(spark, read_table(spark, folder, "gps_raw_lines"), fresh_dir(spark, "clean_raw_days"))
 
-    Malformed lines go to a quarantine table.  The sorted result is written
-    once as a Parquet table (cutting the lineage of the range sort), the day
-    text files are rendered from it, and the table is returned.
+
+def clean_job(spark: SparkSession, raw: DataFrame, out: str, files_per_day: int = 1) -> DataFrame:
+    """Clean raw lines (seq, dir_name, line), e.g. from sources.files.read_raw_days, into `out`.
+
+    Malformed lines go to `out`/quarantine.  The sorted result is written
+    once as a Parquet table `out`/clean (cutting the lineage of the range
+    sort), the day text files `out`/days are rendered from it, and the table
+    is returned.
     """
-    out = fresh_dir(spark, "clean_raw_days")
-    parsed = parsed_raw(spark, folder)
+    parsed = gps.parse_raw(raw)
     gps.raw_quarantine(parsed).write.parquet(f"{out}/quarantine")
     fixes = gps.clean_fixes(parsed).select("seq", "day", "row_key", "gps_time", "lon", "lat")
     clean_days(fixes).write.partitionBy("day").parquet(f"{out}/clean")
     table = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean")
-    write_day_files(table, f"{out}/days")
+    write_day_files(table, f"{out}/days", files_per_day)
     return table.select("day", "pos", "row_key", "gps_time", "lon", "lat", "line")
 
 

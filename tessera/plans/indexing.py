@@ -77,11 +77,23 @@ def _clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 def build_gps_index(spark: SparkSession, folder: str) -> DataFrame:
     """Index all clean days: join fixes to the bus dimension, one document per
     (day, row key) from the highest-seq fix, replacing existing documents."""
-    out = fresh_dir(spark, "build_gps_index")
-    parsed = _clean_lines(spark, folder)
+    return index_job(
+        spark,
+        read_table(spark, folder, "gps_day_lines"),
+        read_table(spark, folder, "bus_info"),
+        fresh_dir(spark, "build_gps_index"),
+    )
+
+
+def index_job(spark: SparkSession, day_lines: DataFrame, bus_info: DataFrame, out: str) -> DataFrame:
+    """Index clean day lines (seq, file_name, line) against the bus dimension
+    (line_no, bus_id, line_name, terminal_id), e.g. from sources.files, into the
+    index under `out`; writes `out`/quarantine and `out`/joined_counts and
+    returns the documents present."""
+    parsed = gps.parse_clean(day_lines)
     gps.clean_quarantine(parsed).write.parquet(f"{out}/quarantine")
     fixes = gps.well_formed(parsed).withColumnRenamed("file_name", "day")
-    docs, counts = batch_documents(fixes, read_table(spark, folder, "bus_info"), "day", F.col("seq"))
+    docs, counts = batch_documents(fixes, bus_info, "day", F.col("seq"))
     counts.write.parquet(f"{out}/joined_counts")
     store = index_table(spark, out)
     write_documents(store, docs)
