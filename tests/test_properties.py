@@ -59,3 +59,46 @@ def test_replay_matches_sequential_model(spark, stored_events, events, rnd):
     out, _ = C.apply_mutations(cells, spark.createDataFrame(rows, MUT))
     got = {(r.row_key, r.family, r.qualifier): (r.ts, r.value) for r in C.latest_versions(out).collect()}
     assert got == model(stored, muts)
+
+
+DOC = "seq BIGINT, doc_type STRING, doc_id STRING, terminal_id STRING, row_key STRING, gps_time STRING, line_name STRING"
+STATE = DOC.replace("seq BIGINT, ", "") + ", seq BIGINT, deleted BOOLEAN"
+change = st.tuples(st.booleans(), st.sampled_from(["a", "b"]), st.sampled_from(["t1", "t2", "t3"]), st.sampled_from(["L1", "L2", None]))
+
+
+def index_model(changes):
+    docs = {}
+    for seq, is_removal, doc, t, line in sorted(changes):
+        if is_removal:
+            docs.pop(doc, None)
+        else:
+            old = docs.get(doc)
+            docs[doc] = (t, line if line is not None else (old[1] if old else None))
+    return docs
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(change, min_size=1, max_size=12), st.integers(1, 3), st.randoms(use_true_random=False))
+def test_index_changes_independent_of_batches(spark, raw_changes, cuts, rnd):
+    from tessera.operators import index
+
+    seqs = sorted(rnd.sample(range(1, 500), len(raw_changes)))
+    changes = [(s,) + c for s, c in zip(seqs, raw_changes)]
+    bounds = sorted(rnd.sample(range(1, len(changes) + 1), min(cuts, len(changes))))
+    state = spark.createDataFrame([], STATE)
+    start = 0
+    for end in bounds + [len(changes)]:
+        part = changes[start:end]
+        start = end
+        ups = spark.createDataFrame([(s, "d", doc, doc, doc, t, line) for s, rm, doc, t, line in part if not rm], DOC)
+        rms = spark.createDataFrame([(s, "d", doc) for s, rm, doc, t, line in part if rm], "seq BIGINT, doc_type STRING, doc_id STRING")
+        new = index.apply_changes(state, ups, rms)
+        state = state.join(new.select("doc_type", "doc_id"), ["doc_type", "doc_id"], "left_anti").unionByName(new)
+        state = spark.createDataFrame(state.collect(), STATE)
+    # A replay of everything changes nothing.
+    ups = spark.createDataFrame([(s, "d", doc, doc, doc, t, line) for s, rm, doc, t, line in changes if not rm], DOC)
+    rms = spark.createDataFrame([(s, "d", doc) for s, rm, doc, t, line in changes if rm], "seq BIGINT, doc_type STRING, doc_id STRING")
+    new = index.apply_changes(state, ups, rms)
+    state = state.join(new.select("doc_type", "doc_id"), ["doc_type", "doc_id"], "left_anti").unionByName(new)
+    got = {r.doc_id: (r.gps_time, r.line_name) for r in index.present(state).collect()}
+    assert got == index_model(changes)
