@@ -42,10 +42,3 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def configure(spark: SparkSession) -> None:
-    """Runtime settings the jobs assume: adaptive execution with skew handling."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
