@@ -81,3 +81,33 @@ def test_codec_hooks(spark):
     ).withColumn("seq", F.lit(1).cast("bigint"))
     dec = typed.decode_cells(enc, types={"note": "string"}, decoders={"note": lambda b: F.lower(b.cast("string"))})
     assert [(r.row_key, r.note) for r in dec.collect()] == [("1", "abc")]
+
+
+def test_clean_job_from_text_directories(spark, data_dir, tmp_path):
+    from tessera.plans.cleaning import clean_job, clean_raw_days
+
+    folder = f"{data_dir}/odd"
+    raw = spark.read.parquet(f"{folder}/gps_raw_lines.parquet").orderBy("seq").collect()
+    root = tmp_path / "raw"
+    root.mkdir()
+    by_dir = {}
+    for r in raw:
+        by_dir.setdefault(r.dir_name, []).append(r.line)
+    for d, lines in by_dir.items():
+        (root / d).mkdir()
+        (root / d / "part-0").write_text("".join(x + "\n" for x in lines), encoding="utf-8")
+    from_files = clean_job(spark, files.read_raw_days(spark, str(root)), str(tmp_path / "out"))
+    from_table = clean_raw_days(spark, folder)
+    cols = ["day", "pos", "line"]
+    assert sorted(from_files.select(*cols).collect()) == sorted(from_table.select(*cols).collect())
+
+
+def test_day_files_split_in_order(spark, data_dir, tmp_path):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/gps_raw_lines.parquet")
+    clean = clean_days(gps.clean_fixes(gps.parse_raw(raw)).select("seq", "day", "row_key", "gps_time", "lon", "lat"))
+    write_day_files(clean, str(tmp_path / "days"), files_per_day=3)
+    for r in clean.select("day").distinct().collect():
+        folder = tmp_path / "days" / f"day={r.day}"
+        text = [x for p in sorted(folder.glob("part-*")) for x in p.read_text(encoding="utf-8").splitlines()]
+        want = [x.line for x in clean.where(F.col("day") == r.day).orderBy("pos").collect()]
+        assert text == want
