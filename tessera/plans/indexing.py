@@ -291,7 +291,7 @@ def current_index(state: PartitionedStore, changes: PartitionedStore, types: lis
 def compact_index(state: PartitionedStore, changes: PartitionedStore) -> None:
     """Fold the change log into the document state of the types it touches, then drop
     the folded changes from the log's layout."""
-    types = changes.parts()
+    types = [t for t, e in changes.layout().items() if e.dirs]
     if not types:
         return
     state.replace(materialize(current_index(state, changes, types), "index_state"), types)

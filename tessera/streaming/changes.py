@@ -69,7 +69,10 @@ def apply_stream_to_table(
         try:
             append_mutations(table, batch, tag=f"epoch-{epoch_id}")
             if compact_every and epoch_id % compact_every == compact_every - 1:
-                compact_days(table, table.cells.parts())
+                # Only days with appended folders since their last rewrite.
+                grown = [d for d, e in table.cells.layout().items() if len(e.dirs) > 1]
+                if grown:
+                    compact_days(table, grown)
         finally:
             batch.unpersist()
 
