@@ -62,7 +62,10 @@ def read_raw_days(spark: SparkSession, root: str, prefix: str = "gps_raw_log_")
 def read_clean_days(spark: SparkSession, root: str) -> DataFrame:
     """Clean day files (or folders of ordered part files) under `root` as (seq, file_name, line)."""
     lines = _numbered_lines(spark, f"{root.rstrip('/')}/*")
-    file_day = F.regexp_extract("path", r"/([0-9]{8})(/[^/]+)?$", 1)
+    # A day file's whole name is its day; part files of a day folder take the folder's name.
+    leaf = F.regexp_extract("path", r"/([^/]+)$", 1)
+    parent = F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1)
+    file_day = F.when(leaf.startswith("part-"), parent).otherwise(leaf)
     return lines.select("seq", file_day.alias("file_name"), "line")
 
 
