@@ -11,9 +11,11 @@ because bulk loads append.  The latest version of a column is its greatest
 ts (then highest seq).
 
 Every operator here aggregates or joins on keys that start with
-(day, row_key), so a table needs one hash exchange on the row, and the
-"latest" aggregations combine map-side before shuffling, which keeps a hot
-row from landing whole in one task.
+(day, row_key).  The "latest" and de-duplicating aggregations combine
+map-side before they shuffle, so a hot row reaches the reducers as one row
+per column and map task rather than landing whole in one task.  Delete keys
+and tombstones are joined with exact equi-joins, at most one match per cell
+and level, and Spark broadcasts them when their size allows.
 """
 
 from __future__ import annotations
