@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import with_position
+from tessera.session import materialize
 
 # Region sizing: 128-byte rows, 256 MiB regions.
 ROW_BYTES = 128
@@ -51,7 +52,10 @@ def sampled_split_keys(keys: DataFrame, n: int, per_region: int = 200, seed: int
 
     counts = keys.groupBy("day").agg(F.count(F.lit(1)).alias("_m"))
     frac = F.least(F.lit(1.0), F.lit(float(per_region * n)) / F.col("_m"))
-    sample = keys.join(F.broadcast(counts), "day").where(F.rand(seed) < frac).select("day", "key")
+    # The sample is random, so it is written once: ranks and sizes must see the same rows.
+    sample = materialize(
+        keys.join(F.broadcast(counts), "day").where(F.rand(seed) < frac).select("day", "key"), "key_sample"
+    )
     ranked = with_position(sample, ["day"], [F.col("key").asc()], name="_rank1")
     sizes = sample.groupBy("day").agg(F.count(F.lit(1)).alias("_s"))
     b = ranked.join(sizes, "day").withColumn("_bucket", F.floor((F.col("_rank1") - 1) * F.lit(n) / F.col("_s")))
@@ -60,10 +64,43 @@ def sampled_split_keys(keys: DataFrame, n: int, per_region: int = 200, seed: int
     return firsts.select("day", F.row_number().over(w).cast("int").alias("split_pos"), "split_key")
 
 
-def region_of(key: Column, splits: Sequence[str] | Column) -> Column:
-    """Number of split keys <= key (UTF-8 bytes): a key equal to a split goes up."""
-    arr = F.array(*[F.lit(s) for s in splits]) if isinstance(splits, (list, tuple)) else splits
-    return F.size(F.filter(arr, lambda s: s <= key)).cast("int")
+# Split lists longer than this are searched in two levels.
+LINEAR_SPLITS = 64
+# Splits per block of the two-level search.
+SPLIT_BLOCK = 128
+
+
+def _count_le(arr: Column, key: Column) -> Column:
+    """How many elements of arr are <= key, without building an array per row."""
+    return F.aggregate(arr, F.lit(0), lambda acc, s: acc + F.when(s <= key, 1).otherwise(0))
+
+
+def split_blocks(splits: Column, block: int = SPLIT_BLOCK) -> Column:
+    """The first split of every block of `block` splits, for a two-level region search.
+    Computed once per day table, not per row."""
+    n_blocks = F.floor((F.size(splits) + block - 1) / block).cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), n_blocks - 1), lambda i: F.get(splits, i * block)
+    ).alias("_blocks")
+
+
+def region_of(key: Column, splits: Sequence[str] | Column, blocks: Column | None = None, block: int = SPLIT_BLOCK) -> Column:
+    """Number of split keys <= key (UTF-8 bytes): a key equal to a split goes up.
+
+    With `blocks` (see split_blocks) the sorted splits are searched in two
+    levels, first the block, then within it: O(blocks + block) comparisons
+    per key instead of one per split, for days with many regions.
+    """
+    if isinstance(splits, (list, tuple)):
+        arr = F.array(*[F.lit(s) for s in splits])
+        if len(splits) <= LINEAR_SPLITS:
+            return _count_le(arr, key).cast("int")
+        return region_of(key, arr, split_blocks(arr, block), block)
+    if blocks is None:
+        return _count_le(splits, key).cast("int")
+    j = _count_le(blocks, key)
+    inner = _count_le(F.slice(splits, F.greatest((j - 1) * block + 1, F.lit(1)), F.lit(block)), key)
+    return F.when(j == 0, F.lit(0)).otherwise((j - 1) * block + inner).cast("int")
 
 
 def salt_of(key: Column, files: int) -> Column:
@@ -74,9 +111,9 @@ def salt_of(key: Column, files: int) -> Column:
     return F.pmod(h, F.lit(files)).cast("int")
 
 
-def file_number(key: Column, splits: Sequence[str] | Column, files: int) -> Column:
+def file_number(key: Column, splits: Sequence[str] | Column, files: int, blocks: Column | None = None) -> Column:
     """region * files + salt: spreads one region over several files."""
-    return (region_of(key, splits) * F.lit(files) + salt_of(key, files)).cast("int")
+    return (region_of(key, splits, blocks) * F.lit(files) + salt_of(key, files)).cast("int")
 
 
 def partition_for_load(cells: DataFrame, layout: DataFrame, files_per_region: int = 1) -> DataFrame:
@@ -94,6 +131,7 @@ def partition_for_load(cells: DataFrame, layout: DataFrame, files_per_region: in
     lay = layout.select(
         "day",
         "split_keys",
+        split_blocks(F.col("split_keys")),
         "families",
         ((F.size("split_keys") + 1) * F.lit(files_per_region) * F.size("families")).alias("_files"),
     )
@@ -109,7 +147,8 @@ def partition_for_load(cells: DataFrame, layout: DataFrame, files_per_region: in
             "_task",
             (
                 F.col("_base")
-                + file_number(F.col("row_key"), F.col("split_keys"), files_per_region) * F.size("families")
+                + file_number(F.col("row_key"), F.col("split_keys"), files_per_region, F.col("_blocks"))
+                * F.size("families")
                 + fam_index
             ).cast("int"),
         )
@@ -119,5 +158,5 @@ def partition_for_load(cells: DataFrame, layout: DataFrame, files_per_region: in
         # day leads so the partitioned writer's own ordering requirement is met and it
         # does not re-sort the files.
         .sortWithinPartitions("day", "family", "row_key", "qualifier", F.col("ts").desc())
-        .drop("split_keys", "families", "_files", "_base", "_task")
+        .drop("split_keys", "_blocks", "families", "_files", "_base", "_task")
     )

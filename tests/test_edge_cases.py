@@ -236,3 +236,22 @@ def test_term_lookup_exact(spark):
     bus = spark.createDataFrame([(1, "1", "33路", "3201100064")], "line_no BIGINT, bus_id STRING, line_name STRING, terminal_id STRING")
     terms = spark.createDataFrame([("3201100064",), ("32011",)], "term STRING")
     assert rows(enrich.term_lookup(bus, terms), "term", "line_name") == [("32011", None), ("3201100064", "33路")]
+
+
+def test_two_level_region_search_matches_linear(spark):
+    import random
+
+    rnd = random.Random(7)
+    splits = sorted({f"3201{rnd.randrange(10**6):06d}" for _ in range(700)})
+    keys = [f"3201{rnd.randrange(10**6):06d} 08:00:00" for _ in range(400)] + splits[:5] + ["", "~"]
+    df = spark.createDataFrame([(k,) for k in keys], "k STRING").withColumn(
+        "splits", F.array(*[F.lit(s) for s in splits])
+    )
+    got = df.select(
+        "k",
+        layout.region_of(F.col("k"), F.col("splits"), layout.split_blocks(F.col("splits"), 32), 32).alias("r2"),
+        layout.region_of(F.col("k"), splits).alias("r_lit"),
+    ).collect()
+    for r in got:
+        want = sum(s.encode() <= r.k.encode() for s in splits)
+        assert r.r2 == want and r.r_lit == want
