@@ -71,3 +71,26 @@ def test_bulk_load_files_hold_one_sorted_region(spark, data_dir, tmp_path):
             keys = [(r["family"].encode(), r["row_key"].encode(), r["qualifier"].encode(), -r["ts"]) for r in rows]
             assert keys == sorted(keys)
     assert seen == cells.count()
+
+
+def test_hot_row_combines_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators import cells as C
+
+    # One row key holds most of the cells, as a hot terminal second would.
+    hot = spark.range(0, 30000).select(
+        F.lit("d").alias("day"),
+        F.when(F.col("id") % 10 < 9, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("row_key"),
+        F.lit("F").alias("family"),
+        F.lit("q").alias("qualifier"),
+        (F.col("id") % 97).alias("ts"),
+        F.col("id").cast("string").alias("value"),
+        F.col("id").alias("seq"),
+    ).repartition(8)
+    latest = C.latest_versions(hot)
+    p = plan(latest)
+    assert "partial_max" in p and p.index("partial_max") > p.index("Exchange hashpartitioning")
+    row = latest.where(F.col("row_key") == "hot").first()
+    best = max((i % 97, i) for i in range(30000) if i % 10 < 9)
+    assert (row.ts, row.seq) == best
