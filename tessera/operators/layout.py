@@ -52,7 +52,8 @@ def sampled_split_keys(keys: DataFrame, n: int, per_region: int = 200, seed: int
 
     counts = keys.groupBy("day").agg(F.count(F.lit(1)).alias("_m"))
     frac = F.least(F.lit(1.0), F.lit(float(per_region * n)) / F.col("_m"))
-    # The sample is random, so it is written once: ranks and sizes must see the same rows.
+    # counts has one row per day.  The sample is random, so it is written once: ranks
+    # and sizes must see the same rows.
     sample = materialize(
         keys.join(F.broadcast(counts), "day").where(F.rand(seed) < frac).select("day", "key"), "key_sample"
     )
@@ -140,6 +141,7 @@ def partition_for_load(cells: DataFrame, layout: DataFrame, files_per_region: in
     lay = lay.withColumn("_base", F.coalesce(F.sum("_files").over(w), F.lit(0)))
     total = lay.agg(F.sum("_files")).first()[0] or 1
     fam_index = F.array_position(F.col("families"), F.col("family")) - 1
+    # lay has one row per day with its split keys (regions - 1 of them).
     routed = (
         cells.join(F.broadcast(lay), "day")
         .where(fam_index >= 0)

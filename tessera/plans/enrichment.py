@@ -75,6 +75,7 @@ def fixes_on_line(spark: SparkSession, folder: str, terminal: str = HOT_TERMINAL
     """
     lookup = enrich.lookup_table(read_table(spark, folder, "bus_info"))
     target = lookup.where(F.col("terminal_id") == terminal).select(F.col("line_name").alias("_target"))
+    # target is one row: the line of one terminal.
     on_line = lookup.join(F.broadcast(target), F.col("line_name") == F.col("_target")).select("terminal_id", "line_name")
     fixes = clean_fixes(spark, folder).withColumn("terminal_id", terminal_of_key("row_key"))
     return enrich.enrich(fixes, on_line, F.col("terminal_id"), how="inner").select(*FIX_COLUMNS)

@@ -251,6 +251,7 @@ def region_balance_report(spark: SparkSession, folder: str, regions: int = BALAN
     keys = keyed.distinct()
     sizes = keys.groupBy("day").agg(F.count(F.lit(1)).alias("distinct_keys")).withColumn("regions", F.lit(regions))
     splits = layout.exact_split_keys(keys, sizes)
+    # splits has one row per day, holding regions - 1 keys.
     routed = keyed.join(F.broadcast(splits), "day", "left").withColumn(
         "region", layout.region_of(F.col("key"), F.coalesce(F.col("split_keys"), F.array().cast("array<string>")))
     )
