@@ -93,3 +93,27 @@ def load_bus_line_index(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'bus_line_index')}/bus_line/bus"
     enrich.bus_line_documents(read_table(spark, folder, "bus_line")).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def terminal_day_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and terminal (first 10 characters of the row key): clean fixes, distinct row
+    keys, first and last valid fix time, fixes with an unparsable time, and the terminal's
+    line from the bus_info index (NULL when unknown).
+
+    Every aggregate combines map-side, so the busiest terminal does not gather in one task.
+    """
+    from tessera.functions.times import parse_gps_time
+
+    fixes = clean_fixes(spark, folder).withColumn("terminal_id", terminal_of_key("row_key"))
+    valid = parse_gps_time(F.col("gps_time")).isNotNull()
+    per_day = fixes.groupBy("day", "terminal_id").agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.count_distinct("row_key").alias("distinct_keys"),
+        F.min(F.when(valid, F.col("gps_time"))).alias("first_fix"),
+        F.max(F.when(valid, F.col("gps_time"))).alias("last_fix"),
+        F.count(F.when(~valid, F.lit(1))).alias("unparsable_times"),
+    )
+    lookup = enrich.lookup_table(read_table(spark, folder, "bus_info"))
+    return enrich.enrich(per_day, lookup, F.col("terminal_id"), how="left").select(
+        "day", "terminal_id", "fixes", "distinct_keys", "first_fix", "last_fix", "unparsable_times", "line_name"
+    )
