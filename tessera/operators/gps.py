@@ -119,14 +119,17 @@ def late_fixes(fixes: DataFrame) -> DataFrame:
 def duplicate_keys(fixes: DataFrame) -> DataFrame:
     """(day, row_key) groups with several fixes, times in clean order.
 
-    The partial count runs map-side; only keys that repeat are collected, and
-    each list holds one key's fixes of one day.
+    Keys are counted first (a numeric count that combines map-side); only
+    fixes of repeated keys go on to the shuffle that builds the ordered lists,
+    and each list holds one key's fixes of one day.
     """
+    repeated = fixes.groupBy("day", "row_key").agg(F.count(F.lit(1)).alias("n_fixes")).where(F.col("n_fixes") >= 2)
+    dups = fixes.join(repeated, ["day", "row_key"], "inner")
     order_key = F.struct(time_rank(F.col("gps_time")).alias("r"), F.col("seq").alias("s"), F.col("gps_time").alias("t"))
-    grouped = fixes.groupBy("day", "row_key").agg(
-        F.count(F.lit(1)).alias("n_fixes"), F.collect_list(order_key).alias("_times")
+    grouped = dups.groupBy("day", "row_key").agg(
+        F.first("n_fixes").alias("n_fixes"), F.collect_list(order_key).alias("_times")
     )
-    return grouped.where(F.col("n_fixes") >= 2).select(
+    return grouped.select(
         "day",
         "row_key",
         "n_fixes",
