@@ -111,3 +111,20 @@ def test_day_files_split_in_order(spark, data_dir, tmp_path):
         text = [x for p in sorted(folder.glob("part-*")) for x in p.read_text(encoding="utf-8").splitlines()]
         want = [x.line for x in clean.where(F.col("day") == r.day).orderBy("pos").collect()]
         assert text == want
+
+
+def test_clean_day_single_files(spark, tmp_path):
+    # Made-up clean lines for the test, one file per day named by the day.
+    (tmp_path / "20240506").write_text("k1 08:00:00,2024-05-06 08:00:00,1,2\nk2 09:00:00,2024-05-06 09:00:00,1,2\n", encoding="utf-8")
+    (tmp_path / "20240507").write_text("k3 10:00:00,2024-05-07 10:00:00,1,2\n", encoding="utf-8")
+    got = [(r.seq, r.file_name, r.line[:11]) for r in files.read_clean_days(spark, str(tmp_path)).orderBy("seq").collect()]
+    assert got == [(1, "20240506", "k1 08:00:00"), (2, "20240506", "k2 09:00:00"), (3, "20240507", "k3 10:00:00")]
+
+
+def test_broadcast_size_check(spark):
+    from tessera.operators import enrich
+
+    small = spark.createDataFrame([("t", "L")], "terminal_id STRING, line_name STRING")
+    assert enrich.fits_broadcast(small, 10)
+    assert not enrich.fits_broadcast(small, 0)
+    assert enrich.planned_bytes(small) > 0
