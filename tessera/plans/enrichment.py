@@ -117,3 +117,23 @@ def terminal_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.enrich(per_day, lookup, F.col("terminal_id"), how="left").select(
         "day", "terminal_id", "fixes", "distinct_keys", "first_fix", "last_fix", "unparsable_times", "line_name"
     )
+
+
+STATUS_FIELDS = ["speed", "heading", "odometer", "passengers", "fuel", "door_open"]
+
+
+def latest_status_by_terminal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each terminal's most recent status report (latest reported_at, then highest
+    report_id) with its typed values and the terminal's line from the bus_info index.
+
+    One aggregation by terminal that combines map-side, then a join to the
+    one-row-per-terminal lookup.
+    """
+    reports = read_table(spark, folder, "status_reports")
+    order = F.struct("reported_at", "report_id")
+    best = F.max_by(F.struct("report_id", "reported_at", *STATUS_FIELDS), order).alias("_r")
+    latest = reports.groupBy("terminal_id").agg(best).select("terminal_id", "_r.*")
+    lookup = enrich.lookup_table(read_table(spark, folder, "bus_info"))
+    return enrich.enrich(latest, lookup, F.col("terminal_id"), how="left").select(
+        "terminal_id", "report_id", "reported_at", *STATUS_FIELDS, "line_name"
+    )
