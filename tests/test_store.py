@@ -44,3 +44,20 @@ def test_replace_listed_partition_without_rows_becomes_empty(spark, tmp_path):
     t.append(make(spark, [("d1", "k1", "F", "q", 1, "a", 1), ("d2", "k2", "F", "q", 1, "b", 2)]))
     t.replace(t.read(["d1", "d2"]).where(F.col("day") == "d2"), ["d1", "d2"])
     assert [r.day for r in t.read().collect()] == ["d2"]
+
+
+def test_replay_writes_new_state_of_touched_days_only(spark, data_dir, tmp_path):
+    from tessera.plans.writes import attach_gps_cells, replay_mutations
+
+    folder = f"{data_dir}/sf0.001"
+    table = attach_gps_cells(spark, folder, str(tmp_path / "t"))
+    before = table.cells.layout()
+    muts = spark.read.parquet(f"{folder}/cell_mutations.parquet")
+    one_day = sorted(before)[0]
+    touched = replay_mutations(table, muts.where(F.col("table_name") == one_day))
+    assert touched == [one_day]
+    after = table.cells.layout()
+    assert len(after[one_day].dirs) == 1 and after[one_day].dirs != before[one_day].dirs
+    for day in before:
+        if day != one_day:
+            assert after[day].dirs == before[day].dirs
