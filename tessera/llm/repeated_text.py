@@ -185,7 +185,7 @@ def _first_places(packed: DataFrame, parts: int) -> DataFrame:
         kinds = {"doc": pa.int64(), "start": pa.int64(), "n": pa.int64(), "state": pa.int32()}
         yield pa.record_batch([pa.array(found[c].astype(np.int64)).cast(k) for c, k in kinds.items()], names=["doc", "start", "n", "state"])
 
-    met = packed.repartition(parts, "part").select("rows")
+    met = packed.repartitionById(parts, F.col("part")).select("rows")
     return met.mapInArrow(run, "doc bigint, start bigint, n bigint, state int")
 
 
