@@ -31,7 +31,10 @@ from tessera.sources.tables import read_table
 WINDOW_TOKENS = 2048
 END_ID = 1
 MIN_QUEUE_SHARE = 1 / 64
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 500
+WORD_END = "</w>"
+PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -118,20 +121,51 @@ def cut(phases: list[Phase], queue: int, start: int, length: int) -> Iterator[tu
 
 
 def _encoder(vocabulary: str):
-    """Token ids of a text as packed unsigned numbers, from a bounded cache of words."""
+    """Token ids of texts as packed unsigned numbers, and their type, from a bounded cache of words.
+
+    The vocabulary ignores case, never joins tokens over white space, and splits a letter from
+    punctuation.  So words are encoded once, without the punctuation at their end, and words of
+    letters alone together, where the token that ends each of them tells them apart.
+    """
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = False
     kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
     known: dict[bytes, bytes] = {}
 
+    def encode_alone(words: list[bytes]) -> None:
+        encoded = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(words, encoded, strict=True))
+
+    def encode_together(words: list[bytes]) -> None:
+        ids = np.array(tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, kind)
+        ends = ((np.flatnonzero(ends_word[ids]) + 1) * kind.itemsize).tolist()
+        if len(ends) != len(words):  # a letter whose lower case isn't one letter
+            return encode_alone(words)
+        packed = ids.tobytes()
+        known.update((w, packed[a:b]) for w, a, b in zip(words, [0, *ends], ends, strict=False))
+
+    def learn(new: set[bytes]) -> None:
+        cores = {}
+        for word in new:
+            core = word.rstrip(PUNCTUATION)
+            if b"<|" not in word and core.decode()[-1:].lower().isalpha():
+                cores[word] = core, word[len(core) :]
+        needed = new.difference(cores).union(*cores.values()).difference(known, [b""])
+        letters = [w for w in needed if w.decode().isalpha()]
+        others = list(needed.difference(letters))
+        for i in range(0, len(letters), WORDS_AT_ONCE):
+            encode_together(letters[i : i + WORDS_AT_ONCE])
+        for i in range(0, len(others), WORDS_AT_ONCE):
+            encode_alone(others[i : i + WORDS_AT_ONCE])
+        known.update((word, known[core] + known.get(tail, b"")) for word, (core, tail) in cores.items())
+
     def encode(texts: list[bytes]) -> list[bytes]:
-        # The vocabulary ignores case and never joins tokens over white space.
-        words = [t.lower().split() for t in texts]
+        # Special tokens keep their case: only as written do they stand for themselves.
+        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = list({w for ws in words for w in ws if w not in known})
-        encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(new, encoded, strict=True))
+        learn(set().union(*words).difference(known))
         end = np.array([END_ID], kind).tobytes()
         return [b"".join(map(known.__getitem__, ws)) + end for ws in words]
 
