@@ -32,8 +32,10 @@ STATUS_TYPES = {
 }
 # Fixed widths in bytes.
 WIDTHS = {"speed": 8, "fuel": 4, "odometer": 8, "passengers": 4, "heading": 2, "door_open": 1}
+# Session setting under which JSON objects may repeat a key, as the standard allows.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 # Insignificant JSON white space outside string literals.
-_JSON_SPACE = r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+'
+_JSON_SPACE = r'("(?:[^"\\]|\\.)*+")|[ \t\n\r]+'
 
 
 def _int_bytes(x: Column, width: int) -> Column:
@@ -48,7 +50,14 @@ def compact_json(text: Column) -> Column:
 
 
 def valid_json(text: Column) -> Column:
-    return F.try_parse_json(text).isNotNull()
+    """Whether the whole text is one JSON value.
+
+    The parser stops after the first value, so the text is tried inside a list and inside an
+    object: what follows a value can't fit both.  Keys may repeat if the session sets
+    REPEATED_KEYS.
+    """
+    inside = (F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull() & (F.trim(text) != "")
 
 
 def encode_value(qualifier: str, x: Column) -> Column:

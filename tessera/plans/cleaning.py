@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import gps
 from tessera.operators.ordering import with_position
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, run_name
 from tessera.sources.tables import read_table
 
 CLEAN_SCHEMA = T.StructType(
@@ -61,14 +61,16 @@ def clean_job(spark: SparkSession, raw: DataFrame, out: str, files_per_day: int
     Malformed lines go to `out`/quarantine.  The sorted result is written
     once as a Parquet table `out`/clean (cutting the lineage of the range
     sort), the day text files `out`/days are rendered from it, and the table
-    is returned.
+    is returned.  Each run has its own folder in all three, so earlier output is never
+    half overwritten; files.read_clean_days(`out`/days) takes each day from its latest run.
     """
+    run = run_name()
     parsed = gps.parse_raw(raw)
-    gps.raw_quarantine(parsed).write.parquet(f"{out}/quarantine")
+    gps.raw_quarantine(parsed).write.parquet(f"{out}/quarantine/{run}")
     fixes = gps.clean_fixes(parsed).select("seq", "day", "row_key", "gps_time", "lon", "lat")
-    clean_days(fixes).write.partitionBy("day").parquet(f"{out}/clean")
-    table = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean")
-    write_day_files(table, f"{out}/days", files_per_day)
+    clean_days(fixes).write.partitionBy("day").parquet(f"{out}/clean/{run}")
+    table = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean/{run}")
+    write_day_files(table, f"{out}/days/{run}", files_per_day)
     return table.select("day", "pos", "row_key", "gps_time", "lon", "lat", "line")
 
 

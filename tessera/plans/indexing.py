@@ -11,11 +11,13 @@ from tessera.functions.text import at_least, day_of_value, terminal_of_key
 from tessera.functions.times import time_rank
 from tessera.operators import enrich, gps, index
 from tessera.operators.index import DOC_COLUMNS, DOC_KEY
-from tessera.session import fresh_dir, materialize
+from tessera.session import fresh_dir, materialize, run_name
 from tessera.sources.store import CellTable, PartitionedStore, index_changes, index_table
 from tessera.sources.tables import read_table
 
 # Day table written by put_day_and_sync_index.
+# Taken from the line numbers of loaded rows, so that they precede the change log.
+LOADED_BEFORE = 1 << 62
 PUT_DAY = "20240510"
 GPS_FAMILY = "GPSDATA"
 
@@ -52,6 +54,15 @@ def write_documents(store: PartitionedStore, docs: DataFrame) -> list[str]:
     return types
 
 
+def before_changes(rows: DataFrame) -> DataFrame:
+    """Rows numbered by file line, renumbered to come before every change of the log.
+
+    Line numbers and the log's seq are separate counts; a loaded row must give way to any
+    later put or delete.  The order among the rows stays.
+    """
+    return rows.withColumn("seq", F.col("seq") - F.lit(LOADED_BEFORE))
+
+
 def batch_documents(fixes: DataFrame, bus_info: DataFrame, doc_type: str, order) -> tuple[DataFrame, DataFrame]:
     """Documents of fixes joined on the terminal (first 10 characters of the key) to the
     dimension, one per (doc_type, doc_id) from the fix with the greatest `order`, and
@@ -88,15 +99,16 @@ def build_gps_index(spark: SparkSession, folder: str) -> DataFrame:
 def index_job(spark: SparkSession, day_lines: DataFrame, bus_info: DataFrame, out: str) -> DataFrame:
     """Index clean day lines (seq, file_name, line) against the bus dimension
     (line_no, bus_id, line_name, terminal_id), e.g. from sources.files, into the
-    index under `out`; writes `out`/quarantine and `out`/joined_counts and
-    returns the documents present."""
-    parsed = gps.parse_clean(day_lines)
-    gps.clean_quarantine(parsed).write.parquet(f"{out}/quarantine")
+    index under `out`; writes a folder per run under `out`/quarantine and
+    `out`/joined_counts and returns the documents present.  Running it again on the
+    same index replaces the documents of the days given."""
+    parsed, run = gps.parse_clean(day_lines), run_name()
+    gps.clean_quarantine(parsed).write.parquet(f"{out}/quarantine/{run}")
     fixes = gps.well_formed(parsed).withColumnRenamed("file_name", "day")
     docs, counts = batch_documents(fixes, bus_info, "day", F.col("seq"))
-    counts.write.parquet(f"{out}/joined_counts")
+    counts.write.parquet(f"{out}/joined_counts/{run}")
     store = index_table(spark, out)
-    write_documents(store, docs)
+    write_documents(store, before_changes(docs))
     return index.present(store.read())
 
 
@@ -110,7 +122,7 @@ def raw_to_gps_index(spark: SparkSession, folder: str) -> DataFrame:
     docs, counts = batch_documents(fixes, read_table(spark, folder, "bus_info"), "day", order)
     counts.write.parquet(f"{out}/joined_counts")
     store = index_table(spark, out)
-    write_documents(store, docs)
+    write_documents(store, before_changes(docs))
     return index.present(store.read())
 
 
@@ -196,7 +208,7 @@ def gps_to_cells(fixes: DataFrame, ts: int, family: str = GPS_FAMILY) -> DataFra
         F.struct(F.lit("JD").alias("q"), F.col("lon").alias("v")),
         F.struct(F.lit("WD").alias("q"), F.col("lat").alias("v")),
     )
-    return fixes.select("day", "row_key", "seq", F.explode(qv).alias("_c")).select(
+    return before_changes(fixes).select("day", "row_key", "seq", F.explode(qv).alias("_c")).select(
         "day",
         "row_key",
         F.lit(family).alias("family"),
@@ -267,14 +279,14 @@ def mutation_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-def append_index_changes(changes: PartitionedStore, upserts: DataFrame, removals: DataFrame, tag: str | None = None) -> None:
+def append_index_changes(changes: PartitionedStore, upserts: DataFrame, removals: DataFrame) -> None:
     """Append upserts and removals to an index change log, without touching documents."""
     rows = upserts.select("seq", *DOC_COLUMNS, F.lit(False).alias("removal")).unionByName(
         removals.select(
             "seq", *DOC_KEY, *[F.lit(None).cast("string").alias(c) for c in index.DOC_FIELDS], F.lit(True).alias("removal")
         )
     )
-    changes.append(rows, tag=tag)
+    changes.append(rows)
 
 
 def current_index(state: PartitionedStore, changes: PartitionedStore, types: list[str] | None = None) -> DataFrame:
@@ -291,21 +303,22 @@ def current_index(state: PartitionedStore, changes: PartitionedStore, types: lis
 def compact_index(state: PartitionedStore, changes: PartitionedStore) -> None:
     """Fold the change log into the document state of the types it touches, then drop
     the folded changes from the log's layout."""
-    types = [t for t, e in changes.layout().items() if e.dirs]
+    seen = changes.layout()
+    types = [t for t, e in seen.items() if e.dirs]
     if not types:
         return
     state.replace(materialize(current_index(state, changes, types), "index_state"), types)
-    for t in types:
-        changes.truncate(t)
+    # Changes appended meanwhile stay in the log.
+    changes.replace(changes.spark.createDataFrame([], changes.schema), types, seen=seen)
 
 
 def sync_index_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep an (initially empty) GPS index current from cell_mutations read as a stream."""
-    from tessera.streaming.changes import mutation_stream, sync_index_from_stream
+    from tessera.streaming.changes import sync_index_from_stream, table_stream
 
     out = fresh_dir(spark, "sync_index_stream")
     state, log = index_table(spark, out), index_changes(spark, out)
-    stream = mutation_stream(spark, folder, file_glob="cell_mutations.parquet")
+    stream = table_stream(spark, folder, "cell_mutations")
     q = sync_index_from_stream(
         stream, log, lambda: read_table(spark, folder, "bus_info"), f"{out}/checkpoint", state=state
     )

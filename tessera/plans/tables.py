@@ -12,7 +12,7 @@ from tessera.functions.text import key_text
 from tessera.operators import cells as C
 from tessera.operators import gps, layout
 from tessera.plans.indexing import gps_to_cells
-from tessera.plans.writes import DECLARED_FAMILIES, POSITIONAL_HEADERS, attach_gps_cells, positional_rows
+from tessera.plans.writes import DECLARED_FAMILIES, POSITIONAL_HEADERS, attach_gps_cells, positional_rows, snapshot_day
 from tessera.session import fresh_dir, materialize
 from tessera.sources.store import CellTable, PartitionedStore
 from tessera.sources.tables import read_table
@@ -130,7 +130,7 @@ def reload_day_table(spark: SparkSession, folder: str, day: str = RELOAD_DAY) ->
     """Empty one day table (families and split keys kept) and bulk-load its clean file again."""
     out = fresh_dir(spark, "reload_day")
     table = attach_gps_cells(spark, folder, out)
-    table.cells.truncate(day)
+    table.truncate(day)
     parsed = gps.parse_clean(_lines(spark, folder).where(F.col("file_name") == day))
     gps.clean_quarantine(parsed).write.parquet(f"{out}/quarantine")
     cells = gps_to_cells(gps.well_formed(parsed).withColumnRenamed("file_name", "day"), _load_ts())
@@ -139,24 +139,24 @@ def reload_day_table(spark: SparkSession, folder: str, day: str = RELOAD_DAY) ->
 
 
 def snapshot_table(spark: SparkSession, folder: str, day: str = SNAPSHOT_DAY, name: str | None = None) -> DataFrame:
-    """Copy one day table under `<day>_yyyyMMddHHmmss`; the copy shares its files."""
+    """Copy one day table under `<day>_yyyyMMddHHmmss`; later writes leave the copy as it is."""
     table = attach_gps_cells(spark, folder, fresh_dir(spark, "snapshot"))
     name = name or f"{day}_{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S')}"
-    table.cells.snapshot(day, name)
+    snapshot_day(table, day, name)
     return table.cells.read([name]).select(*TABLE_OUT)
 
 
 def truncate_day_table(spark: SparkSession, folder: str, day: str = TRUNCATE_DAY) -> DataFrame:
     """Empty one day table, keeping families and split keys; the rest of the store as it is."""
     table = attach_gps_cells(spark, folder, fresh_dir(spark, "truncate"))
-    table.cells.truncate(day)
+    table.truncate(day)
     return table.cells.read().select(*TABLE_OUT)
 
 
 def drop_day_table(spark: SparkSession, folder: str, day: str = DROP_DAY) -> DataFrame:
     """Drop one day table and its layout entry; absent days are ignored."""
     table = attach_gps_cells(spark, folder, fresh_dir(spark, "drop"))
-    table.cells.drop(day)
+    table.drop(day)
     return table.cells.read().select(*TABLE_OUT)
 
 

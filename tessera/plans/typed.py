@@ -11,6 +11,7 @@ from tessera.sources.tables import read_table
 
 def encode_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Encode status reports into binary STATUS cells; invalid JSON is reported."""
+    spark.conf.set(typed.REPEATED_KEYS, "true")
     reports = read_table(spark, folder, "status_reports")
     typed.invalid_json_reports(reports).write.parquet(f"{fresh_dir(spark, 'encode_cells')}/invalid_json")
     return typed.status_cells_from_reports(reports)
@@ -18,6 +19,7 @@ def encode_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Decode binary status cells into one typed row per key; failures are reported."""
+    spark.conf.set(typed.REPEATED_KEYS, "true")
     cells = read_table(spark, folder, "status_cells")
     typed.decode_failures(cells).write.parquet(f"{fresh_dir(spark, 'decode_cells')}/failures")
     return typed.decode_cells(cells)

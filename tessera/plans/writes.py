@@ -111,26 +111,35 @@ def current_cells(table: CellTable, days: list[str] | None = None) -> DataFrame:
     return C.dedupe_versions(C.remove_covered(table.cells.read(days).select(*C.CELL_COLUMNS), tombs))
 
 
-def append_mutations(table: CellTable, mutations: DataFrame, tag: str | None = None) -> None:
+def snapshot_day(table: CellTable, day: str, name: str) -> None:
+    """Copy a day as it stands, with its deletes applied, under `name`."""
+    rows = current_cells(table, [day]) if table.tombstones.exists(day) else None
+    table.cells.snapshot(day, name, rows)
+
+
+def append_mutations(table: CellTable, mutations: DataFrame) -> None:
     """Append a batch of mutations to a table: puts as cells, deletes as tombstones.
 
     Nothing is rewritten, so a batch costs its own size; reads apply the
     tombstones by seq, and compaction folds them in.
     """
-    table.cells.append(C.puts_as_cells(mutations), families=DECLARED_FAMILIES, tag=tag)
-    table.tombstones.append(C.tombstones(mutations), tag=tag)
+    table.cells.append(C.puts_as_cells(mutations), families=DECLARED_FAMILIES)
+    table.tombstones.append(C.tombstones(mutations))
 
 
 def compact_days(table: CellTable, days: list[str], max_versions: int | None = None) -> None:
     """Rewrite days as their current cells (deletes applied, optionally a version cap),
-    key-sorted.  Tombstones stay, so an older put replayed later remains hidden."""
+    key-sorted.  Tombstones stay, so an older put replayed later remains hidden.
+    Snapshots among `days` stay as they are."""
+    seen, own = table.cells.layout(), set(table.cells.own_parts())
+    days = [d for d in days if d in own]
     cur = current_cells(table, days)
     if max_versions is not None:
         cur = C.newest_versions(cur, max_versions).drop("version")
     ordered = cur.repartitionByRange("day", "row_key").sortWithinPartitions(
         "day", "row_key", "family", "qualifier", F.col("ts").desc()
     )
-    table.cells.replace(ordered.select(*C.CELL_COLUMNS), days, families=DECLARED_FAMILIES)
+    table.cells.replace(ordered.select(*C.CELL_COLUMNS), days, families=DECLARED_FAMILIES, seen=seen)
 
 
 def replay_mutations(table: CellTable, mutations: DataFrame) -> list[str]:
@@ -207,7 +216,7 @@ def put_versioned(spark: SparkSession, folder: str, batch_ts: int | None = None)
 def positional_rows(lines: DataFrame) -> DataFrame:
     """Clean day lines as positional rows: day, row_key = field 0, values = the rest."""
     f = F.split(F.col("line"), ",", -1)
-    return lines.select("seq", F.col("file_name").alias("day"), F.get(f, 0).alias("row_key"), F.slice(f, 2, 1 << 20).alias("values"))
+    return lines.select("seq", F.col("file_name").alias("day"), F.get(f, 0).alias("row_key"), F.slice(f, F.lit(2), F.size(f)).alias("values"))
 
 
 def put_positional(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,10 +235,10 @@ def positional_put(rows: DataFrame, headers: list[str], family: str = "GPSDATA")
 
 def apply_mutations_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Apply cell_mutations as a stream over the stored days, checkpointed; latest values after."""
-    from tessera.streaming.changes import apply_stream_to_table, mutation_stream
+    from tessera.streaming.changes import apply_stream_to_table, table_stream
 
     out = fresh_dir(spark, "apply_mutations_stream")
     table = attach_gps_cells(spark, folder, out)
-    stream = mutation_stream(spark, folder, file_glob="cell_mutations.parquet")
+    stream = table_stream(spark, folder, "cell_mutations")
     apply_stream_to_table(stream, table, f"{out}/checkpoint").awaitTermination()
     return C.latest_versions(current_cells(table)).select(*C.COLUMN, "value", "ts")

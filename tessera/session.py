@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_name() -> str:
+    """A folder name for one run of a job; later runs sort after earlier ones."""
+    return f"run={time.time_ns():020d}"
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write df once as Parquet under the shared folder and return it read back.
 

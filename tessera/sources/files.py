@@ -32,7 +32,7 @@ BUS_LINE_SCHEMA = T.StructType(
 )
 
 
-def _numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, pattern: str, nested: bool = False) -> DataFrame:
     """Lines of every file matching `pattern` with the file path and a seq that
     follows file path, then position in the file.
 
@@ -40,7 +40,7 @@ def _numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
     so the numbered lines are written once to the shared folder: a recomputed
     split would otherwise number its lines differently.
     """
-    lines = spark.read.text(pattern).select(
+    lines = spark.read.option("recursiveFileLookup", str(nested).lower()).text(pattern).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -60,13 +60,22 @@ def read_raw_days(spark: SparkSession, root: str, prefix: str = "gps_raw_log_")
 
 
 def read_clean_days(spark: SparkSession, root: str) -> DataFrame:
-    """Clean day files (or folders of ordered part files) under `root` as (seq, file_name, line)."""
-    lines = _numbered_lines(spark, f"{root.rstrip('/')}/*")
+    """Clean day files (or folders of ordered part files) under `root` as (seq, file_name, line).
+
+    `root` may also be the `days` folder of the cleaning job: of a day that several runs wrote,
+    the latest counts.
+    """
+    lines = _numbered_lines(spark, root.rstrip("/"), nested=True)
     # A day file's whole name is its day; part files of a day folder take the folder's name.
     leaf = F.regexp_extract("path", r"/([^/]+)$", 1)
     parent = F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1)
     file_day = F.when(leaf.startswith("part-"), parent).otherwise(leaf)
-    return lines.select("seq", file_day.alias("file_name"), "line")
+    days = lines.select(
+        "seq", F.regexp_replace(file_day, "^day=", "").alias("file_name"), "line",
+        F.regexp_extract("path", r"/run=(\d+)/", 1).alias("run"),
+    )
+    latest = days.groupBy("file_name").agg(F.max("run").alias("run"))
+    return days.join(latest, ["file_name", "run"], "left_semi").select("seq", "file_name", "line")
 
 
 def read_bus_info_csv(spark: SparkSession, path: str) -> DataFrame:

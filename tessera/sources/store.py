@@ -4,14 +4,14 @@ A table holds one partition per day (cell tables) or per document type (the
 index).  Each partition owns a list of data folders, families and split keys.
 Writes never modify or delete a folder: an append adds a folder to its
 partitions, a rewrite swaps a partition's list for a new folder, truncate
-empties the list, drop removes the entry, and a snapshot copies the entry, so
-it shares the immutable folders the way region snapshots share files.  The
-layout is rewritten as a new numbered version on every change; its size is
-one row per partition, so it is the only thing that reaches the driver.
-
-Single writer per table.  A partition becomes visible only when the layout
-version that lists its folder is written, so a failed job leaves the table as
-it was.
+empties the list, drop removes the entry, and a snapshot copies the rows into
+a folder of its own.  The layout is rewritten as a new numbered version on every
+change; its size is one row per partition, so it is the only thing that reaches
+the driver.
+
+A partition becomes visible only when the layout version that lists its folder
+is written, so a failed job leaves the table as it was.  A writer that finds its
+version taken applies its change to the newer layout, so several can append at once.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,8 +64,6 @@ class PartitionedStore:
         self.root = root.rstrip("/")
         self.part_col = part_col
         self.schema = schema
-        # Layout as last read or written by this object (single writer per table).
-        self._cached: dict[str, Partition] | None = None
 
     # -- file system -------------------------------------------------------
     def _fs_path(self, path: str):
@@ -72,10 +71,6 @@ class PartitionedStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _children_exist(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return bool(fs.exists(p))
-
     def _children(self, path: str) -> list[str]:
         fs, p = self._fs_path(path)
         if not fs.exists(p):
@@ -91,16 +86,10 @@ class PartitionedStore:
         return sorted(int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json"))
 
     def layout(self) -> dict[str, Partition]:
-        """Current layout: partition value -> entry (a copy the caller may change)."""
-        if self._cached is None:
-            self._cached = self._read_layout()
-        return {
-            k: Partition(e.part, list(e.families), list(e.split_keys), list(e.dirs), e.created_ms, e.source)
-            for k, e in self._cached.items()
-        }
-
-    def _read_layout(self) -> dict[str, Partition]:
-        versions = self._versions()
+        """Current layout: partition value -> entry (the caller may change it)."""
+        return self._read_layout(self._versions())
+
+    def _read_layout(self, versions: list[int]) -> dict[str, Partition]:
         if not versions:
             return {}
         fs, p = self._fs_path(f"{self.root}/_layout/v={versions[-1]:08d}.json")
@@ -116,19 +105,30 @@ class PartitionedStore:
                 out[e.part] = e
         return out
 
-    def _write_layout(self, entries: dict[str, Partition]) -> None:
-        """Write the next layout version: one JSON line per partition, created exclusively
-        so two writers cannot both take the same version."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        text = "".join(json.dumps(e.__dict__, ensure_ascii=False) + "\n" for e in entries.values())
-        fs, p = self._fs_path(f"{self.root}/_layout/v={nxt:08d}.json")
-        out = fs.create(p, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        self._cached = {k: e for k, e in entries.items()}
+    def _update(self, change: Callable[[dict[str, Partition]], bool]) -> bool:
+        """Apply `change` to the current layout and write it as the next version.
+
+        A change that returns False writes nothing.  The version's file is created exclusively;
+        if another writer took it, the change is applied again to what that one wrote.
+        """
+        while True:
+            versions = self._versions()
+            entries = self._read_layout(versions)
+            if not change(entries):
+                return False
+            text = "".join(json.dumps(e.__dict__, ensure_ascii=False) + "\n" for e in entries.values())
+            fs, p = self._fs_path(f"{self.root}/_layout/v={(versions or [0])[-1] + 1:08d}.json")
+            try:
+                out = fs.create(p, False)
+            except Py4JJavaError:
+                if fs.exists(p):
+                    continue
+                raise
+            try:
+                out.write(bytearray(text.encode("utf-8")))
+            finally:
+                out.close()
+            return True
 
     def layout_frame(self) -> DataFrame:
         """The layout as a DataFrame (part, families, split_keys, dirs, created_ms, source)."""
@@ -144,89 +144,98 @@ class PartitionedStore:
     # -- lifecycle ---------------------------------------------------------
     def create(self, specs: Iterable[tuple[str, list[str], list[str]]]) -> list[str]:
         """Create partitions (part, families, split_keys) that do not exist; returns those created."""
-        entries = self.layout()
-        now = int(time.time() * 1000)
-        created = []
-        for part, families, splits in specs:
-            if part not in entries:
-                entries[part] = Partition(part, list(families), list(splits), [], now)
-                created.append(part)
-        if created:
-            self._write_layout(entries)
+        specs, now, created = list(specs), int(time.time() * 1000), []
+
+        def change(entries: dict[str, Partition]) -> bool:
+            created.clear()
+            for part, families, splits in specs:
+                if part not in entries:
+                    entries[part] = Partition(part, list(families), list(splits), [], now)
+                    created.append(part)
+            return bool(created)
+
+        self._update(change)
         return created
 
     def ensure(self, part: str, families: list[str], split_keys: list[str] | None = None) -> bool:
         """Create a partition when absent (True); when present, require every family
         in `families` (ValueError otherwise) and leave it unchanged (False)."""
-        entries = self.layout()
-        if part in entries:
-            missing = [f for f in families if f not in entries[part].families]
-            if missing:
-                raise ValueError(f"table {part!r} exists without families {missing}")
-            return False
-        self.create([(part, families, list(split_keys or []))])
-        return True
+        if self.create([(part, families, list(split_keys or []))]):
+            return True
+        missing = [f for f in families if f not in self.layout()[part].families]
+        if missing:
+            raise ValueError(f"table {part!r} exists without families {missing}")
+        return False
 
     def truncate(self, part: str, keep_splits: bool = True) -> bool:
         """Empty a partition, keeping its families (and split keys unless asked). False if absent."""
-        entries = self.layout()
-        if part not in entries:
-            return False
-        e = entries[part]
-        entries[part] = Partition(part, e.families, e.split_keys if keep_splits else [], [], e.created_ms)
-        self._write_layout(entries)
-        return True
+
+        def change(entries: dict[str, Partition]) -> bool:
+            if part not in entries:
+                return False
+            e = entries[part]
+            entries[part] = Partition(part, e.families, e.split_keys if keep_splits else [], [], e.created_ms)
+            return True
+
+        return self._update(change)
 
     def drop(self, part: str) -> bool:
         """Remove a partition and its layout entry. False if absent."""
-        entries = self.layout()
-        if part not in entries:
-            return False
-        del entries[part]
-        self._write_layout(entries)
-        return True
-
-    def snapshot(self, part: str, name: str) -> Partition:
-        """Copy a partition's entry under `name`; the copy shares the immutable folders."""
-        entries = self.layout()
-        if part not in entries:
+        return self._update(lambda entries: entries.pop(part, None) is not None)
+
+    def snapshot(self, part: str, name: str, rows: DataFrame | None = None) -> Partition:
+        """Copy a partition's rows (or `rows`, its current state) under `name`.
+
+        The copy keeps its rows' partition column and is no part of the whole table: it is
+        read by its name only, and no later write to the source changes it.
+        """
+        e = self.layout().get(part)
+        if e is None:
             raise ValueError(f"no table {part!r}")
-        if name in entries:
-            raise ValueError(f"table {name!r} exists")
-        e = entries[part]
-        entries[name] = Partition(name, e.families, e.split_keys, list(e.dirs), int(time.time() * 1000), e.source)
-        self._write_layout(entries)
-        return entries[name]
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        rows = self.read([part]) if rows is None else rows
+        rows.select(*self.schema.fieldNames()).write.parquet(folder)
+        copy = Partition(name, e.families, e.split_keys, [folder], int(time.time() * 1000), e.source)
 
-    # -- data --------------------------------------------------------------
-    def set_splits(self, splits: dict[str, list[str]]) -> None:
-        """Record split keys of existing partitions."""
-        entries = self.layout()
-        for part, keys in splits.items():
-            if part in entries:
-                entries[part].split_keys = list(keys)
-        self._write_layout(entries)
+        def change(entries: dict[str, Partition]) -> bool:
+            if name in entries:
+                raise ValueError(f"table {name!r} exists")
+            entries[name] = copy
+            return True
 
+        self._update(change)
+        return copy
+
+    def own_parts(self) -> list[str]:
+        """The partitions that make up the table: all but snapshots."""
+        return sorted(p for p, e in self.layout().items() if e.source == p)
+
+    # -- data --------------------------------------------------------------
     def attach(self, path: str, parts: Iterable[str], families: list[str] | None = None) -> None:
         """Register an existing Parquet dataset of this schema as the content of `parts`
         without copying it; each partition reads only its own rows of it."""
-        entries = self.layout()
+        self._add_folders(dict.fromkeys(parts, path), families)
+
+    def _add_folders(self, folders: dict[str, str], families: list[str] | None, create_missing: bool = True) -> None:
         now = int(time.time() * 1000)
-        for part in parts:
-            e = entries.get(part) or Partition(part, list(families or []), [], [], now)
-            e.dirs = e.dirs + [path]
-            entries[part] = e
-        self._write_layout(entries)
+
+        def change(entries: dict[str, Partition]) -> bool:
+            for part, folder in folders.items():
+                if part in entries or create_missing:
+                    entries.setdefault(part, Partition(part, list(families or []), [], [], now)).dirs.append(folder)
+            return bool(folders)
+
+        self._update(change)
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """Rows of the given partitions (all when None).
+        """Rows of the given partitions (when None, of the whole table without snapshots).
 
         Folders shared by several partitions (attached datasets, snapshots)
         are read once with a filter on the partition column that reaches the
         Parquet scan.
         """
-        entries = self.layout()
-        wanted = list(entries) if parts is None else [p for p in parts if p in entries]
+        entries, parts = self.layout(), None if parts is None else set(parts)
+        wanted = [p for p, e in entries.items() if (e.source == p if parts is None else p in parts)]
         by_dir: dict[str, set[str]] = {}
         for p in wanted:
             for d in entries[p].dirs:
@@ -249,15 +258,9 @@ class PartitionedStore:
             out = out.unionByName(f)
         return out
 
-    def _committed(self, tag: str) -> bool:
-        """True when a folder written under `tag` is listed in the layout."""
-        marker = f"{self.root}/data/{tag}/"
-        return any(d.startswith(marker) for e in self.layout().values() for d in e.dirs)
-
-    def _write_folder(self, df: DataFrame, tag: str | None = None) -> dict[str, str]:
+    def _write_folder(self, df: DataFrame) -> dict[str, str]:
         """Write df into a new folder, one subfolder per partition value; returns part -> subfolder."""
-        name = tag if tag and not self._children_exist(f"{self.root}/data/{tag}") else uuid.uuid4().hex
-        folder = f"{self.root}/data/{name}"
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
         (
             df.select(*[F.col(f.name) for f in self.schema.fields], F.col(self.part_col).alias(_PART))
             .write.mode("errorifexists")
@@ -271,46 +274,45 @@ class PartitionedStore:
                 out[unescape(name[len(_PART) + 1 :])] = f"{folder}/{name}"
         return out
 
-    def append(
-        self, df: DataFrame, create_missing: bool = True, families: list[str] | None = None, tag: str | None = None
-    ) -> list[str]:
+    def append(self, df: DataFrame, create_missing: bool = True, families: list[str] | None = None) -> list[str]:
         """Append rows; returns the partitions written.  Partitions without an entry are
-        created with `families` when `create_missing`, else their rows are not made visible.
-
-        With a `tag` (e.g. a stream epoch) an append already committed under it
-        is skipped, so a batch run again after a failure adds nothing twice.
-        """
-        if tag is not None and self._committed(tag):
-            return []
-        written = self._write_folder(df, tag)
-        entries = self.layout()
-        now = int(time.time() * 1000)
-        for part, d in written.items():
-            if part not in entries:
-                if not create_missing:
-                    continue
-                entries[part] = Partition(part, list(families or []), [], [], now)
-            entries[part].dirs.append(d)
-        if written:
-            self._write_layout(entries)
-        return sorted(written)
-
-    def replace(self, df: DataFrame, parts: Iterable[str], families: list[str] | None = None) -> None:
+        created with `families` when `create_missing`, else their rows are not made visible."""
+        written = self._write_folder(df)
+        known = self.layout()
+        self._add_folders(written, families, create_missing)
+        return sorted(p for p in written if create_missing or p in known)
+
+    def replace(
+        self,
+        df: DataFrame,
+        parts: Iterable[str],
+        families: list[str] | None = None,
+        seen: dict[str, Partition] | None = None,
+    ) -> None:
         """Make `df` the whole content of `parts`; a listed part without rows becomes empty.
 
         df may be computed from the current content of those partitions: their
-        old folders are only dropped from the layout, never deleted.
+        old folders are only dropped from the layout, never deleted.  Folders that other
+        writers append meanwhile stay; `seen` is the layout df was computed from, by
+        default the one at the call.
         """
+        seen = self.layout() if seen is None else seen
         parts = set(parts)
         if not parts:
             return
         written = self._write_folder(df.where(F.col(self.part_col).isin(sorted(parts))))
-        entries = self.layout()
         now = int(time.time() * 1000)
-        for part in parts:
-            e = entries.get(part) or Partition(part, list(families or []), [], [], now)
-            entries[part] = Partition(part, e.families, e.split_keys, [written[part]] if part in written else [], e.created_ms)
-        self._write_layout(entries)
+
+        def change(entries: dict[str, Partition]) -> bool:
+            for part in parts:
+                e = entries.get(part) or Partition(part, list(families or []), [], [], now)
+                old = seen[part].dirs if part in seen else []
+                dirs = [written[part]] if part in written else []
+                dirs += [d for d in e.dirs if d not in old]
+                entries[part] = Partition(part, e.families, e.split_keys, dirs, e.created_ms)
+            return True
+
+        self._update(change)
 
 
 def cell_schema(value_type: T.DataType = T.StringType()) -> T.StructType:
@@ -356,6 +358,16 @@ class CellTable:
         self.cells = PartitionedStore(spark, f"{root}/cells", "day", cell_schema(value_type))
         self.tombstones = PartitionedStore(spark, f"{root}/tombstones", "day", TOMBSTONE_SCHEMA)
 
+    def truncate(self, day: str, keep_splits: bool = True) -> bool:
+        """Empty a day with its deletes, so that they don't hide rows loaded later. False if absent."""
+        self.tombstones.drop(day)
+        return self.cells.truncate(day, keep_splits)
+
+    def drop(self, day: str) -> bool:
+        """Remove a day with its deletes and its layout entry. False if absent."""
+        self.tombstones.drop(day)
+        return self.cells.drop(day)
+
 
 INDEX_CHANGE_SCHEMA = T.StructType(
     [T.StructField("seq", T.LongType())]

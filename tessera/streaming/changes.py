@@ -6,8 +6,8 @@ day tables, and document changes to the index's change log.  Nothing is
 rewritten per batch, so a batch costs its own size; reads apply everything
 by seq, and compaction folds it in.  The tables carry the state, so no
 streaming state store or watermark is needed.  The checkpoint records which
-files were processed, so a restart neither loses nor repeats a batch, and a
-batch run again after a failure is skipped by its epoch tag.
+files were processed, so a restart loses no batch.  A batch run again after a
+failure is appended again, and reads count each seq once.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ MUTATION_SCHEMA = (
 def mutation_stream(
     spark: SparkSession, path: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The change log under a folder as a streaming DataFrame (files in name order)."""
+    """The change log under a folder as a streaming DataFrame (oldest files first)."""
     reader = spark.readStream.schema(MUTATION_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -43,6 +43,15 @@ def mutation_stream(
     return reader.parquet(path)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """`<folder>/<name>.parquet` as a stream of mutations, whether it is one file or a folder of them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return mutation_stream(spark, path.toString())
+    return mutation_stream(spark, folder, file_glob=f"{name}.parquet")
+
+
 def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -67,10 +76,10 @@ def apply_stream_to_table(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            append_mutations(table, batch, tag=f"epoch-{epoch_id}")
+            append_mutations(table, batch)
             if compact_every and epoch_id % compact_every == compact_every - 1:
                 # Only days with appended folders since their last rewrite.
-                grown = [d for d, e in table.cells.layout().items() if len(e.dirs) > 1]
+                grown = [d for d, e in table.cells.layout().items() if len(e.dirs) > 1 and e.source == d]
                 if grown:
                     compact_days(table, grown)
         finally:
@@ -100,7 +109,7 @@ def sync_index_from_stream(
             lookup = enrich.lookup_table(load_bus_info())
             upserts = index.changes_from_puts(batch, lookup)
             removals = index.changes_from_deletes(batch, any_delete=True).select("seq", "doc_type", "doc_id")
-            append_index_changes(changes, upserts, removals, tag=f"epoch-{epoch_id}")
+            append_index_changes(changes, upserts, removals)
             if state is not None and compact_every and epoch_id % compact_every == compact_every - 1:
                 compact_index(state, changes)
         finally:
