@@ -23,6 +23,7 @@ MIN_WORD_RATE = 1e-5
 MIN_PAIR_RATE = 1e-6
 BIGRAM_WEIGHT = 0.6
 ADDED_COUNT = 0.5
+ID_BLOCK = 2048
 _FLUSH_KEYS = 1 << 21
 
 
@@ -101,15 +102,20 @@ def _own_counts(text: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Losses of every whole text under a model of the target documents and one of all others.
 
-    target_ids: doc_id of the target documents.  All documents are counted, and each is scored without
+    target_ids: doc_id (a whole number) of the target documents.  All documents are counted, and each is scored without
     its own counts, so a target document has no advantage.  Returns doc_id, is_target,
     n_tokens, target_loss, background_loss (nats per token) and score, their
     difference.  A text without words, or null, has no losses; with an empty target or
     background, words are equally likely there.
     """
-    chosen = target_ids.where("doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
-    marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"), "left")
-    marked = materialize(marked.select("doc_id", "text", F.col("_id").isNotNull().alias("is_target")), "marked")
+    # Ids of one block make one small row.  Texts needn't be shuffled to meet them until the ids
+    # of the target, at about two bytes each, are too many for Spark to broadcast.
+    block, place = (F.expr(f"floor(doc_id / {ID_BLOCK})"), F.expr(f"smallint(pmod(doc_id, {ID_BLOCK}))"))
+    chosen = target_ids.where("doc_id is not null").groupBy(block.alias("_block")).agg(F.collect_set(place).alias("_ids"))
+    chosen = materialize(chosen, "target")
+    marked = docs.select("doc_id", "text").join(chosen, block == F.col("_block"), "left")
+    is_target = F.coalesce(F.array_contains("_ids", place), F.lit(False))
+    marked = materialize(marked.select("doc_id", "text", is_target.alias("is_target")), "marked")
 
     words, word_counts, sizes = _frequent(_counts(marked, lambda codes, text: (codes, text)), MIN_WORD_RATE)
     pairs, pair_counts, _ = _frequent(
