@@ -31,7 +31,7 @@ from tessera.sources.tables import read_table
 WINDOW_TOKENS = 2048
 END_ID = 1
 MIN_QUEUE_SHARE = 1 / 64
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 WORDS_AT_ONCE = 500
 WORD_END = "</w>"
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
