@@ -14,8 +14,8 @@ Every operator here aggregates or joins on keys that start with
 (day, row_key).  The "latest" and de-duplicating aggregations combine
 map-side before they shuffle, so a hot row reaches the reducers as one row
 per column and map task rather than landing whole in one task.  Delete keys
-and tombstones are joined with exact equi-joins, at most one match per cell
-and level, and Spark broadcasts them when their size allows.
+are joined with exact equi-joins, tombstones as one record per row, and Spark
+broadcasts them when their size allows.
 """
 
 from __future__ import annotations
@@ -201,21 +201,13 @@ def delete_by_shape(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Apply mixed delete requests (day, row_key, family, qualifier, ts) by shape:
     family NULL removes the row, qualifier NULL the family, ts NULL the column,
     otherwise the one version.  Misses and repeats change nothing."""
-    fam, qual, ts = F.col("family"), F.col("qualifier"), F.col("ts")
-    out = delete_rows(cells, requests.where(fam.isNull()))
-    out = _anti(out, requests.where(fam.isNotNull() & qual.isNull()), ROW + ["family"])
-    out = _anti(out, requests.where(fam.isNotNull() & qual.isNotNull() & ts.isNull()), COLUMN)
-    return delete_versions(out, requests.where(fam.isNotNull() & qual.isNotNull() & ts.isNotNull()))
+    return remove_covered(cells, requests_as_tombstones(requests, AFTER_ALL))
 
 
 # -- ordered mutations ----------------------------------------------------------
 DELETE_OPS = ("delete_row", "delete_family", "delete_column", "delete_version")
-_LEVEL_KEYS = {
-    "delete_row": ROW,
-    "delete_family": ROW + ["family"],
-    "delete_column": COLUMN,
-    "delete_version": VERSION,
-}
+# A write order later than that of every cell.
+AFTER_ALL = (1 << 63) - 1
 
 
 def tombstones(mutations: DataFrame, day_col: str = "table_name") -> DataFrame:
@@ -240,18 +232,37 @@ def merge_tombstones(tombs: DataFrame) -> DataFrame:
     return tombs.groupBy("op", *VERSION).agg(F.max("seq").alias("seq")).select("op", *VERSION, "seq")
 
 
+def requests_as_tombstones(requests: DataFrame, seq: int) -> DataFrame:
+    """Delete requests (day, row_key, family, qualifier, ts) as tombstones written at `seq`.
+    The first NULL of family, qualifier and ts sets the level; what follows it is ignored."""
+    fam, qual, ts = F.col("family"), F.col("qualifier"), F.col("ts")
+    op = F.when(fam.isNull(), "delete_row").when(qual.isNull(), "delete_family").when(ts.isNull(), "delete_column")
+    shaped = requests.select(
+        op.otherwise("delete_version").alias("op"), "day", "row_key", "family", "qualifier", "ts", F.lit(seq).cast("bigint").alias("seq")
+    )
+    return tombstones(shaped, day_col="day")
+
+
 def remove_covered(cells: DataFrame, tombs: DataFrame) -> DataFrame:
     """Drop each cell covered by a tombstone with a higher seq.
 
-    Every level is an exact equi-join on its own key, each cell meets at most
-    one tombstone per level, and no pairs within a row are formed.
+    tombs: one per (op, level key), as merge_tombstones gives them.  They collapse to one record per
+    row, bounded by the columns and versions deleted in it, so cells are joined
+    once on (day, row_key), a partitioning that later steps per column reuse.
     """
-    out = cells
-    for op, keys in _LEVEL_KEYS.items():
-        t = tombs.where(F.col("op") == op).select(*[F.col(k).alias("_t_" + k) for k in keys], F.col("seq").alias("_dseq"))
-        cond = [F.col(k) == F.col("_t_" + k) for k in keys] + [F.col("_dseq") > F.col("seq")]
-        out = out.join(t, cond, "left_anti")
-    return out
+    op, fam, qual, ts = (F.col(c) for c in ("op", "family", "qualifier", "ts"))
+    # A delete below row level needs every part of its key.
+    named = fam.isNotNull() & ((op == "delete_family") | qual.isNotNull() & ((op == "delete_column") | ts.isNotNull()))
+    part = F.struct(F.struct("family", "qualifier", "ts").alias("key"), F.col("seq").alias("value"))
+    rows = tombs.groupBy(*ROW).agg(
+        F.max(F.when(op == "delete_row", F.col("seq"))).alias("_row"),
+        F.map_from_entries(F.collect_list(F.when((op != "delete_row") & named, part))).alias("_parts"),
+    )
+    no_qual, no_ts = F.lit(None).cast("string").alias("qualifier"), F.lit(None).cast("bigint").alias("ts")
+    levels = [F.struct(fam, no_qual, no_ts), F.struct(fam, qual, no_ts), F.struct(fam, qual, ts)]
+    deleted = F.greatest(F.col("_row"), *[F.try_element_at("_parts", k) for k in levels])
+    kept = cells.join(rows, ROW, "left").where(~F.coalesce(deleted > F.col("seq"), F.lit(False)))
+    return kept.select(*cells.columns)
 
 
 def puts_as_cells(mutations: DataFrame, day_col: str = "table_name") -> DataFrame:

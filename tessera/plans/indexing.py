@@ -50,7 +50,7 @@ def write_documents(store: PartitionedStore, docs: DataFrame) -> list[str]:
     if any(layout[t].dirs for t in types if t in layout):
         current = store.read(types)
         new = current.join(docs.select(*DOC_KEY), DOC_KEY, "left_anti").unionByName(new)
-    store.replace(new, types)
+    store.replace(new.repartitionByRange(*DOC_KEY), types)
     return types
 
 
@@ -197,7 +197,7 @@ def apply_to_index(spark: SparkSession, store: PartitionedStore, upserts: DataFr
     state = store.read(types)
     new_state = index.apply_changes(state, upserts, removals)
     merged = state.join(new_state.select(*DOC_KEY), DOC_KEY, "left_anti").unionByName(new_state)
-    store.replace(merged, types)
+    store.replace(merged.repartitionByRange(*DOC_KEY), types)
     return types
 
 
@@ -286,7 +286,7 @@ def append_index_changes(changes: PartitionedStore, upserts: DataFrame, removals
             "seq", *DOC_KEY, *[F.lit(None).cast("string").alias(c) for c in index.DOC_FIELDS], F.lit(True).alias("removal")
         )
     )
-    changes.append(rows)
+    changes.append(rows.repartitionByRange(*DOC_KEY))
 
 
 def current_index(state: PartitionedStore, changes: PartitionedStore, types: list[str] | None = None) -> DataFrame:
@@ -307,7 +307,7 @@ def compact_index(state: PartitionedStore, changes: PartitionedStore) -> None:
     types = [t for t, e in seen.items() if e.dirs]
     if not types:
         return
-    state.replace(materialize(current_index(state, changes, types), "index_state"), types)
+    state.replace(materialize(current_index(state, changes, types), "index_state").repartitionByRange(*DOC_KEY), types)
     # Changes appended meanwhile stay in the log.
     changes.replace(changes.spark.createDataFrame([], changes.schema), types, seen=seen)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.text import terminal_of_key
 from tessera.operators import cells as C
+from tessera.operators import enrich
 from tessera.sources.tables import read_table
 
 # Parameters of the registered scans.
@@ -95,3 +97,19 @@ def export_day_fixes(spark: SparkSession, folder: str) -> DataFrame:
         for q, name in FIX_QUALIFIERS.items()
     ]
     return cells.groupBy("day", "row_key").agg(*picks)
+
+
+def line_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored fix of a vehicle with a line, numbered in time order within its day.
+
+    Numbering happens per terminal and day, which bounds a group by the seconds of a day.
+    """
+    fixes = export_day_fixes(spark, folder).where(F.col("gps_time").isNotNull())
+    fixes = fixes.withColumn("terminal_id", terminal_of_key("row_key"))
+    lines = enrich.lookup_table(read_table(spark, folder, "bus_info"))
+    tracks = enrich.enrich(fixes, lines, F.col("terminal_id"), how="inner")
+    in_time = Window.partitionBy("day", "terminal_id").orderBy("gps_time", "row_key")
+    return tracks.select(
+        "day", "line_name", "terminal_id", F.row_number().over(in_time).cast("bigint").alias("point_no"),
+        "row_key", "gps_time", "lon", "lat",
+    )

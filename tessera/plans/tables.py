@@ -35,20 +35,24 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "gps_day_lines")
 
 
-def plan_days(lines: DataFrame) -> DataFrame:
-    """Per day (file_name): line_count, distinct_keys, regions and exact split_keys.
+def plan_days(lines: DataFrame, region_bytes: int = layout.REGION_BYTES) -> DataFrame:
+    """Layout of clean day lines, see plan_keys; the day is the file name."""
+    return plan_keys(lines.select(F.col("file_name").alias("day"), key_text("line").alias("key")), region_bytes)
+
+
+def plan_keys(keyed: DataFrame, region_bytes: int = layout.REGION_BYTES) -> DataFrame:
+    """Per day of the rows (day, key): line_count, distinct_keys, regions and exact split_keys.
 
     Only days with more than one region are ranked, and only their distinct
     keys are sorted; split lists have one entry per region boundary.
     """
-    keyed = lines.select(F.col("file_name").alias("day"), key_text("line").alias("key"))
     sizes = keyed.groupBy("day").agg(
         F.count(F.lit(1)).alias("line_count"), F.count_distinct("key").alias("distinct_keys")
-    ).withColumn("regions", layout.region_count(F.col("line_count")))
+    ).withColumn("regions", layout.region_count(F.col("line_count"), region_bytes=region_bytes))
     sizes = materialize(sizes, "day_sizes")
     multi = [r[0] for r in sizes.where(F.col("regions") > 1).select("day").collect()]
     if multi:
-        keys = keyed.where(F.col("day").isin(multi)).distinct()
+        keys = keyed.where(F.col("day").isin(multi) & F.col("key").isNotNull()).distinct()
         splits = layout.exact_split_keys(keys, sizes.where(F.col("day").isin(multi)))
         planned = sizes.join(splits, "day", "left")
     else:
@@ -73,10 +77,10 @@ def plan_day_tables(spark: SparkSession, folder: str) -> DataFrame:
     return plan
 
 
-def load_cells(store: PartitionedStore, cells: DataFrame, files_per_region: int = 1) -> list[str]:
-    """Bulk-load cells into existing day tables: one task per region file, sorted by
+def load_cells(store: PartitionedStore, cells: DataFrame, days: list[str], files_per_region: int = 1) -> list[str]:
+    """Bulk-load the cells of `days` into their existing tables: one task per region file, sorted by
     family, row key, qualifier and ts descending, appended as new folders."""
-    lay = store.layout_frame().select(F.col("part").alias("day"), "split_keys", "families")
+    lay = store.layout_frame().where(F.col("part").isin(days)).select(F.col("part").alias("day"), "split_keys", "families")
     routed = layout.partition_for_load(cells, lay, files_per_region)
     return store.append(routed, create_missing=False)
 
@@ -92,16 +96,20 @@ def _clean_cells(spark: SparkSession, folder: str, out: str, ts: int) -> DataFra
     return gps_to_cells(fixes, ts)
 
 
-def bulk_load_existing_days(spark: SparkSession, folder: str, existing: list[str] | None = None) -> DataFrame:
+def bulk_load_existing_days(
+    spark: SparkSession, folder: str, existing: list[str] | None = None, region_bytes: int = layout.REGION_BYTES
+) -> DataFrame:
     """Bulk-load clean days whose table exists; report the days without one."""
     out = fresh_dir(spark, "bulk_load_existing")
-    table = CellTable(spark, out)
-    table.cells.create([(d, [GPS_FAMILY], []) for d in (existing or EXISTING_DAYS)])
+    table, existing = CellTable(spark, out), existing or EXISTING_DAYS
+    planned = plan_days(_lines(spark, folder).where(F.col("file_name").isin(existing)), region_bytes)
+    create_planned(table.cells, planned, [GPS_FAMILY])
+    table.cells.create([(d, [GPS_FAMILY], []) for d in existing])
     cells = _clean_cells(spark, folder, out, _load_ts())
     have = table.cells.parts()
     missing = _lines(spark, folder).select(F.col("file_name").alias("day")).distinct().where(~F.col("day").isin(have))
     missing.write.parquet(f"{out}/days_without_table")
-    load_cells(table.cells, cells.where(F.col("day").isin(have)))
+    load_cells(table.cells, cells.where(F.col("day").isin(have)), have)
     return table.cells.read().select(*CELL_OUT)
 
 
@@ -112,7 +120,7 @@ def create_and_load(table: CellTable, lines: DataFrame, cells: DataFrame) -> lis
     plan = plan_days(absent_lines)
     created = create_planned(table.cells, plan, [GPS_FAMILY])
     if created:
-        load_cells(table.cells, cells.where(F.col("day").isin(created)))
+        load_cells(table.cells, cells.where(F.col("day").isin(created)), created)
     return created
 
 
@@ -126,15 +134,22 @@ def create_and_load_new_days(spark: SparkSession, folder: str, existing: list[st
     return table.cells.read(created).select(*CELL_OUT)
 
 
-def reload_day_table(spark: SparkSession, folder: str, day: str = RELOAD_DAY) -> DataFrame:
-    """Empty one day table (families and split keys kept) and bulk-load its clean file again."""
+def reload_day_table(
+    spark: SparkSession, folder: str, day: str = RELOAD_DAY, region_bytes: int = layout.REGION_BYTES
+) -> DataFrame:
+    """Empty one day table and bulk-load its clean file again.  Families and split keys stay; a
+    table without split keys gets those its file needs."""
     out = fresh_dir(spark, "reload_day")
     table = attach_gps_cells(spark, folder, out)
     table.truncate(day)
-    parsed = gps.parse_clean(_lines(spark, folder).where(F.col("file_name") == day))
+    lines = _lines(spark, folder).where(F.col("file_name") == day)
+    if not table.cells.layout()[day].split_keys:
+        for row in plan_days(lines, region_bytes).select("split_keys").collect():  # one day
+            table.cells.set_split_keys(day, row.split_keys)
+    parsed = gps.parse_clean(lines)
     gps.clean_quarantine(parsed).write.parquet(f"{out}/quarantine")
     cells = gps_to_cells(gps.well_formed(parsed).withColumnRenamed("file_name", "day"), _load_ts())
-    load_cells(table.cells, cells)
+    load_cells(table.cells, cells, [day])
     return C.latest_versions(table.cells.read([day])).select(*C.COLUMN, "value")
 
 
@@ -186,13 +201,15 @@ def assign_region_salted(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _new_table_for(spark: SparkSession, out: str, days: DataFrame, families: list[str]) -> CellTable:
-    table = CellTable(spark, out)
-    table.cells.create([(r[0], families, []) for r in days.distinct().collect()])
-    return table
+def _load_new_table(spark: SparkSession, out: str, rows: DataFrame, cells: DataFrame, families: list[str], region_bytes: int) -> DataFrame:
+    """Create the day tables of `rows` (day, row_key) with the split keys they need, load `cells`, read them back."""
+    store = CellTable(spark, out).cells
+    days = create_planned(store, plan_keys(rows.select("day", F.col("row_key").alias("key")), region_bytes), families)
+    load_cells(store, cells, days)
+    return store.read().select(*CELL_OUT)
 
 
-def bulk_load_positional(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_load_positional(spark: SparkSession, folder: str, region_bytes: int = layout.REGION_BYTES) -> DataFrame:
     """Bulk-load clean lines as positional rows (GPSSJ, JD, WD) into GPSDATA cells."""
     out = fresh_dir(spark, "bulk_load_positional")
     rows = positional_rows(_lines(spark, folder))
@@ -200,9 +217,7 @@ def bulk_load_positional(spark: SparkSession, folder: str) -> DataFrame:
         "day", "row_key", F.lit(GPS_FAMILY).alias("family"), "qualifier",
         F.lit(_load_ts()).cast("bigint").alias("ts"), "value", "seq",
     )
-    table = _new_table_for(spark, out, rows.select("day"), [GPS_FAMILY])
-    load_cells(table.cells, cells)
-    return table.cells.read().select(*CELL_OUT)
+    return _load_new_table(spark, out, rows, cells, [GPS_FAMILY], region_bytes)
 
 
 def _nested_cells(spark: SparkSession, folder: str, versioned: bool) -> DataFrame:
@@ -218,22 +233,18 @@ def _nested_cells(spark: SparkSession, folder: str, versioned: bool) -> DataFram
     )
 
 
-def bulk_load_nested(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_load_nested(spark: SparkSession, folder: str, region_bytes: int = layout.REGION_BYTES) -> DataFrame:
     """Bulk-load nested rows of several families; undeclared families are dropped silently."""
     out = fresh_dir(spark, "bulk_load_nested")
     cells = _nested_cells(spark, folder, versioned=False)
-    table = _new_table_for(spark, out, read_table(spark, folder, "put_batches").select("day"), DECLARED_FAMILIES)
-    load_cells(table.cells, cells)
-    return table.cells.read().select(*CELL_OUT)
+    return _load_new_table(spark, out, read_table(spark, folder, "put_batches"), cells, DECLARED_FAMILIES, region_bytes)
 
 
-def bulk_load_versioned(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_load_versioned(spark: SparkSession, folder: str, region_bytes: int = layout.REGION_BYTES) -> DataFrame:
     """Bulk-load nested rows at explicit versions (load timestamp when absent)."""
     out = fresh_dir(spark, "bulk_load_versioned")
     cells = _nested_cells(spark, folder, versioned=True)
-    table = _new_table_for(spark, out, read_table(spark, folder, "put_batches").select("day"), DECLARED_FAMILIES)
-    load_cells(table.cells, cells)
-    return table.cells.read().select(*CELL_OUT)
+    return _load_new_table(spark, out, read_table(spark, folder, "put_batches"), cells, DECLARED_FAMILIES, region_bytes)
 
 
 # Regions per day examined by region_balance_report.

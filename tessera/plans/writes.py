@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cells as C
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, materialize
 from tessera.sources.store import CellTable
 from tessera.sources.tables import read_table
 
@@ -100,7 +100,8 @@ def apply_delete_requests(spark: SparkSession, folder: str) -> DataFrame:
     touched = [r[0] for r in requests.select("day").distinct().collect()]
     touched = [d for d in touched if table.cells.exists(d)]
     current = C.dedupe_versions(table.cells.read(touched))
-    table.cells.replace(C.delete_by_shape(current, requests).select(*C.CELL_COLUMNS), touched)
+    left = C.delete_by_shape(current, requests).select(*C.CELL_COLUMNS)
+    table.cells.replace(left.repartitionByRange(*C.ROW), touched)
     return C.dedupe_versions(table.cells.read()).select(*VERSION_OUT)
 
 
@@ -123,13 +124,13 @@ def append_mutations(table: CellTable, mutations: DataFrame) -> None:
     Nothing is rewritten, so a batch costs its own size; reads apply the
     tombstones by seq, and compaction folds them in.
     """
-    table.cells.append(C.puts_as_cells(mutations), families=DECLARED_FAMILIES)
-    table.tombstones.append(C.tombstones(mutations))
+    table.cells.append(C.puts_as_cells(mutations).repartitionByRange(*C.ROW), families=DECLARED_FAMILIES)
+    table.tombstones.append(C.tombstones(mutations).repartitionByRange(*C.ROW))
 
 
 def compact_days(table: CellTable, days: list[str], max_versions: int | None = None) -> None:
     """Rewrite days as their current cells (deletes applied, optionally a version cap),
-    key-sorted.  Tombstones stay, so an older put replayed later remains hidden.
+    key-sorted.  Tombstones stay, merged, so an older put replayed later remains hidden.
     Snapshots among `days` stay as they are."""
     seen, own = table.cells.layout(), set(table.cells.own_parts())
     days = [d for d in days if d in own]
@@ -140,6 +141,10 @@ def compact_days(table: CellTable, days: list[str], max_versions: int | None = N
         "day", "row_key", "family", "qualifier", F.col("ts").desc()
     )
     table.cells.replace(ordered.select(*C.CELL_COLUMNS), days, families=DECLARED_FAMILIES, seen=seen)
+    deletes = table.tombstones.layout()
+    split = [d for d in days if d in deletes and len(deletes[d].dirs) > 1]
+    merged = C.merge_tombstones(table.tombstones.read(split)).repartitionByRange(*C.ROW)
+    table.tombstones.replace(merged, split, seen=deletes)
 
 
 def replay_mutations(table: CellTable, mutations: DataFrame) -> list[str]:
@@ -167,6 +172,61 @@ def compact_table(spark: SparkSession, folder: str, max_versions: int = COMPACT_
     return table.cells.read().select("seq", *VERSION_OUT)
 
 
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose latest value the change log added, removed or changed, against a copy of
+    the day tables taken before it was applied."""
+    table = attach_gps_cells(spark, folder, fresh_dir(spark, "snapshot_changes"))
+    before = materialize(scan_table(table).withColumnRenamed("value", "old_value"), "snapshot")
+    replay_mutations(table, read_table(spark, folder, "cell_mutations"))
+    old, new = F.col("old_value"), F.col("new_value")
+    both = before.join(scan_table(table).withColumnRenamed("value", "new_value"), C.COLUMN, "full_outer")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return both.where(~old.eqNullSafe(new)).select(*C.COLUMN, change.alias("change"), "old_value", "new_value")
+
+
+# -- a caller's own rows -----------------------------------------------------------
+def _next_seq(table: CellTable) -> int:
+    """A write order after everything the table holds."""
+    newest = [s.read().agg(F.max("seq")).first()[0] for s in (table.cells, table.tombstones)]
+    return max(n or 0 for n in newest) + 1
+
+
+def put_cells(table: CellTable, cells: DataFrame, order: list[str]) -> None:
+    """Store cells (day, row_key, family, qualifier, ts, value), from any of the flatten functions
+    of operators.cells, in the day tables.
+
+    A null ts means now, later than every other version.  Of equal versions the greatest by the
+    columns `order` counts, and it replaces a stored one.
+    """
+    newest = table.cells.read().select("ts").unionByName(cells.select("ts"))
+    stamped = cells.withColumn("ts", F.coalesce("ts", F.lit(_batch_ts(newest))).cast("bigint"))
+    last = C.dedupe_versions(stamped.select(*C.VERSION, "value", *order), order=F.struct(*order))
+    rows = last.select(*C.VERSION, "value", F.lit(_next_seq(table)).cast("bigint").alias("seq"))
+    table.cells.append(rows.repartitionByRange(*C.ROW), families=DECLARED_FAMILIES)
+
+
+def delete_cells(table: CellTable, requests: DataFrame) -> None:
+    """Delete rows, families, columns or versions (day, row_key, family, qualifier, ts; null from
+    the level on) from the day tables.  Cells put later stay."""
+    rows = C.requests_as_tombstones(requests, _next_seq(table))
+    table.tombstones.append(rows.repartitionByRange(*C.ROW))
+
+
+def scan_table(table: CellTable, days: list[str] | None = None) -> DataFrame:
+    """Latest value of every column of the stored day tables, without what was deleted."""
+    return C.latest_versions(current_cells(table, days)).select(*C.COLUMN, "value")
+
+
+def edit_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Put a batch of nested rows into the stored day tables, apply a batch of deletes, scan them
+    back.  Rows naming an undeclared family are rejected and reported."""
+    out = fresh_dir(spark, "edit_stored_tables")
+    table = attach_gps_cells(spark, folder, out)
+    put_cells(table, C.flatten_nested(_split_batches(spark, folder, out)), ["put_id", "pos"])
+    delete_cells(table, _requests(spark, folder))
+    return scan_table(table)
+
+
 # -- puts ----------------------------------------------------------------------
 def _batch_ts(stored: DataFrame) -> int:
     """One batch timestamp later than every stored version."""

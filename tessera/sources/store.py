@@ -167,6 +167,16 @@ class PartitionedStore:
             raise ValueError(f"table {part!r} exists without families {missing}")
         return False
 
+    def set_split_keys(self, part: str, split_keys: list[str]) -> bool:
+        """Give a partition the split keys for its next load. False if absent."""
+
+        def change(entries: dict[str, Partition]) -> bool:
+            if part in entries:
+                entries[part].split_keys = list(split_keys)
+            return part in entries
+
+        return self._update(change)
+
     def truncate(self, part: str, keep_splits: bool = True) -> bool:
         """Empty a partition, keeping its families (and split keys unless asked). False if absent."""
 
@@ -240,16 +250,15 @@ class PartitionedStore:
         for p in wanted:
             for d in entries[p].dirs:
                 by_dir.setdefault(d, set()).add(entries[p].source)
-        # Sibling partition folders of one write are read together from their parent.
-        by_parent: dict[str, set[str]] = {}
-        for d, srcs in by_dir.items():
-            parent, _, leaf = d.rpartition("/")
-            key = parent if leaf.startswith(_PART + "=") else d
-            by_parent.setdefault(key, set()).update(srcs)
+        # Partition folders are read together, and only those asked for.
+        own = sorted(d for d in by_dir if d.rpartition("/")[2].startswith(_PART + "="))
+        groups = [([d], srcs) for d, srcs in sorted(by_dir.items()) if d not in own]
+        if own:
+            groups.append((own, set().union(*(by_dir[d] for d in own))))
         frames = [
-            self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(d)
+            self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*dirs)
             .where(F.col(self.part_col).isin(sorted(srcs)))
-            for d, srcs in sorted(by_parent.items())
+            for dirs, srcs in groups
         ]
         if not frames:
             return self.spark.createDataFrame([], self.schema)
