@@ -15,6 +15,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -120,9 +121,12 @@ def cut(phases: list[Phase], queue: int, start: int, length: int) -> Iterator[tu
             at, inside, n = at + size, inside + size, n + 1
 
 
+@lru_cache(maxsize=1)
 def _encoder(vocabulary: str):
     """Token ids of texts as packed unsigned numbers, and their type, from a bounded cache of words.
 
+    A Python worker keeps it from task to task, so it encodes a word once and not once a task.
+
     The vocabulary ignores case, never joins tokens over white space, and splits a letter from
     punctuation.  So words are encoded once, without the punctuation at their end, and words of
     letters alone together, where the token that ends each of them tells them apart.
