@@ -60,14 +60,15 @@ def latest_versions(cells: DataFrame, order: Column | None = None) -> DataFrame:
     return cells.groupBy(*COLUMN).agg(best).select(*COLUMN, *[F.col("_b")[c].alias(c) for c in rest])
 
 
-def newest_versions(cells: DataFrame, max_versions: int, name: str = "version") -> DataFrame:
+def newest_versions(cells: DataFrame, max_versions: int, name: str = "version", order: Column | None = None) -> DataFrame:
     """Up to `max_versions` newest versions per column, ranked by ts descending from 1.
+    Of equal versions the highest write order counts, see dedupe_versions.
 
     The rank filter lets Spark apply a partial per-column limit before the
     shuffle (window group limit), so deep histories are cut map-side.
     """
     w = Window.partitionBy(*COLUMN).orderBy(F.col("ts").desc())
-    return dedupe_versions(cells).withColumn(name, F.row_number().over(w)).where(F.col(name) <= max_versions)
+    return dedupe_versions(cells, order).withColumn(name, F.row_number().over(w)).where(F.col(name) <= max_versions)
 
 
 # -- scans --------------------------------------------------------------------

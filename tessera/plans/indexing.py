@@ -26,6 +26,27 @@ def _lookup(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.lookup_table(read_table(spark, folder, "bus_info"))
 
 
+def refresh_line_names(store: PartitionedStore, lines: DataFrame) -> DataFrame:
+    """Update the line name of the documents whose terminal has another line now.
+
+    lines: one row per terminal (terminal_id, line_name), see enrich.lookup_table.  A terminal without a line there
+    keeps its documents' name.  Only document types with such documents are rewritten.
+    Returns those documents: doc_type, doc_id, terminal_id, old_line, new_line.
+    """
+    seen = store.layout()
+    stored = index.present(store.read()).withColumnRenamed("line_name", "old_line")
+    known = lines.where(F.col("line_name").isNotNull()).withColumnRenamed("line_name", "new_line")
+    both = enrich.join_dimension(stored, known, F.col("terminal_id"), "terminal_id", salt_by=F.col("doc_id"))
+    outdated = both.where(~F.col("old_line").eqNullSafe(F.col("new_line")))
+    outdated = materialize(outdated.select(*DOC_KEY, "terminal_id", "old_line", "new_line"), "outdated_lines")
+    types = [r[0] for r in outdated.select("doc_type").distinct().collect()]
+    if types:
+        new = store.read(types).join(outdated.select(*DOC_KEY, "new_line"), DOC_KEY, "left")
+        new = new.withColumn("line_name", F.coalesce("new_line", "line_name"))
+        store.replace(new.repartitionByRange(*DOC_KEY), types, seen=seen)
+    return outdated
+
+
 def dimension_stats(bus_info: DataFrame) -> DataFrame:
     """Per terminal: the greatest line name and how many dimension rows it has.
 

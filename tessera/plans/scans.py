@@ -86,12 +86,17 @@ def scan_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_day_fixes(spark: SparkSession, folder: str) -> DataFrame:
-    """One flat fix per (day, row key) from the GPSDATA family's latest values.
+    """One flat fix per (day, row key) from the GPSDATA family's latest values."""
+    return day_fixes(_cells(spark, folder))
+
+
+def day_fixes(cells: DataFrame) -> DataFrame:
+    """Cells as flat fixes: day, row_key, gps_time, lon, lat.
 
     A single aggregation by row picks each qualifier's latest version, so the
     pivot costs one shuffle.
     """
-    cells = _cells(spark, folder).where((F.col("family") == "GPSDATA") & F.col("qualifier").isin(list(FIX_QUALIFIERS)))
+    cells = cells.where((F.col("family") == "GPSDATA") & F.col("qualifier").isin(list(FIX_QUALIFIERS)))
     picks = [
         F.max_by("value", F.when(F.col("qualifier") == q, F.struct("ts", "seq"))).alias(name)
         for q, name in FIX_QUALIFIERS.items()

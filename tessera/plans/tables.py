@@ -12,7 +12,7 @@ from tessera.functions.text import key_text
 from tessera.operators import cells as C
 from tessera.operators import gps, layout
 from tessera.plans.indexing import gps_to_cells
-from tessera.plans.writes import DECLARED_FAMILIES, POSITIONAL_HEADERS, attach_gps_cells, positional_rows, snapshot_day
+from tessera.plans.writes import DECLARED_FAMILIES, POSITIONAL_HEADERS, attach_gps_cells, positional_rows, snapshot_day, stamp_cells
 from tessera.session import fresh_dir, materialize
 from tessera.sources.store import CellTable, PartitionedStore
 from tessera.sources.tables import read_table
@@ -201,6 +201,14 @@ def assign_region_salted(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bulk_load_cells(table: CellTable, cells: DataFrame, order: list[str], families: list[str]) -> list[str]:
+    """Load cells, as put_cells takes them, as sorted files.  Days without a table get one with the
+    split keys they need.  Returns the days loaded."""
+    rows = materialize(stamp_cells(table, cells, order), "load_cells")
+    create_planned(table.cells, plan_keys(rows.select("day", F.col("row_key").alias("key"))), families)
+    return load_cells(table.cells, rows, [r.day for r in rows.select("day").distinct().collect()])
+
+
 def _load_new_table(spark: SparkSession, out: str, rows: DataFrame, cells: DataFrame, families: list[str], region_bytes: int) -> DataFrame:
     """Create the day tables of `rows` (day, row_key) with the split keys they need, load `cells`, read them back."""
     store = CellTable(spark, out).cells

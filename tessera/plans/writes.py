@@ -198,11 +198,16 @@ def put_cells(table: CellTable, cells: DataFrame, order: list[str]) -> None:
     A null ts means now, later than every other version.  Of equal versions the greatest by the
     columns `order` counts, and it replaces a stored one.
     """
+    rows = stamp_cells(table, cells, order)
+    table.cells.append(rows.repartitionByRange(*C.ROW), families=DECLARED_FAMILIES)
+
+
+def stamp_cells(table: CellTable, cells: DataFrame, order: list[str]) -> DataFrame:
+    """Cells as put_cells stores them: one per version, each with its time and write order."""
     newest = table.cells.read().select("ts").unionByName(cells.select("ts"))
     stamped = cells.withColumn("ts", F.coalesce("ts", F.lit(_batch_ts(newest))).cast("bigint"))
     last = C.dedupe_versions(stamped.select(*C.VERSION, "value", *order), order=F.struct(*order))
-    rows = last.select(*C.VERSION, "value", F.lit(_next_seq(table)).cast("bigint").alias("seq"))
-    table.cells.append(rows.repartitionByRange(*C.ROW), families=DECLARED_FAMILIES)
+    return last.select(*C.VERSION, "value", F.lit(_next_seq(table)).cast("bigint").alias("seq"))
 
 
 def delete_cells(table: CellTable, requests: DataFrame) -> None:

@@ -78,6 +78,16 @@ def read_clean_days(spark: SparkSession, root: str) -> DataFrame:
     return days.join(latest, ["file_name", "run"], "left_semi").select("seq", "file_name", "line")
 
 
+def read_csv(spark: SparkSession, path: str, fields: list[str], line_end: str | None = None) -> DataFrame:
+    """A CSV file without header, whose quoted values may hold line breaks, with its line numbers.
+
+    line_end: what ends a record; by default the first line break in the file tells.
+    """
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    options = {"multiLine": "true"} | ({"lineSep": line_end} if line_end else {})
+    return _numbered_csv(spark, path, schema, options)
+
+
 def read_bus_info_csv(spark: SparkSession, path: str) -> DataFrame:
     """The bus dimension file (bus_id, line_name, terminal_id) with its line numbers."""
     return _numbered_csv(spark, path, BUS_INFO_SCHEMA)
@@ -88,7 +98,9 @@ def read_bus_line_csv(spark: SparkSession, path: str) -> DataFrame:
     return _numbered_csv(spark, path, BUS_LINE_SCHEMA)
 
 
-def _numbered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _numbered_csv(
+    spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str] | None = None
+) -> DataFrame:
     """Quote-aware CSV without a header; values are kept as written (no trimming), an empty
     field stays an empty string, and line_no orders the file so a later line can correct
     an earlier one."""
@@ -98,6 +110,7 @@ def _numbered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .options(**(options or {}))
         .csv(path)
         .select(
             *schema.fieldNames(),
