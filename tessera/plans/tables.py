@@ -77,9 +77,12 @@ def plan_day_tables(spark: SparkSession, folder: str) -> DataFrame:
     return plan
 
 
-def load_cells(store: PartitionedStore, cells: DataFrame, days: list[str], files_per_region: int = 1) -> list[str]:
-    """Bulk-load the cells of `days` into their existing tables: one task per region file, sorted by
+def load_cells(
+    store: PartitionedStore, cells: DataFrame, days: list[str] | None = None, files_per_region: int = 1
+) -> list[str]:
+    """Bulk-load the cells of `days` (by default all) into their existing tables: one task per region file, sorted by
     family, row key, qualifier and ts descending, appended as new folders."""
+    days = store.own_parts() if days is None else days
     lay = store.layout_frame().where(F.col("part").isin(days)).select(F.col("part").alias("day"), "split_keys", "families")
     routed = layout.partition_for_load(cells, lay, files_per_region)
     return store.append(routed, create_missing=False)
