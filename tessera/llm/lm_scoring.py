@@ -4,11 +4,15 @@ Both are interpolated bigram models over one vocabulary, with the same smoothing
 corpus counts as if it had the size of the smaller one.  A document's score is its loss per
 token under the target model less that under the background model: the lower, the
 more it reads like the target.
+
+Every word and pair of words counts, however rare.  Documents are dealt with in chunks: a chunk
+sends the counts of its n-grams to where equal ones meet, gets their totals back, and
+is scored with those, so no task needs more of the model than its own texts do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,73 +23,90 @@ from tessera.llm.batches import text_bytes, text_slices, word_hashes
 from tessera.session import materialize
 from tessera.sources.tables import read_table
 
-MIN_WORD_RATE = 1e-5
-MIN_PAIR_RATE = 1e-6
 BIGRAM_WEIGHT = 0.6
 ADDED_COUNT = 0.5
 ID_BLOCK = 2048
-_FLUSH_KEYS = 1 << 21
+#: Text of a chunk, and text whose n-grams meet in one part: a task holds a few numbers for each word of one of them.
+CHUNK_BYTES = 1 << 22
+PART_BYTES = 1 << 23
+_PAIR = np.uint64(0x9FB21C651E98DF25)
+_ONE = np.uint64(1)
+KEY_BITS = 56
+SIZES = ("n_words", "n_target", "n_background")
 
 
-def _counts(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """key, target and background: how often both corpora hold each key of keys(word hashes, text numbers)."""
+def _ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words (even) and of all neighbours in a text (odd), each pair's second word, and words per text."""
+    codes, counts = word_hashes(texts)
+    cut = np.uint64(64 - KEY_BITS)
+    words = codes >> cut & ~_ONE
+    text = np.repeat(np.arange(len(counts)), counts)
+    second = np.flatnonzero(text[1:] == text[:-1]) + 1
+    return words, (codes[second - 1] * _PAIR + codes[second]) >> cut | _ONE, second, counts
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            found, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            return found, np.stack([np.bincount(at, np.concatenate([n[i] for _, n in held])) for i in (0, 1)])
+def _pack(rows: np.ndarray) -> bytes:
+    """Rows of whole numbers, compressed in planes of bytes as most numbers are small."""
+    planes = np.ascontiguousarray(rows).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-        def rows() -> pa.RecordBatch:
-            found, n = merged()
-            columns = [found.view(np.int64), *n.astype(np.int64)]
-            return pa.record_batch([pa.array(c) for c in columns], names=["key", "target", "background"])
 
-        for part in text_slices(batches):
-            codes, counts = word_hashes(text_bytes(part))
-            text = np.repeat(np.arange(len(counts)), counts)
-            own, text = keys(codes, text)
-            in_target = part.column("is_target").to_numpy(zero_copy_only=False)[text]
-            found, at = np.unique(own, return_inverse=True)
-            held.append((found, np.stack([np.bincount(at, in_target, len(found)), np.bincount(at, ~in_target, len(found))])))
-            if sum(len(k) for k, _ in held) > _FLUSH_KEYS:
-                held = [merged()]
-                if len(held[0][0]) > _FLUSH_KEYS // 2:
-                    yield rows()
-                    held = []
-        if held:
-            yield rows()
-
-    found = docs.select("text", "is_target").mapInArrow(run, "key bigint, target bigint, background bigint")
-    return found.groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted keys that make up `least` of either corpus, their counts, and both corpora's sizes."""
-    counts = materialize(counts, "ngrams")
-    sizes = counts.agg(F.sum("target"), F.sum("background")).first()
-    target, background = (n or 0 for n in sizes)
-    often = (F.col("target") >= max(1, least * target)) | (F.col("background") >= max(1, least * background))
-    rows = counts.where(often).toPandas()  # at most 2 / least rows
-    keys = rows["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], rows[["target", "background"]].to_numpy(np.float64)[order].T, np.array([target, background], float)
-
-
-def _look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of wanted values in sorted keys, and len(keys) for those that aren't there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, len(keys))
-
-
-def _pairs(vocabulary: np.ndarray, codes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word with the one before it in its text as one number; all unknown words are one word."""
-    ids = _look_up(vocabulary, codes).astype(np.uint64)
-    inside = text[1:] == text[:-1]
-    return (ids[:-1] * np.uint64(len(vocabulary) + 1) + ids[1:])[inside], text[1:][inside]
+def _unpack(packed: bytes, rows: int) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").reshape(rows, -1)
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sums of their counts (a row each for target and background)."""
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.stack([np.bincount(at, np.concatenate([n[i] for n in counts]), len(found)) for i in (0, 1)])
+
+
+def _counts(chunks: DataFrame, parts: int) -> DataFrame:
+    """The n-gram counts of every chunk: its sorted keys of each of `parts` equal ranges, with target and background."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        held = []
+        for batch in text_slices(rows.to_batches(), "data"):
+            words, pairs, second, counts = _ngrams(text_bytes(batch, "data"))
+            in_target = np.repeat(batch.column("is_target").to_numpy(zero_copy_only=False), counts)
+            in_target = np.concatenate([in_target, in_target[second]])
+            held.append(_summed([words, pairs], [np.stack([x, ~x]) for x in np.split(in_target, [len(words)])]))
+        keys, n = _summed(*zip(*held, strict=True))
+        edges = np.searchsorted((keys >> np.uint64(KEY_BITS - 32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
+        used = np.flatnonzero(np.diff(edges)).tolist()
+        own = [slice(edges[i], edges[i + 1]) for i in used]
+        data = [_pack(np.stack([np.diff(keys[x], prepend=np.uint64(0)), *n[:, x].astype(np.uint64)])) for x in own]
+        chunk = rows.column("chunk")[0].as_py()
+        return pa.table([pa.array([chunk] * len(used), pa.int64()), pa.array(used, pa.int32()), pa.array(data, pa.binary())], names=["chunk", "part", "data"])
+
+    return chunks.groupBy("chunk").applyInArrow(run, "chunk bigint, part int, data binary")
+
+
+def _totals(counts: DataFrame, parts: int) -> DataFrame:
+    """For the keys that each chunk sent to each part, in their order, the counts in the whole corpus.
+
+    n_words, n_target and n_background of all rows add up to the numbers of distinct words and of
+    words in either corpus.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = [r for batch in batches for r in batch.to_pylist()]
+        if not sent:
+            return
+        unpacked = [_unpack(r["data"], 3) for r in sent]
+        keys = [np.cumsum(x[0]) for x in unpacked]
+        found, total = _summed(keys, [x[1:] for x in unpacked])
+        words = found & _ONE == 0
+        sizes = dict(zip(SIZES, [int(words.sum()), *total[:, words].sum(axis=1).astype(int).tolist()], strict=True))
+        for r, own in zip(sent, keys, strict=True):
+            data = _pack(total[:, np.searchsorted(found, own)])
+            yield pa.RecordBatch.from_pylist([{"chunk": r["chunk"], "part": r["part"], **sizes, "data": data}], schema)
+            sizes = dict.fromkeys(SIZES, 0)
+
+    schema = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), *((c, pa.int64()) for c in SIZES), ("data", pa.binary())])
+    figures = ", ".join(f"{c} bigint" for c in SIZES)
+    return counts.repartitionById(parts, F.col("part")).mapInArrow(run, f"chunk bigint, part int, {figures}, data binary")
 
 
 def _own_counts(text: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -115,39 +136,36 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     chosen = materialize(chosen, "target")
     marked = docs.select("doc_id", "text").join(chosen, block == F.col("_block"), "left")
     is_target = F.coalesce(F.array_contains("_ids", place), F.lit(False))
-    marked = materialize(marked.select("doc_id", "text", is_target.alias("is_target")), "marked")
 
-    words, word_counts, sizes = _frequent(_counts(marked, lambda codes, text: (codes, text)), MIN_WORD_RATE)
-    pairs, pair_counts, _ = _frequent(
-        _counts(marked, lambda codes, text: _pairs(words, codes, text)), MIN_PAIR_RATE
-    )
-    # Both tables are bounded by the least rates.  The last entry stands for everything else.
-    unknown = sizes[:, None] - word_counts.sum(axis=1, keepdims=True)
-    model = (
-        words, np.hstack([word_counts, unknown]), pairs, np.hstack([pair_counts, np.zeros((2, 1))]), sizes,
-    )
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, word_counts, pairs, pair_counts, sizes = shared.value
-        scale = sizes.min() / np.maximum(sizes, 1) if sizes.min() else np.ones(2)
-        for part in text_slices(batches):
-            codes, counts = word_hashes(text_bytes(part))
+    # A document's chunk follows from its content, so that it is the same in both passes.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1))
+    chunks = marked.select(chunk.alias("chunk"), "doc_id", is_target.alias("is_target"), F.col("text").cast("binary").alias("data"))
+    parts = size // PART_BYTES + 1
+    totals = materialize(_totals(_counts(chunks, parts), parts), "ngrams")
+    n_words, *sizes = (n or 0 for n in totals.agg(*map(F.sum, SIZES)).first())
+    sizes = np.array(sizes, float)
+    scale = sizes.min() / np.maximum(sizes, 1) if sizes.min() else np.ones(2)
+
+    def run(rows: pa.Table) -> pa.Table:
+        is_text = rows.column("part").is_null()
+        counted = rows.filter(rows.column("part").is_valid()).select(["part", "data"]).sort_by("part")
+        total = np.concatenate([_unpack(d, 2) for d in counted.column("data").to_pylist()] or [np.zeros((2, 0))], axis=1)
+        slices = list(text_slices(rows.filter(is_text).to_batches(), "data"))
+        ngrams = [_ngrams(text_bytes(part, "data")) for part in slices]
+        keys = np.unique(np.concatenate([k for words, pairs, _, _ in ngrams for k in (words, pairs)]))
+        out = []
+        for part, (words, pairs, second, counts) in zip(slices, ngrams, strict=True):
             text = np.repeat(np.arange(len(counts)), counts)
             in_target = part.column("is_target").to_numpy(zero_copy_only=False)
-            ids = _look_up(words, codes)
-            own_word = _own_counts(text, ids)
-            codes_2, text_2 = _pairs(words, codes, text)
-            second = np.flatnonzero(np.concatenate([[False], text[1:] == text[:-1]])) if len(text) else text
-            pair_at = _look_up(pairs, codes_2)
-            own_pair = _own_counts(text_2, codes_2)
+            word_at, pair_at = np.searchsorted(keys, words), np.searchsorted(keys, pairs)
+            own_word, own_pair = _own_counts(text, word_at), _own_counts(text[second], pair_at)
             losses = []
             for i, own in ((0, in_target), (1, ~in_target)):
-                mine = own[text]
-                c_word = np.maximum(word_counts[i][ids] - own_word * mine, 0) * scale[i]
-                total = np.maximum(sizes[i] - counts[text] * mine, 0) * scale[i]
-                p = (c_word + ADDED_COUNT) / (total + ADDED_COUNT * (len(words) + 1))
-                c_pair = np.maximum(pair_counts[i][pair_at] - own_pair * own[text_2], 0) * scale[i]
+                c_word = (total[i][word_at] - own_word * own[text]) * scale[i]
+                size = (sizes[i] - counts[text] * own[text]) * scale[i]
+                p = (c_word + ADDED_COUNT) / (size + ADDED_COUNT * n_words)
+                c_pair = (total[i][pair_at] - own_pair * own[text[second]]) * scale[i]
                 before = c_word[second - 1]
                 seen = np.minimum(c_pair / np.maximum(before, 1e-9), 1) * (before > 0)
                 weight = BIGRAM_WEIGHT * (before > 0)
@@ -156,12 +174,11 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
             empty = counts == 0
             figures = [pa.array(x, mask=empty) for x in (*losses, losses[0] - losses[1])]
             columns = [part.column("doc_id"), part.column("is_target"), pa.array(counts, pa.int64()), *figures]
-            yield pa.record_batch(
-                columns, names=["doc_id", "is_target", "n_tokens", "target_loss", "background_loss", "score"]
-            )
+            out.append(pa.record_batch(columns, names=["doc_id", "is_target", "n_tokens", "target_loss", "background_loss", "score"]))
+        return pa.Table.from_batches(out)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return marked.mapInArrow(
+    return chunks.unionByName(totals.select("chunk", "part", "data"), allowMissingColumns=True).groupBy("chunk").applyInArrow(
         run,
         f"doc_id {kind}, is_target boolean, n_tokens bigint, target_loss double, background_loss double, score double",
     )

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -71,6 +73,38 @@ def test_scores_tell_held_out_target_texts(spark, corpus):
     assert max(r.score for r in scored if r.lang == "xx") < min(r.score for r in scored if r.lang == "yy")
 
 
+@pytest.mark.parametrize("chunk_bytes", [1 << 14, 1 << 22])
+def test_scores_count_every_word_and_pair(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(lm_scoring, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(lm_scoring, "PART_BYTES", chunk_bytes * 4)
+    rng = random.Random(11)
+    # So many words that one seen twice makes up under 1e-5 of them.
+    texts = [[f"w{int(rng.paretovariate(0.5)) % 10**6}" for _ in range(3000)] for _ in range(100)] + [["w1"], ["rare", "pair"], ["rare", "pair"]]
+    scored = lm_scoring.score(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string").repartition(3),
+        spark.createDataFrame([(i,) for i in [*range(30), 101]], "doc_id bigint"),
+    )
+    got = {r.doc_id: (r.target_loss, r.background_loss) for r in scored.collect()}
+    target = {*range(30), 101}
+    counts = [Counter(), Counter()]
+    for i, t in enumerate(texts):
+        counts[i not in target].update([*t, *zip(t, t[1:])])
+    sizes = [sum(len(t) for i, t in enumerate(texts) if (i not in target) == k) for k in (0, 1)]
+    n_words = len({w for t in texts for w in t})
+    for i in (0, 50, 100, 101, 102):
+        text, own = texts[i], Counter([*texts[i], *zip(texts[i], texts[i][1:])])
+        for k in (0, 1):
+            mine, scale = (i not in target) == k, min(sizes) / sizes[k]
+            c = lambda x: (counts[k][x] - own[x] * mine) * scale
+            loss = 0
+            for before, word in zip([None, *text], text):
+                p = (c(word) + 0.5) / ((sizes[k] - len(text) * mine) * scale + 0.5 * n_words)
+                if before and c(before):
+                    p = 0.6 * min(c((before, word)) / c(before), 1) + 0.4 * p
+                loss -= math.log(p)
+            assert got[i][k] == pytest.approx(loss / len(text))
+
+
 def test_scores_of_odd_rows(spark, odd_docs):
     ids = spark.createDataFrame([(1,), (1,), (None,), (999,)], "doc_id bigint")
     for target in (ids, ids.limit(0)):
