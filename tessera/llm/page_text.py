@@ -8,6 +8,7 @@ far below the best one are boilerplate.
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -32,6 +33,7 @@ _INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub "
     "sup time tt u var wbr".split()
 )
+_CONTENT_TAGS = {"article", "main"}
 _BOILERPLATE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
 #: Words in class, id or role that name what surrounds an article.
 _BOILERPLATE_LABELS = set(
@@ -108,13 +110,16 @@ def main_text(page: str) -> str:
         own[1] += len(_PUNCTUATION.findall(text))
         own[2] += 1
     ratios = {p: (chars / n, (1 + marks) / n) for p, (chars, marks, n) in sums.items()}
-    # A parent stands for the best of the paths right below it, and hands a part of that to each.
+    # An element stands for the best of the paths right below it, an article or main for all below
+    # it, and hands a part of that to every path below it: lists, tables and wrapped titles are short.
     best: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0])
     for p, own in ratios.items():
-        best[p[:-1]] = [max(a, b) for a, b in zip(best[p[:-1]], own, strict=True)]
-    scores = {
-        p: max(a, SMOOTHING * best[p[:-1]][0]) * max(b, SMOOTHING * best[p[:-1]][1]) for p, (a, b) in ratios.items()
-    }
+        for above in {p[:-1], *(p[: i + 1] for i, tag in enumerate(p[:-1]) if tag in _CONTENT_TAGS)}:
+            best[above] = [max(a, b) for a, b in zip(best[above], own, strict=True)]
+    scores = {}
+    for p, own in ratios.items():
+        handed = [best[p[:i]] for i in range(max(len(p), 1)) if p[:i] in best]
+        scores[p] = math.prod(max(a, SMOOTHING * max(x[i] for x in handed)) for i, a in enumerate(own))
     least = MIN_SHARE * max(scores.values(), default=0)
     return "\n".join(text for path, text in blocks if scores[path] >= least)
 

@@ -122,6 +122,16 @@ def test_page_text():
     assert page_text.main_text("") == page_text.main_text("<p>") == page_text.main_text("<script>x") == ""
 
 
+def test_short_blocks_of_an_article_stay():
+    long = "A long, well punctuated paragraph; it goes on, and on, and on. " * 6
+    parts = ["<div><h1>Title</h1></div>", f"<p>{long}</p>", "<ul><li>One item</li><li>Two</li></ul>", "<table><tr><td>Cell</td><td>7</td></tr></table>"]
+    want = ["Title", long.strip(), "One item", "Two", "Cell", "7"]
+    menu = "<div><ul><li>Home</li><li>News</li></ul></div>"
+    assert page_text.main_text(f"<body>{menu}<article>{''.join(parts)}</article>").split("\n") == want
+    parts[1] = f"<section><div>{parts[1]}</div></section>"
+    assert page_text.main_text(f"<body>{menu}<main>{''.join(parts)}</main>").split("\n") == want
+
+
 def test_pages_with_nulls_keep_their_rows(spark):
     rows = [(1, "u", PAGE), (2, None, None), (None, None, ""), (1, "u", PAGE)]
     got = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
