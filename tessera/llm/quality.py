@@ -22,9 +22,10 @@ SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))
 SKETCH_SIZE = 200
 MIN_GROUP = 100
-#: A measure's limit lies this many times the way from its median to its 90th percentile above
-#: the median, and at least the given share of words, characters or lines above it.
-SPREAD = 4.0
+#: A measure's limit lies this many times its spread above its median, and at least the given share
+#: of words, characters or lines above it.  The spread is the way from the median to the upper
+#: quartile, which a quarter of junk can't move; for normal values the limit is 5 deviations up.
+SPREAD = 7.6
 LEAST_MARGIN = {"symbol_share": 0.05, "doubled_share": 0.15, "dup_line_share": 0.5}
 _WEIGHTS = np.random.default_rng(8).integers(0, 1 << 63, REPEAT_WINDOW, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -84,8 +85,10 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Upper limits of each measure for every lang and source, from mergeable quantile sketches.
 
     A source with under MIN_GROUP documents in a language takes the limits of the whole
-    language, and a small language those of all documents.  The wider sketches are merged
-    from the narrower ones, so the documents are read once.
+    language, and a small language those of all documents.  A spread counts only as far as the lower
+    half of the group, or the language and all documents, spread as well: more junk than a
+    quarter doesn't widen the limit of its own source.  The wider sketches are merged from the
+    narrower ones, so the documents are read once.
     """
     names = list(LEAST_MARGIN)
     sketch = [F.kll_sketch_agg_double(c, SKETCH_SIZE).alias(c) for c in names]
@@ -94,7 +97,7 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     by_lang = own.groupBy("lang").agg(F.sum("n").alias("n"), *merge)
     whole = by_lang.agg(F.sum("n").alias("n"), *merge)
 
-    def limits(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    def quartiles(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
         def at(c: str, q: float):
             return F.kll_sketch_get_quantile_double(c, F.lit(q))
 
@@ -102,20 +105,27 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
             *keys,
             F.col("n").alias(f"{prefix}_n"),
             *(
-                (at(c, 0.5) + F.greatest(F.lit(m), SPREAD * (at(c, 0.9) - at(c, 0.5)))).alias(f"{prefix}_{c}")
-                for c, m in LEAST_MARGIN.items()
+                F.struct(
+                    at(c, 0.5).alias("middle"), (at(c, 0.75) - at(c, 0.5)).alias("up"), (at(c, 0.5) - at(c, 0.25)).alias("down")
+                ).alias(f"{prefix}_{c}")
+                for c in names
             ),
         )
 
-    joined = limits(own, ["lang", "source"], "own").join(limits(by_lang, ["lang"], "lang"), "lang")
-    joined = joined.join(F.broadcast(limits(whole, [], "all")))  # one row
+    joined = quartiles(own, ["lang", "source"], "own").join(quartiles(by_lang, ["lang"], "lang"), "lang")
+    joined = joined.join(F.broadcast(quartiles(whole, [], "all")))  # one row
+
+    def limit(c: str, prefix: str):
+        x, wider = F.col(f"{prefix}_{c}"), F.least(f"lang_{c}.up", f"all_{c}.up")
+        return x["middle"] + F.greatest(F.lit(LEAST_MARGIN[c]), SPREAD * F.least(x["up"], F.greatest(x["down"], wider)))
+
     return joined.select(
         "lang",
         "source",
         *(
-            F.when(F.col("own_n") >= MIN_GROUP, F.col(f"own_{c}"))
-            .when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{c}"))
-            .otherwise(F.col(f"all_{c}"))
+            F.when(F.col("own_n") >= MIN_GROUP, limit(c, "own"))
+            .when(F.col("lang_n") >= MIN_GROUP, limit(c, "lang"))
+            .otherwise(limit(c, "all"))
             .alias(f"max_{c}")
             for c in names
         ),

@@ -108,6 +108,17 @@ def test_quality_limits_follow_the_source(spark):
     assert all(kept[i] for i in range(300)) and not kept[300] and not kept[301] and kept[302]
 
 
+@pytest.mark.parametrize("junk", [20, 40])
+def test_quality_limits_hold_in_a_dirty_source(spark, junk):
+    rng = random.Random(12)
+    text = lambda joint: joint.join(f"w{rng.randrange(10**6)}" for _ in range(50))
+    # Deliberately spoilt texts make up `junk` percent of one source.
+    rows = [(i, text(" #|#|# " if i % 100 < junk else " "), "xx", "dirty") for i in range(300)]
+    rows += [(i, text(" "), "xx", "clean") for i in range(300, 900)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {i for i in range(300) if i % 100 < junk}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><script>var t="</p>";</script></head><body class="nav">
 <nav><ul><li><a href="/a">Menu, one.</a></li></ul></nav><!-- <p>no</p> --><div class='ad'>Buy now, buy more.</div>
 <article><h1>A &amp; B</h1><p><b>First  line,<br>and more &lt;here&gt;.<p>Second, longer paragraph of the text.</p>
