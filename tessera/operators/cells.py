@@ -7,7 +7,8 @@ A cell table is a long DataFrame
 where (day, row_key) is a row of a day table, (family, qualifier) a column,
 ts the version and seq the write order.  Rows with the same
 (day, row_key, family, qualifier, ts) are one version: the highest seq wins,
-because bulk loads append.  The latest version of a column is its greatest
+because bulk loads append.  A row put by a caller instead of the change log also
+has a number `call`: it comes after the log's row of the same seq.  The latest version of a column is its greatest
 ts (then highest seq).
 
 Every operator here aggregates or joins on keys that start with
@@ -33,6 +34,11 @@ CELL_COLUMNS = ["day", "row_key", "family", "qualifier", "ts", "value", "seq"]
 
 
 # -- versions -----------------------------------------------------------------
+def _write_order(columns: Sequence[str]) -> list[str]:
+    """The columns that tell the write order, most important first."""
+    return [c for c in ("seq", "call") if c in columns]
+
+
 def dedupe_versions(cells: DataFrame, order: Column | None = None) -> DataFrame:
     """One row per version (day, row_key, family, qualifier, ts): the highest write order wins.
 
@@ -40,8 +46,9 @@ def dedupe_versions(cells: DataFrame, order: Column | None = None) -> DataFrame:
     """
     rest = [c for c in cells.columns if c not in VERSION]
     if order is None:
-        # seq leads the struct, so the struct order is the write order.
-        fields = [F.col("seq")] + [F.col(c) for c in rest if c != "seq"]
+        # The write order leads the struct.
+        first = _write_order(rest)
+        fields = [F.col(c) for c in first + [c for c in rest if c not in first]]
     else:
         fields = [order.alias("_o")] + [F.col(c) for c in rest]
     best = F.max(F.struct(*fields)).alias("_b")
@@ -52,8 +59,9 @@ def latest_versions(cells: DataFrame, order: Column | None = None) -> DataFrame:
     """One row per column with its newest version: greatest ts, then highest write order."""
     rest = [c for c in cells.columns if c not in COLUMN]
     if order is None:
-        # (ts, seq) lead the struct, so the struct order is the version order.
-        fields = [F.col("ts"), F.col("seq")] + [F.col(c) for c in rest if c not in ("ts", "seq")]
+        # The version and the write order lead the struct.
+        first = ["ts", *_write_order(rest)]
+        fields = [F.col(c) for c in first + [c for c in rest if c not in first]]
     else:
         fields = [F.col("ts"), order.alias("_o")] + [F.col(c) for c in rest if c != "ts"]
     best = F.max(F.struct(*fields)).alias("_b")
@@ -229,8 +237,10 @@ def tombstones(mutations: DataFrame, day_col: str = "table_name") -> DataFrame:
 
 
 def merge_tombstones(tombs: DataFrame) -> DataFrame:
-    """Collapse tombstones to one per (op, level key) with the highest seq."""
-    return tombs.groupBy("op", *VERSION).agg(F.max("seq").alias("seq")).select("op", *VERSION, "seq")
+    """Collapse tombstones to one per (op, level key), the last written."""
+    order = _write_order(tombs.columns)
+    last = tombs.groupBy("op", *VERSION).agg(F.max(F.struct(*order)).alias("_o"))
+    return last.select("op", *VERSION, *[F.col("_o")[c].alias(c) for c in order])
 
 
 def requests_as_tombstones(requests: DataFrame, seq: int) -> DataFrame:
@@ -245,7 +255,7 @@ def requests_as_tombstones(requests: DataFrame, seq: int) -> DataFrame:
 
 
 def remove_covered(cells: DataFrame, tombs: DataFrame) -> DataFrame:
-    """Drop each cell covered by a tombstone with a higher seq.
+    """Drop each cell covered by a tombstone written later.
 
     tombs: one per (op, level key), as merge_tombstones gives them.  They collapse to one record per
     row, bounded by the columns and versions deleted in it, so cells are joined
@@ -254,15 +264,22 @@ def remove_covered(cells: DataFrame, tombs: DataFrame) -> DataFrame:
     op, fam, qual, ts = (F.col(c) for c in ("op", "family", "qualifier", "ts"))
     # A delete below row level needs every part of its key.
     named = fam.isNotNull() & ((op == "delete_family") | qual.isNotNull() & ((op == "delete_column") | ts.isNotNull()))
-    part = F.struct(F.struct("family", "qualifier", "ts").alias("key"), F.col("seq").alias("value"))
+
+
+    def written(columns: Sequence[str]) -> Column:
+        call = F.col("call") if "call" in columns else F.lit(None).cast("bigint")
+        return F.struct(F.col("seq").alias("seq"), call.alias("call"))
+
+    at = written(tombs.columns)
+    part = F.struct(F.struct("family", "qualifier", "ts").alias("key"), at.alias("value"))
     rows = tombs.groupBy(*ROW).agg(
-        F.max(F.when(op == "delete_row", F.col("seq"))).alias("_row"),
+        F.max(F.when(op == "delete_row", at)).alias("_row"),
         F.map_from_entries(F.collect_list(F.when((op != "delete_row") & named, part))).alias("_parts"),
     )
     no_qual, no_ts = F.lit(None).cast("string").alias("qualifier"), F.lit(None).cast("bigint").alias("ts")
     levels = [F.struct(fam, no_qual, no_ts), F.struct(fam, qual, no_ts), F.struct(fam, qual, ts)]
     deleted = F.greatest(F.col("_row"), *[F.try_element_at("_parts", k) for k in levels])
-    kept = cells.join(rows, ROW, "left").where(~F.coalesce(deleted > F.col("seq"), F.lit(False)))
+    kept = cells.join(rows, ROW, "left").where(~F.coalesce(deleted > written(cells.columns), F.lit(False)))
     return kept.select(*cells.columns)
 
 

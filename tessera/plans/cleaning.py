@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.text import day_of_raw_dir
 from tessera.operators import gps
 from tessera.operators.ordering import with_position
-from tessera.session import fresh_dir, run_name
+from tessera.session import fresh_dir
+from tessera.sources.store import folders, overwrite_partitions, read_partitions
 from tessera.sources.tables import read_table
 
 CLEAN_SCHEMA = T.StructType(
@@ -21,6 +23,7 @@ CLEAN_SCHEMA = T.StructType(
         T.StructField("lat", T.StringType()),
         T.StructField("line", T.StringType()),
         T.StructField("seq", T.LongType()),
+        T.StructField("from_day", T.StringType()),
     ]
 )
 
@@ -32,11 +35,11 @@ def parsed_raw(spark: SparkSession, folder: str) -> DataFrame:
 def clean_days(fixes: DataFrame) -> DataFrame:
     """Number each day's fixes in clean order (pos from 1) and render the clean line."""
     ranked = with_position(fixes, ["day"], gps.clean_order(), name="pos")
-    return ranked.select("day", "pos", "row_key", "gps_time", "lon", "lat", gps.clean_line(ranked).alias("line"), "seq")
+    return ranked.withColumn("line", gps.clean_line(ranked)).select(*CLEAN_SCHEMA.fieldNames())
 
 
-def write_day_files(clean: DataFrame, path: str, files_per_day: int = 1) -> None:
-    """Write clean lines as text, one folder per day, in pos order.
+def write_day_files(clean: DataFrame, path: str, days: list[str], files_per_day: int = 1) -> None:
+    """Write clean lines as text, one folder per day, in pos order.  The folders of `days` are replaced.
 
     With files_per_day=1 each day is one file (one writer task per day);
     larger values range-split a day into that many ordered part files, whose
@@ -45,9 +48,8 @@ def write_day_files(clean: DataFrame, path: str, files_per_day: int = 1) -> None
     if files_per_day == 1:
         parts = clean.repartition(F.col("day"))
     else:
-        n_days = clean.select("day").distinct().count()
-        parts = clean.repartitionByRange(max(1, n_days * files_per_day), "day", "pos")
-    parts.sortWithinPartitions("day", "pos").select("day", "line").write.partitionBy("day").text(path)
+        parts = clean.repartitionByRange(max(1, len(days) * files_per_day), "day", "pos")
+    overwrite_partitions(parts.sortWithinPartitions("day", "pos").select("day", "line"), path, "day", days, "text")
 
 
 def clean_raw_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,22 +60,40 @@ def clean_raw_days(spark: SparkSession, folder: str) -> DataFrame:
 def clean_job(spark: SparkSession, raw: DataFrame, out: str, files_per_day: int = 1) -> DataFrame:
     """Clean raw lines (seq, dir_name, line), e.g. from sources.files.read_raw_days, into `out`.
 
-    Malformed lines go to `out`/quarantine.  The sorted result is written
-    once as a Parquet table `out`/clean (cutting the lineage of the range
-    sort), the day text files `out`/days are rendered from it, and the table
-    is returned.  Each run has its own folder in all three, so earlier output is never
-    half overwritten; files.read_clean_days(`out`/days) takes each day from its latest run.
+    Malformed lines go to `out`/quarantine, the sorted result to the Parquet table `out`/clean and
+    the text files `out`/days, each with a folder per day.  A run replaces the days it was given
+    as a whole, also those of which no line is left, and leaves the other days alone.
     """
-    run = run_name()
     parsed = gps.parse_raw(raw)
-    gps.raw_quarantine(parsed).write.parquet(f"{out}/quarantine/{run}")
-    fixes = gps.clean_fixes(parsed).select("seq", "day", "row_key", "gps_time", "lon", "lat")
-    clean_days(fixes).write.partitionBy("day").parquet(f"{out}/clean/{run}")
-    table = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean/{run}")
-    write_day_files(table, f"{out}/days/{run}", files_per_day)
+    days = raw_days(raw)
+    overwrite_partitions(gps.raw_quarantine(parsed), f"{out}/quarantine", "day", days)
+    fixes = gps.clean_fixes(parsed).select("seq", "day", "row_key", "gps_time", "lon", "lat", F.col("day").alias("from_day"))
+    table = write_clean_days(spark, fixes, out, days, files_per_day)
     return table.select("day", "pos", "row_key", "gps_time", "lon", "lat", "line")
 
 
+def raw_days(raw: DataFrame) -> list[str]:
+    """The days that raw lines were delivered for."""
+    return sorted(r[0] for r in raw.select(day_of_raw_dir("dir_name")).distinct().collect())
+
+
+def write_clean_days(spark: SparkSession, fixes: DataFrame, out: str, days: list[str], files_per_day: int = 1) -> DataFrame:
+    """Replace `days` of the clean table and of the text files under `out` by these fixes, see clean_job."""
+    overwrite_partitions(clean_days(fixes), f"{out}/clean", "day", days)
+    table = read_clean_table(spark, out, days)
+    write_day_files(table, f"{out}/days", days, files_per_day)
+    return table
+
+
+def read_clean_table(spark: SparkSession, out: str, days: list[str] | None = None) -> DataFrame:
+    """The given or all days that clean_job stored under `out`: the clean fixes with their place in the
+    day, their line, seq and the day they were delivered for."""
+    path = f"{out}/clean"
+    if days is None:
+        days = [name.partition("=")[2] for name in folders(spark, path)]
+    return read_partitions(spark, path, "day", CLEAN_SCHEMA, days)
+
+
 def quarantine_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines the cleaner cannot parse, with the reason."""
     return gps.raw_quarantine(parsed_raw(spark, folder))

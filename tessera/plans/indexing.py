@@ -11,13 +11,14 @@ from tessera.functions.text import at_least, day_of_value, terminal_of_key
 from tessera.functions.times import time_rank
 from tessera.operators import enrich, gps, index
 from tessera.operators.index import DOC_COLUMNS, DOC_KEY
+from tessera.plans.scans import FIX_QUALIFIERS
 from tessera.session import fresh_dir, materialize, run_name
 from tessera.sources.store import CellTable, PartitionedStore, index_changes, index_table
 from tessera.sources.tables import read_table
 
-# Day table written by put_day_and_sync_index.
 # Taken from the line numbers of loaded rows, so that they precede the change log.
 LOADED_BEFORE = 1 << 62
+# Day table written by put_day_and_sync_index.
 PUT_DAY = "20240510"
 GPS_FAMILY = "GPSDATA"
 
@@ -33,7 +34,7 @@ def refresh_line_names(store: PartitionedStore, lines: DataFrame) -> DataFrame:
     keeps its documents' name.  Only document types with such documents are rewritten.
     Returns those documents: doc_type, doc_id, terminal_id, old_line, new_line.
     """
-    seen = store.layout()
+    seen = store.files()
     stored = index.present(store.read()).withColumnRenamed("line_name", "old_line")
     known = lines.where(F.col("line_name").isNotNull()).withColumnRenamed("line_name", "new_line")
     both = enrich.join_dimension(stored, known, F.col("terminal_id"), "terminal_id", salt_by=F.col("doc_id"))
@@ -67,8 +68,7 @@ def write_documents(store: PartitionedStore, docs: DataFrame) -> list[str]:
     """
     types = [r[0] for r in docs.select("doc_type").distinct().collect()]
     new = docs.select(*DOC_COLUMNS, F.col("seq").cast("bigint"), F.lit(False).alias("deleted"))
-    layout = store.layout()
-    if any(layout[t].dirs for t in types if t in layout):
+    if store.files(types):
         current = store.read(types)
         new = current.join(docs.select(*DOC_KEY), DOC_KEY, "left_anti").unionByName(new)
     store.replace(new.repartitionByRange(*DOC_KEY), types)
@@ -222,13 +222,9 @@ def apply_to_index(spark: SparkSession, store: PartitionedStore, upserts: DataFr
     return types
 
 
-def gps_to_cells(fixes: DataFrame, ts: int, family: str = GPS_FAMILY) -> DataFrame:
-    """Each fix (day, row_key, gps_time, lon, lat, seq) as three cells GPSSJ, JD, WD."""
-    qv = F.array(
-        F.struct(F.lit("GPSSJ").alias("q"), F.col("gps_time").alias("v")),
-        F.struct(F.lit("JD").alias("q"), F.col("lon").alias("v")),
-        F.struct(F.lit("WD").alias("q"), F.col("lat").alias("v")),
-    )
+def gps_to_cells(fixes: DataFrame, ts: int, family: str = GPS_FAMILY, columns: dict[str, str] = FIX_QUALIFIERS) -> DataFrame:
+    """Each fix (day, row_key, gps_time, lon, lat, seq) as one cell per qualifier of `columns`: GPSSJ, JD and WD."""
+    qv = F.array(*[F.struct(F.lit(q).alias("q"), F.col(c).alias("v")) for q, c in columns.items()])
     return before_changes(fixes).select("day", "row_key", "seq", F.explode(qv).alias("_c")).select(
         "day",
         "row_key",
@@ -297,9 +293,6 @@ def mutation_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return listed.where(F.size("reasons") > 0)
 
 
-
-
-
 def append_index_changes(changes: PartitionedStore, upserts: DataFrame, removals: DataFrame) -> None:
     """Append upserts and removals to an index change log, without touching documents."""
     rows = upserts.select("seq", *DOC_COLUMNS, F.lit(False).alias("removal")).unionByName(
@@ -323,9 +316,9 @@ def current_index(state: PartitionedStore, changes: PartitionedStore, types: lis
 
 def compact_index(state: PartitionedStore, changes: PartitionedStore) -> None:
     """Fold the change log into the document state of the types it touches, then drop
-    the folded changes from the log's layout."""
-    seen = changes.layout()
-    types = [t for t, e in seen.items() if e.dirs]
+    the folded changes from the log."""
+    seen = changes.files()
+    types = sorted(seen)
     if not types:
         return
     state.replace(materialize(current_index(state, changes, types), "index_state").repartitionByRange(*DOC_KEY), types)

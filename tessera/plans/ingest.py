@@ -1,49 +1,97 @@
-"""The nightly run: raw days to clean files, day tables and the search index."""
+"""The nightly run: raw days to clean files, day tables and the search index, each day as a whole."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import day_of_value
 from tessera.operators import index
 from tessera.operators.layout import partition_for_load
-from tessera.plans.cleaning import clean_job
-from tessera.plans.indexing import GPS_FAMILY, batch_documents, before_changes, gps_to_cells, write_documents
-from tessera.plans.scans import day_fixes
+from tessera.plans.cleaning import clean_job, raw_days, read_clean_table, write_clean_days
+from tessera.plans.indexing import GPS_FAMILY, batch_documents, before_changes, gps_to_cells
+from tessera.plans.scans import FIX_QUALIFIERS, day_fixes
 from tessera.plans.tables import create_planned, plan_keys
 from tessera.session import fresh_dir, materialize
 from tessera.sources.store import CellTable, index_table
 from tessera.sources.tables import read_table
 
+# Fixes that may move to another day keep the day they were delivered for.
+DELIVERED_FIX = FIX_QUALIFIERS | {"DELIVERED": "from_day"}
 
-def ingest_job(spark: SparkSession, raw: DataFrame, bus_info: DataFrame, out: str) -> DataFrame:
-    """Take raw lines (seq, dir_name, line) into the clean files, day tables and index under `out`.
 
-    Days without a table get one with the split keys they need.  The days given are replaced as
-    a whole, at the version their table was created with, so a second run changes nothing.
-    Malformed lines go to `out`/quarantine.  Returns the fixes of the days given as
-    stored, with the line name of their document.
+def store_days(spark: SparkSession, fixes: DataFrame, bus_info: DataFrame, out: str, days: list[str], columns: dict[str, str] = FIX_QUALIFIERS) -> None:
+    """Replace the cells and documents of `days` under `out` by those of the fixes, of which the last by seq
+    counts for a row key.
+
+    Days without a table get one, with the split keys they need; a day of which no fix is left keeps an
+    empty table.  Cells carry the time their table was created, so a second run changes nothing.
     """
-    # A fix's place in its clean day is its write order: of several for a row key the last counts.
-    fixes = clean_job(spark, raw, out).withColumnRenamed("pos", "seq")
     table, documents = CellTable(spark, out), index_table(spark, out)
     plan = materialize(plan_keys(fixes.select("day", F.col("row_key").alias("key"))), "day_plan")
     create_planned(table.cells, plan, [GPS_FAMILY])
-    days = [r.day for r in plan.select("day").collect()]
 
     layout = table.cells.layout_frame().where(F.col("part").isin(days)).withColumnRenamed("part", "day")
     # One row per day.
     versions = F.broadcast(layout.select("day", F.col("created_ms").alias("ts")))
-    cells = gps_to_cells(fixes, 0).drop("ts").join(versions, "day")
-    table.cells.replace(partition_for_load(cells, layout), days)
+    cells = gps_to_cells(fixes, 0, columns=columns).drop("ts").join(versions, "day")
+    table.cells.replace(partition_for_load(cells, layout), [d for d in days if table.cells.exists(d)])
+    for day in table.tombstones.files(days):  # old deletes must not hide the new cells
+        table.tombstones.drop(day)
 
     docs, _ = batch_documents(fixes, bus_info, "day", F.col("seq"))
-    write_documents(documents, before_changes(docs))
-    lines = index.present(documents.read(days)).select(F.col("doc_type").alias("day"), "row_key", "line_name")
-    return day_fixes(table.cells.read(days)).join(lines, ["day", "row_key"], "left")
+    docs = before_changes(docs).withColumn("deleted", F.lit(False))
+    documents.replace(docs.repartitionByRange(*index.DOC_KEY), days)
+
+
+def stored_fixes(spark: SparkSession, out: str, days: list[str] | None = None, columns: dict[str, str] = FIX_QUALIFIERS) -> DataFrame:
+    """Fixes as the day tables under `out` hold them, with the line name of their document."""
+    documents = index.present(index_table(spark, out).read(days))
+    lines = documents.select(F.col("doc_type").alias("day"), "row_key", "line_name")
+    return day_fixes(CellTable(spark, out).cells.read(days), columns).join(lines, ["day", "row_key"], "left")
+
+
+def ingest_job(spark: SparkSession, raw: DataFrame, bus_info: DataFrame, out: str) -> DataFrame:
+    """Take raw lines (seq, dir_name, line) into the clean files, day tables and index under `out`.
+
+    The days given are replaced as a whole: a corrected delivery leaves no line, cell or document of
+    the earlier one.  Malformed lines go to `out`/quarantine.  Returns the stored fixes of these days.
+    """
+    days = raw_days(raw)
+    # A fix's place in its clean day is its write order: of several for a row key the last counts.
+    store_days(spark, clean_job(spark, raw, out).withColumnRenamed("pos", "seq"), bus_info, out, days)
+    return stored_fixes(spark, out, days)
 
 
 def ingest_raw_days(spark: SparkSession, folder: str) -> DataFrame:
     """Raw GPS days through cleaning, table creation, loading and indexing in one run."""
     raw, bus_info = read_table(spark, folder, "gps_raw_lines"), read_table(spark, folder, "bus_info")
     return ingest_job(spark, raw, bus_info, fresh_dir(spark, "ingest_raw_days"))
+
+
+def move_late_fixes(spark: SparkSession, bus_info: DataFrame, out: str) -> list[str]:
+    """Move fixes delivered for another day than their own to their own day's clean file, table and index.
+
+    A fix whose time has no valid date stays where it is.  Every day that loses or gains a fix is replaced
+    as a whole, the others are left alone.  Returns the changed days: none when run again.
+    """
+    time = F.substring("gps_time", 1, 10)
+    dated = time.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_timestamp(time, F.lit("yyyy-MM-dd")).isNotNull()
+    clean = read_clean_table(spark, out).withColumn("own_day", F.when(dated, day_of_value(time)).otherwise(F.col("from_day")))
+    moves = clean.where(F.col("own_day") != F.col("day")).select("day", "own_day").distinct().collect()
+    days = sorted({d for r in moves for d in r})
+    if days:
+        changed = clean.where(F.col("day").isin(days)).withColumn("day", F.col("own_day"))
+        fixes = changed.select("seq", "day", "row_key", "gps_time", "lon", "lat", "from_day")
+        store_days(spark, write_clean_days(spark, fixes, out, days), bus_info, out, days, DELIVERED_FIX)
+    return days
+
+
+def refile_late_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Store raw fixes by delivery day, then move the late ones to their own day; the fixes as stored after."""
+    out, bus_info = fresh_dir(spark, "refile_late_fixes"), read_table(spark, folder, "bus_info")
+    raw = read_table(spark, folder, "gps_raw_lines")
+    clean_job(spark, raw, out)
+    store_days(spark, read_clean_table(spark, out), bus_info, out, raw_days(raw), DELIVERED_FIX)
+    move_late_fixes(spark, bus_info, out)
+    return stored_fixes(spark, out, columns=DELIVERED_FIX)

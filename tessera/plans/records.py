@@ -34,7 +34,7 @@ def load_csv(store: PartitionedStore, path: str, fields: list[str], index_name:
     values = F.create_map(*[x for f in fields[1:] for x in (F.lit(f), F.col(f))])
     last = rows.groupBy(F.col(fields[0]).alias("doc_id")).agg(F.max_by(values, "line_no").alias("fields"))
     new = materialize(last.select(F.lit(index_name).alias("index_name"), "doc_id", "fields"), "records")
-    seen = store.layout()
+    seen = store.files([index_name])
     kept = store.read([index_name]).join(new.select("doc_id"), "doc_id", "left_anti")
     store.replace(kept.unionByName(new), [index_name], seen=seen)
     return store.read([index_name])

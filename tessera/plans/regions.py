@@ -39,8 +39,8 @@ class RegionTable:
         Of equal versions an appended cell beats a compacted one, then the highest seq
         counts; each column keeps its newest max_versions.  Other regions keep their files.
         """
-        seen = self.appended.layout()
-        regions = sorted(p for p, e in seen.items() if e.dirs)
+        seen = self.appended.files()
+        regions = sorted(seen)
         if not regions:
             return []
         old = self.compacted.read(regions).withColumn("_new", F.lit(False))

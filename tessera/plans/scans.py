@@ -90,16 +90,16 @@ def export_day_fixes(spark: SparkSession, folder: str) -> DataFrame:
     return day_fixes(_cells(spark, folder))
 
 
-def day_fixes(cells: DataFrame) -> DataFrame:
-    """Cells as flat fixes: day, row_key, gps_time, lon, lat.
+def day_fixes(cells: DataFrame, columns: dict[str, str] = FIX_QUALIFIERS) -> DataFrame:
+    """Cells as flat fixes: day, row_key and the columns that `columns` names for GPSDATA qualifiers.
 
     A single aggregation by row picks each qualifier's latest version, so the
     pivot costs one shuffle.
     """
-    cells = cells.where((F.col("family") == "GPSDATA") & F.col("qualifier").isin(list(FIX_QUALIFIERS)))
+    cells = cells.where((F.col("family") == "GPSDATA") & F.col("qualifier").isin(list(columns)))
     picks = [
         F.max_by("value", F.when(F.col("qualifier") == q, F.struct("ts", "seq"))).alias(name)
-        for q, name in FIX_QUALIFIERS.items()
+        for q, name in columns.items()
     ]
     return cells.groupBy("day", "row_key").agg(*picks)
 

@@ -12,7 +12,7 @@ from tessera.functions.text import key_text
 from tessera.operators import cells as C
 from tessera.operators import gps, layout
 from tessera.plans.indexing import gps_to_cells
-from tessera.plans.writes import DECLARED_FAMILIES, POSITIONAL_HEADERS, attach_gps_cells, positional_rows, snapshot_day, stamp_cells
+from tessera.plans.writes import DECLARED_FAMILIES, POSITIONAL_HEADERS, load_gps_cells, positional_rows, snapshot_day, stamp_cells
 from tessera.session import fresh_dir, materialize
 from tessera.sources.store import CellTable, PartitionedStore
 from tessera.sources.tables import read_table
@@ -143,10 +143,10 @@ def reload_day_table(
     """Empty one day table and bulk-load its clean file again.  Families and split keys stay; a
     table without split keys gets those its file needs."""
     out = fresh_dir(spark, "reload_day")
-    table = attach_gps_cells(spark, folder, out)
+    table = load_gps_cells(spark, folder, out)
     table.truncate(day)
     lines = _lines(spark, folder).where(F.col("file_name") == day)
-    if not table.cells.layout()[day].split_keys:
+    if not table.cells.entry(day).split_keys:
         for row in plan_days(lines, region_bytes).select("split_keys").collect():  # one day
             table.cells.set_split_keys(day, row.split_keys)
     parsed = gps.parse_clean(lines)
@@ -158,7 +158,7 @@ def reload_day_table(
 
 def snapshot_table(spark: SparkSession, folder: str, day: str = SNAPSHOT_DAY, name: str | None = None) -> DataFrame:
     """Copy one day table under `<day>_yyyyMMddHHmmss`; later writes leave the copy as it is."""
-    table = attach_gps_cells(spark, folder, fresh_dir(spark, "snapshot"))
+    table = load_gps_cells(spark, folder, fresh_dir(spark, "snapshot"))
     name = name or f"{day}_{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S')}"
     snapshot_day(table, day, name)
     return table.cells.read([name]).select(*TABLE_OUT)
@@ -166,14 +166,14 @@ def snapshot_table(spark: SparkSession, folder: str, day: str = SNAPSHOT_DAY, na
 
 def truncate_day_table(spark: SparkSession, folder: str, day: str = TRUNCATE_DAY) -> DataFrame:
     """Empty one day table, keeping families and split keys; the rest of the store as it is."""
-    table = attach_gps_cells(spark, folder, fresh_dir(spark, "truncate"))
+    table = load_gps_cells(spark, folder, fresh_dir(spark, "truncate"))
     table.truncate(day)
     return table.cells.read().select(*TABLE_OUT)
 
 
 def drop_day_table(spark: SparkSession, folder: str, day: str = DROP_DAY) -> DataFrame:
     """Drop one day table and its layout entry; absent days are ignored."""
-    table = attach_gps_cells(spark, folder, fresh_dir(spark, "drop"))
+    table = load_gps_cells(spark, folder, fresh_dir(spark, "drop"))
     table.drop(day)
     return table.cells.read().select(*TABLE_OUT)
 

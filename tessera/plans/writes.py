@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cells as C
@@ -33,12 +33,10 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "delete_requests")
 
 
-def attach_gps_cells(spark: SparkSession, folder: str, root: str) -> CellTable:
-    """A cell table whose day tables are the days of gps_cells, read in place."""
+def load_gps_cells(spark: SparkSession, folder: str, root: str) -> CellTable:
+    """Day tables that hold the cells of gps_cells."""
     table = CellTable(spark, root)
-    path = f"{folder.rstrip('/')}/gps_cells.parquet"
-    days = [r[0] for r in spark.read.parquet(path).select("day").distinct().collect()]
-    table.cells.attach(path, days, families=DECLARED_FAMILIES)
+    table.append_log(read_table(spark, folder, "gps_cells").repartitionByRange(*C.ROW), families=DECLARED_FAMILIES)
     return table
 
 
@@ -95,12 +93,12 @@ def delete_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_delete_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all delete shapes in one job and write the new state of every touched day."""
-    table = attach_gps_cells(spark, folder, fresh_dir(spark, "apply_delete_requests"))
+    table = load_gps_cells(spark, folder, fresh_dir(spark, "apply_delete_requests"))
     requests = _requests(spark, folder)
     touched = [r[0] for r in requests.select("day").distinct().collect()]
     touched = [d for d in touched if table.cells.exists(d)]
     current = C.dedupe_versions(table.cells.read(touched))
-    left = C.delete_by_shape(current, requests).select(*C.CELL_COLUMNS)
+    left = C.delete_by_shape(current, requests)
     table.cells.replace(left.repartitionByRange(*C.ROW), touched)
     return C.dedupe_versions(table.cells.read()).select(*VERSION_OUT)
 
@@ -109,7 +107,7 @@ def apply_delete_requests(spark: SparkSession, folder: str) -> DataFrame:
 def current_cells(table: CellTable, days: list[str] | None = None) -> DataFrame:
     """Cells of a table with every delete applied by seq: one row per surviving version."""
     tombs = C.merge_tombstones(table.tombstones.read(days))
-    return C.dedupe_versions(C.remove_covered(table.cells.read(days).select(*C.CELL_COLUMNS), tombs))
+    return C.dedupe_versions(C.remove_covered(table.cells.read(days), tombs))
 
 
 def snapshot_day(table: CellTable, day: str, name: str) -> None:
@@ -118,21 +116,22 @@ def snapshot_day(table: CellTable, day: str, name: str) -> None:
     table.cells.snapshot(day, name, rows)
 
 
-def append_mutations(table: CellTable, mutations: DataFrame) -> None:
+def append_mutations(table: CellTable, mutations: DataFrame) -> list[str]:
     """Append a batch of mutations to a table: puts as cells, deletes as tombstones.
+    Returns the days written.
 
     Nothing is rewritten, so a batch costs its own size; reads apply the
     tombstones by seq, and compaction folds them in.
     """
-    table.cells.append(C.puts_as_cells(mutations).repartitionByRange(*C.ROW), families=DECLARED_FAMILIES)
-    table.tombstones.append(C.tombstones(mutations).repartitionByRange(*C.ROW))
+    cells, deletes = (f(mutations).repartitionByRange(*C.ROW) for f in (C.puts_as_cells, C.tombstones))
+    return table.append_log(cells, deletes, families=DECLARED_FAMILIES)
 
 
 def compact_days(table: CellTable, days: list[str], max_versions: int | None = None) -> None:
     """Rewrite days as their current cells (deletes applied, optionally a version cap),
     key-sorted.  Tombstones stay, merged, so an older put replayed later remains hidden.
     Snapshots among `days` stay as they are."""
-    seen, own = table.cells.layout(), set(table.cells.own_parts())
+    seen, own = table.cells.files(days), set(table.cells.own_parts())
     days = [d for d in days if d in own]
     cur = current_cells(table, days)
     if max_versions is not None:
@@ -140,9 +139,9 @@ def compact_days(table: CellTable, days: list[str], max_versions: int | None = N
     ordered = cur.repartitionByRange("day", "row_key").sortWithinPartitions(
         "day", "row_key", "family", "qualifier", F.col("ts").desc()
     )
-    table.cells.replace(ordered.select(*C.CELL_COLUMNS), days, families=DECLARED_FAMILIES, seen=seen)
-    deletes = table.tombstones.layout()
-    split = [d for d in days if d in deletes and len(deletes[d].dirs) > 1]
+    table.cells.replace(ordered, days, families=DECLARED_FAMILIES, seen=seen)
+    deletes = table.tombstones.files(days)
+    split = [d for d, files in deletes.items() if len(files) > 1]
     merged = C.merge_tombstones(table.tombstones.read(split)).repartitionByRange(*C.ROW)
     table.tombstones.replace(merged, split, seen=deletes)
 
@@ -159,7 +158,7 @@ def replay_mutations(table: CellTable, mutations: DataFrame) -> list[str]:
 
 def apply_mutations_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the whole change log onto the stored days; latest value of every column after."""
-    table = attach_gps_cells(spark, folder, fresh_dir(spark, "apply_mutations"))
+    table = load_gps_cells(spark, folder, fresh_dir(spark, "apply_mutations"))
     replay_mutations(table, read_table(spark, folder, "cell_mutations"))
     return C.latest_versions(table.cells.read()).select(*C.COLUMN, "value", "ts")
 
@@ -167,7 +166,7 @@ def apply_mutations_to_table(spark: SparkSession, folder: str) -> DataFrame:
 def compact_table(spark: SparkSession, folder: str, max_versions: int = COMPACT_VERSIONS) -> DataFrame:
     """Rewrite every day without shadowed duplicates and beyond `max_versions` per column,
     as key-sorted files."""
-    table = attach_gps_cells(spark, folder, fresh_dir(spark, "compact_table"))
+    table = load_gps_cells(spark, folder, fresh_dir(spark, "compact_table"))
     compact_days(table, table.cells.parts(), max_versions)
     return table.cells.read().select("seq", *VERSION_OUT)
 
@@ -175,7 +174,7 @@ def compact_table(spark: SparkSession, folder: str, max_versions: int = COMPACT_
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Columns whose latest value the change log added, removed or changed, against a copy of
     the day tables taken before it was applied."""
-    table = attach_gps_cells(spark, folder, fresh_dir(spark, "snapshot_changes"))
+    table = load_gps_cells(spark, folder, fresh_dir(spark, "snapshot_changes"))
     before = materialize(scan_table(table).withColumnRenamed("value", "old_value"), "snapshot")
     replay_mutations(table, read_table(spark, folder, "cell_mutations"))
     old, new = F.col("old_value"), F.col("new_value")
@@ -185,35 +184,34 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- a caller's own rows -----------------------------------------------------------
-def _next_seq(table: CellTable) -> int:
-    """A write order after everything the table holds."""
-    newest = [s.read().agg(F.max("seq")).first()[0] for s in (table.cells, table.tombstones)]
-    return max(n or 0 for n in newest) + 1
-
-
 def put_cells(table: CellTable, cells: DataFrame, order: list[str]) -> None:
     """Store cells (day, row_key, family, qualifier, ts, value), from any of the flatten functions
     of operators.cells, in the day tables.
 
     A null ts means now, later than every other version.  Of equal versions the greatest by the
-    columns `order` counts, and it replaces a stored one.
+    columns `order` counts, and it replaces a stored one.  The cells follow what the change log has
+    written so far, so its next delete finds them.  The stored cells are not read.
     """
     rows = stamp_cells(table, cells, order)
-    table.cells.append(rows.repartitionByRange(*C.ROW), families=DECLARED_FAMILIES)
+    newest = Observation()
+    rows = rows.repartitionByRange(*C.ROW).observe(newest, F.max("ts").alias("ts"))
+    table.cells.append(rows, families=DECLARED_FAMILIES)
+    table.note_call(newest.get.get("ts"))
 
 
 def stamp_cells(table: CellTable, cells: DataFrame, order: list[str]) -> DataFrame:
     """Cells as put_cells stores them: one per version, each with its time and write order."""
-    newest = table.cells.read().select("ts").unionByName(cells.select("ts"))
-    stamped = cells.withColumn("ts", F.coalesce("ts", F.lit(_batch_ts(newest))).cast("bigint"))
+    position, newest = table.written()
+    now = max(_batch_ts(cells), newest + 1)
+    stamped = cells.withColumn("ts", F.coalesce("ts", F.lit(now)).cast("bigint"))
     last = C.dedupe_versions(stamped.select(*C.VERSION, "value", *order), order=F.struct(*order))
-    return last.select(*C.VERSION, "value", F.lit(_next_seq(table)).cast("bigint").alias("seq"))
+    return last.select(*C.VERSION, "value", F.lit(position).cast("bigint").alias("seq"), F.lit(time.time_ns()).alias("call"))
 
 
 def delete_cells(table: CellTable, requests: DataFrame) -> None:
     """Delete rows, families, columns or versions (day, row_key, family, qualifier, ts; null from
     the level on) from the day tables.  Cells put later stay."""
-    rows = C.requests_as_tombstones(requests, _next_seq(table))
+    rows = C.requests_as_tombstones(requests, table.written()[0]).withColumn("call", F.lit(time.time_ns()))
     table.tombstones.append(rows.repartitionByRange(*C.ROW))
 
 
@@ -226,7 +224,7 @@ def edit_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Put a batch of nested rows into the stored day tables, apply a batch of deletes, scan them
     back.  Rows naming an undeclared family are rejected and reported."""
     out = fresh_dir(spark, "edit_stored_tables")
-    table = attach_gps_cells(spark, folder, out)
+    table = load_gps_cells(spark, folder, out)
     put_cells(table, C.flatten_nested(_split_batches(spark, folder, out)), ["put_id", "pos"])
     delete_cells(table, _requests(spark, folder))
     return scan_table(table)
@@ -303,7 +301,7 @@ def apply_mutations_stream(spark: SparkSession, folder: str) -> DataFrame:
     from tessera.streaming.changes import apply_stream_to_table, table_stream
 
     out = fresh_dir(spark, "apply_mutations_stream")
-    table = attach_gps_cells(spark, folder, out)
+    table = load_gps_cells(spark, folder, out)
     stream = table_stream(spark, folder, "cell_mutations")
     apply_stream_to_table(stream, table, f"{out}/checkpoint").awaitTermination()
     return C.latest_versions(current_cells(table)).select(*C.COLUMN, "value", "ts")

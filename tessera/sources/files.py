@@ -62,20 +62,14 @@ def read_raw_days(spark: SparkSession, root: str, prefix: str = "gps_raw_log_")
 def read_clean_days(spark: SparkSession, root: str) -> DataFrame:
     """Clean day files (or folders of ordered part files) under `root` as (seq, file_name, line).
 
-    `root` may also be the `days` folder of the cleaning job: of a day that several runs wrote,
-    the latest counts.
+    `root` may also be the `days` folder of the cleaning job.
     """
     lines = _numbered_lines(spark, root.rstrip("/"), nested=True)
     # A day file's whole name is its day; part files of a day folder take the folder's name.
     leaf = F.regexp_extract("path", r"/([^/]+)$", 1)
     parent = F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1)
     file_day = F.when(leaf.startswith("part-"), parent).otherwise(leaf)
-    days = lines.select(
-        "seq", F.regexp_replace(file_day, "^day=", "").alias("file_name"), "line",
-        F.regexp_extract("path", r"/run=(\d+)/", 1).alias("run"),
-    )
-    latest = days.groupBy("file_name").agg(F.max("run").alias("run"))
-    return days.join(latest, ["file_name", "run"], "left_semi").select("seq", "file_name", "line")
+    return lines.select("seq", F.regexp_replace(file_day, "^day=", "").alias("file_name"), "line")
 
 
 def read_csv(spark: SparkSession, path: str, fields: list[str], line_end: str | None = None) -> DataFrame:

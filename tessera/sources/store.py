@@ -1,160 +1,191 @@
-"""Partitioned tables kept as immutable Parquet folders plus a small layout table.
-
-A table holds one partition per day (cell tables) or per document type (the
-index).  Each partition owns a list of data folders, families and split keys.
-Writes never modify or delete a folder: an append adds a folder to its
-partitions, a rewrite swaps a partition's list for a new folder, truncate
-empties the list, drop removes the entry, and a snapshot copies the rows into
-a folder of its own.  The layout is rewritten as a new numbered version on every
-change; its size is one row per partition, so it is the only thing that reaches
-the driver.
-
-A partition becomes visible only when the layout version that lists its folder
-is written, so a failed job leaves the table as it was.  A writer that finds its
-version taken applies its change to the newer layout, so several can append at once.
+"""Day tables and search indexes as plain Parquet, one folder per day or document type.
+
+    <root>/data/day=20240510/part-*.parquet     the rows
+    <root>/tables/20240510.json                 families and split keys of that day
+
+Any Spark reader can open `<root>/data`.  An append adds files.  A rewrite replaces the folders of
+the days it names through Spark's dynamic partition overwrite: the new files are complete before
+the old ones go, so a job may read what it replaces.  Writers take turns; a frame read before a
+rewrite must be read again after it.
 """
 
 from __future__ import annotations
 
 import json
 import time
-import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+from urllib.parse import quote, unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PART = "_part"
-_LAYOUT_SCHEMA = T.StructType(
-    [
-        T.StructField("part", T.StringType(), False),
-        T.StructField("families", T.ArrayType(T.StringType()), False),
-        T.StructField("split_keys", T.ArrayType(T.StringType()), False),
-        T.StructField("dirs", T.ArrayType(T.StringType()), False),
-        T.StructField("created_ms", T.LongType(), False),
-        T.StructField("source", T.StringType(), False),
-    ]
-)
+# The folder in which Spark puts rows whose partition value is empty.
+EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+# -- small files -----------------------------------------------------------------
+def _path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The JSON object in a small file; empty when there is no such file."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return {}
+    stream = fs.open(p)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    fs, p = _path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(json.dumps(note, ensure_ascii=False).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none when it is absent."""
+    fs, p = _path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
+# -- tables ----------------------------------------------------------------------
+def overwrite_partitions(rows: DataFrame, path: str, part_col: str, parts: Iterable[str], format: str = "parquet", **options: str) -> None:
+    """Make `rows` the whole content of the given partitions of a dataset; the others stay.
+
+    A listed partition without rows ends up without files.
+    """
+    spark, parts = rows.sparkSession, set(parts)
+    before = _files(spark, path, part_col, parts)
+    _partitioned(rows, part_col, options, "dynamic").mode("overwrite").format(format).save(path)
+    after = _files(spark, path, part_col, before)
+    for part in before:
+        if set(before[part]) & set(after.get(part, ())):
+            # No row came for this folder, so Spark left it alone: overwrite it with no files at all.
+            nothing = spark.createDataFrame([], "value string, part string")
+            folder = f"{path}/{_folder(spark, part_col, part)}"
+            _partitioned(nothing, "part", {}, "static").mode("overwrite").format(format).save(folder)
+
+
+def read_partitions(spark: SparkSession, path: str, part_col: str, schema: T.StructType, parts: Iterable[str]) -> DataFrame:
+    """Rows of the given partitions of a dataset.  Only their folders are listed and read."""
+    have = {_folder(spark, part_col, p) for p in parts} & set(folders(spark, path))
+    if not have:
+        return spark.createDataFrame([], schema)
+    return _read_partitions(spark, path, part_col, schema, [f"{path}/{name}" for name in sorted(have)])
+
+
+def _read_partitions(spark: SparkSession, path: str, part_col: str, schema: T.StructType, paths: list[str]) -> DataFrame:
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    # Spark reads an empty partition value as null.
+    part = F.coalesce(F.col(part_col), F.lit("")).alias(part_col)
+    return rows.select(*[part if f == part_col else F.col(f) for f in schema.fieldNames()])
+
+
+def _partitioned(rows: DataFrame, part_col: str, options: dict[str, str], overwrite: str) -> DataFrameWriter:
+    settings = {"partitionOverwriteMode": overwrite, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    return rows.write.options(**settings, **options).partitionBy(part_col)
+
+
+def _folder(spark: SparkSession, part_col: str, part: str) -> str:
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return f"{part_col}={escape(part) if part else EMPTY_VALUE}"
+
+
+def _files(spark: SparkSession, path: str, part_col: str, parts: Iterable[str] | None = None) -> dict[str, list[str]]:
+    """The data files of each partition that has any."""
+    unescape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    out, parts = {}, None if parts is None else set(parts)
+    for name in folders(spark, path):
+        value = name.partition("=")[2]
+        part = "" if value == EMPTY_VALUE else unescape(value)
+        if name.startswith(part_col + "=") and (parts is None or part in parts):
+            fs, p = _path(spark, f"{path}/{name}")
+            names = [s.getPath().toString() for s in fs.listStatus(p) if s.isFile() and s.getPath().getName()[0] not in "._"]
+            if names:
+                out[part] = sorted(names)
+    return out
 
 
 @dataclass
 class Partition:
-    """Layout entry of one partition (a day table or a document type)."""
+    """What is known of a day table or document type besides its rows."""
 
     part: str
     families: list[str] = field(default_factory=list)
     split_keys: list[str] = field(default_factory=list)
-    dirs: list[str] = field(default_factory=list)
     created_ms: int = 0
-    # Partition value of the rows in `dirs`: the partition itself, or the source of a snapshot.
-    source: str = ""
-
-    def __post_init__(self):
-        self.source = self.source or self.part
+    # A snapshot names the partition it was copied from.
+    source: str | None = None
+    dropped: bool = False
 
 
 class PartitionedStore:
     """A table of `schema`, partitioned by the string column `part_col`, rooted at `root`."""
 
-    def __init__(self, spark: SparkSession, root: str, part_col: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, part_col: str, schema: T.StructType, **options: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.data = f"{self.root}/data"
         self.part_col = part_col
         self.schema = schema
+        # Options of the Parquet writer.
+        self.options = options
+
+    # -- what is known of each partition ------------------------------------------
+    def _note(self, part: str) -> str:
+        return f"{self.root}/tables/{quote(part, safe='')}.json"
 
-    # -- file system -------------------------------------------------------
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _children(self, path: str) -> list[str]:
-        fs, p = self._fs_path(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-    # -- layout ------------------------------------------------------------
-    def _versions(self) -> list[int]:
-        fs, p = self._fs_path(f"{self.root}/_layout")
-        if not fs.exists(p):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
-        return sorted(int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json"))
+    def _write_entry(self, entry: Partition) -> None:
+        write_note(self.spark, self._note(entry.part), asdict(entry))
+
+    def entry(self, part: str) -> Partition | None:
+        note = read_note(self.spark, self._note(part))
+        return Partition(**note) if note and not note["dropped"] else None
 
     def layout(self) -> dict[str, Partition]:
-        """Current layout: partition value -> entry (the caller may change it)."""
-        return self._read_layout(self._versions())
-
-    def _read_layout(self, versions: list[int]) -> dict[str, Partition]:
-        if not versions:
-            return {}
-        fs, p = self._fs_path(f"{self.root}/_layout/v={versions[-1]:08d}.json")
-        stream = fs.open(p)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        out = {}
-        for line in text.splitlines():
-            if line:
-                e = Partition(**json.loads(line))
-                out[e.part] = e
-        return out
-
-    def _update(self, change: Callable[[dict[str, Partition]], bool]) -> bool:
-        """Apply `change` to the current layout and write it as the next version.
-
-        A change that returns False writes nothing.  The version's file is created exclusively;
-        if another writer took it, the change is applied again to what that one wrote.
-        """
-        while True:
-            versions = self._versions()
-            entries = self._read_layout(versions)
-            if not change(entries):
-                return False
-            text = "".join(json.dumps(e.__dict__, ensure_ascii=False) + "\n" for e in entries.values())
-            fs, p = self._fs_path(f"{self.root}/_layout/v={(versions or [0])[-1] + 1:08d}.json")
-            try:
-                out = fs.create(p, False)
-            except Py4JJavaError:
-                if fs.exists(p):
-                    continue
-                raise
-            try:
-                out.write(bytearray(text.encode("utf-8")))
-            finally:
-                out.close()
-            return True
+        """Every partition that exists, with its families and split keys."""
+        fs, p = _path(self.spark, f"{self.root}/tables")
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        found = (self.entry(unquote(n.removesuffix(".json"))) for n in sorted(names) if n.endswith(".json"))
+        return {e.part: e for e in found if e}
 
     def layout_frame(self) -> DataFrame:
-        """The layout as a DataFrame (part, families, split_keys, dirs, created_ms, source)."""
-        rows = [(e.part, e.families, e.split_keys, e.dirs, e.created_ms, e.source) for e in self.layout().values()]
-        return self.spark.createDataFrame(rows, _LAYOUT_SCHEMA)
+        """The layout as a DataFrame (part, families, split_keys, created_ms)."""
+        rows = [(e.part, e.families, e.split_keys, e.created_ms) for e in self.layout().values()]
+        return self.spark.createDataFrame(rows, "part string, families array<string>, split_keys array<string>, created_ms bigint")
 
     def parts(self) -> list[str]:
         return sorted(self.layout())
 
+    def own_parts(self) -> list[str]:
+        """The partitions that make up the table: all but snapshots."""
+        return sorted(p for p, e in self.layout().items() if e.source is None)
+
     def exists(self, part: str) -> bool:
-        return part in self.layout()
+        return self.entry(part) is not None
+
+    def files(self, parts: Iterable[str] | None = None) -> dict[str, list[str]]:
+        """The data files of each partition that has any."""
+        return _files(self.spark, self.data, self.part_col, parts)
 
-    # -- lifecycle ---------------------------------------------------------
+    # -- lifecycle ---------------------------------------------------------------
     def create(self, specs: Iterable[tuple[str, list[str], list[str]]]) -> list[str]:
         """Create partitions (part, families, split_keys) that do not exist; returns those created."""
-        specs, now, created = list(specs), int(time.time() * 1000), []
-
-        def change(entries: dict[str, Partition]) -> bool:
-            created.clear()
-            for part, families, splits in specs:
-                if part not in entries:
-                    entries[part] = Partition(part, list(families), list(splits), [], now)
-                    created.append(part)
-            return bool(created)
-
-        self._update(change)
+        now, created = int(time.time() * 1000), []
+        for part, families, splits in specs:
+            if not self.exists(part):
+                self._write_entry(Partition(part, list(families), list(splits), now))
+                created.append(part)
         return created
 
     def ensure(self, part: str, families: list[str], split_keys: list[str] | None = None) -> bool:
@@ -162,36 +193,37 @@ class PartitionedStore:
         in `families` (ValueError otherwise) and leave it unchanged (False)."""
         if self.create([(part, families, list(split_keys or []))]):
             return True
-        missing = [f for f in families if f not in self.layout()[part].families]
+        missing = [f for f in families if f not in self.entry(part).families]
         if missing:
             raise ValueError(f"table {part!r} exists without families {missing}")
         return False
 
     def set_split_keys(self, part: str, split_keys: list[str]) -> bool:
         """Give a partition the split keys for its next load. False if absent."""
-
-        def change(entries: dict[str, Partition]) -> bool:
-            if part in entries:
-                entries[part].split_keys = list(split_keys)
-            return part in entries
-
-        return self._update(change)
+        entry = self.entry(part)
+        if entry:
+            entry.split_keys = list(split_keys)
+            self._write_entry(entry)
+        return entry is not None
 
     def truncate(self, part: str, keep_splits: bool = True) -> bool:
         """Empty a partition, keeping its families (and split keys unless asked). False if absent."""
-
-        def change(entries: dict[str, Partition]) -> bool:
-            if part not in entries:
-                return False
-            e = entries[part]
-            entries[part] = Partition(part, e.families, e.split_keys if keep_splits else [], [], e.created_ms)
-            return True
-
-        return self._update(change)
+        entry = self.entry(part)
+        if entry:
+            self.replace(self._none(), [part])
+            if not keep_splits:
+                self.set_split_keys(part, [])
+        return entry is not None
 
     def drop(self, part: str) -> bool:
-        """Remove a partition and its layout entry. False if absent."""
-        return self._update(lambda entries: entries.pop(part, None) is not None)
+        """Remove a partition's rows and what is known of it. False if absent."""
+        entry = self.entry(part)
+        if entry:
+            if entry.source is None:
+                overwrite_partitions(self._none(), self.data, self.part_col, [part])
+            entry.dropped = True
+            self._write_entry(entry)
+        return entry is not None
 
     def snapshot(self, part: str, name: str, rows: DataFrame | None = None) -> Partition:
         """Copy a partition's rows (or `rows`, its current state) under `name`.
@@ -199,172 +231,113 @@ class PartitionedStore:
         The copy keeps its rows' partition column and is no part of the whole table: it is
         read by its name only, and no later write to the source changes it.
         """
-        e = self.layout().get(part)
-        if e is None:
+        entry = self.entry(part)
+        if entry is None:
             raise ValueError(f"no table {part!r}")
-        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        if self.exists(name):
+            raise ValueError(f"table {name!r} exists")
         rows = self.read([part]) if rows is None else rows
-        rows.select(*self.schema.fieldNames()).write.parquet(folder)
-        copy = Partition(name, e.families, e.split_keys, [folder], int(time.time() * 1000), e.source)
-
-        def change(entries: dict[str, Partition]) -> bool:
-            if name in entries:
-                raise ValueError(f"table {name!r} exists")
-            entries[name] = copy
-            return True
-
-        self._update(change)
+        created = int(time.time() * 1000)
+        rows.select(*self.schema.fieldNames()).write.parquet(self._copy(name, created))
+        copy = Partition(name, entry.families, entry.split_keys, created, part)
+        self._write_entry(copy)
         return copy
 
-    def own_parts(self) -> list[str]:
-        """The partitions that make up the table: all but snapshots."""
-        return sorted(p for p, e in self.layout().items() if e.source == p)
-
-    # -- data --------------------------------------------------------------
-    def attach(self, path: str, parts: Iterable[str], families: list[str] | None = None) -> None:
-        """Register an existing Parquet dataset of this schema as the content of `parts`
-        without copying it; each partition reads only its own rows of it."""
-        self._add_folders(dict.fromkeys(parts, path), families)
-
-    def _add_folders(self, folders: dict[str, str], families: list[str] | None, create_missing: bool = True) -> None:
-        now = int(time.time() * 1000)
+    def _copy(self, name: str, created_ms: int) -> str:
+        return f"{self.root}/snapshots/{quote(name, safe='')}-{created_ms}"
 
-        def change(entries: dict[str, Partition]) -> bool:
-            for part, folder in folders.items():
-                if part in entries or create_missing:
-                    entries.setdefault(part, Partition(part, list(families or []), [], [], now)).dirs.append(folder)
-            return bool(folders)
+    # -- rows ----------------------------------------------------------------------
+    def _none(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
 
-        self._update(change)
+    def _open(self, paths: list[str]) -> DataFrame:
+        return _read_partitions(self.spark, self.data, self.part_col, self.schema, paths)
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """Rows of the given partitions (when None, of the whole table without snapshots).
+        """Rows of the given partitions or snapshots (when None, of the whole table without snapshots).
 
-        Folders shared by several partitions (attached datasets, snapshots)
-        are read once with a filter on the partition column that reaches the
-        Parquet scan.
+        Only the folders of those partitions are listed and read.
         """
-        entries, parts = self.layout(), None if parts is None else set(parts)
-        wanted = [p for p, e in entries.items() if (e.source == p if parts is None else p in parts)]
-        by_dir: dict[str, set[str]] = {}
-        for p in wanted:
-            for d in entries[p].dirs:
-                by_dir.setdefault(d, set()).add(entries[p].source)
-        # Partition folders are read together, and only those asked for.
-        own = sorted(d for d in by_dir if d.rpartition("/")[2].startswith(_PART + "="))
-        groups = [([d], srcs) for d, srcs in sorted(by_dir.items()) if d not in own]
-        if own:
-            groups.append((own, set().union(*(by_dir[d] for d in own))))
-        frames = [
-            self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*dirs)
-            .where(F.col(self.part_col).isin(sorted(srcs)))
-            for dirs, srcs in groups
-        ]
-        if not frames:
-            return self.spark.createDataFrame([], self.schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def _write_folder(self, df: DataFrame) -> dict[str, str]:
-        """Write df into a new folder, one subfolder per partition value; returns part -> subfolder."""
-        folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        (
-            df.select(*[F.col(f.name) for f in self.schema.fields], F.col(self.part_col).alias(_PART))
-            .write.mode("errorifexists")
-            .partitionBy(_PART)
-            .parquet(folder)
-        )
-        unescape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-        out = {}
-        for name in self._children(folder):
-            if name.startswith(_PART + "="):
-                out[unescape(name[len(_PART) + 1 :])] = f"{folder}/{name}"
-        return out
+        if parts is None:
+            return self._open([self.data]) if folders(self.spark, self.data) else self._none()
+        parts = set(parts)
+        rows = read_partitions(self.spark, self.data, self.part_col, self.schema, parts)
+        entries = (self.entry(p) for p in sorted(parts - set(self.files(parts))))
+        copies = [self._copy(e.part, e.created_ms) for e in entries if e and e.source is not None]
+        return rows.unionByName(self.spark.read.schema(self.schema).parquet(*copies)) if copies else rows
+
+    def _shaped(self, df: DataFrame) -> DataFrame:
+        """df with exactly the columns of the table; one that it lacks is null."""
+        have = set(df.columns)
+        return df.select(*[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
 
     def append(self, df: DataFrame, create_missing: bool = True, families: list[str] | None = None) -> list[str]:
-        """Append rows; returns the partitions written.  Partitions without an entry are
-        created with `families` when `create_missing`, else their rows are not made visible."""
-        written = self._write_folder(df)
-        known = self.layout()
-        self._add_folders(written, families, create_missing)
-        return sorted(p for p in written if create_missing or p in known)
+        """Append rows; returns the partitions written.  Partitions that do not exist are created
+        with `families` when `create_missing`, else their rows are left out."""
+        rows = self._shaped(df)
+        if not create_missing:
+            rows = rows.where(F.col(self.part_col).isin(self.own_parts()))
+        before = self.files()
+        _partitioned(rows, self.part_col, self.options, "dynamic").mode("append").parquet(self.data)
+        written = sorted(p for p, names in self.files().items() if names != before.get(p))
+        self.create((p, families or [], []) for p in written)
+        return written
 
     def replace(
         self,
         df: DataFrame,
         parts: Iterable[str],
         families: list[str] | None = None,
-        seen: dict[str, Partition] | None = None,
+        seen: dict[str, list[str]] | None = None,
     ) -> None:
         """Make `df` the whole content of `parts`; a listed part without rows becomes empty.
 
-        df may be computed from the current content of those partitions: their
-        old folders are only dropped from the layout, never deleted.  Folders that other
-        writers append meanwhile stay; `seen` is the layout df was computed from, by
-        default the one at the call.
+        df may be computed from the current content of those partitions.  With `seen`, the files
+        (see files()) that df was computed from, rows of files added since stay too.
         """
-        seen = self.layout() if seen is None else seen
-        parts = set(parts)
+        parts = sorted(set(parts))
         if not parts:
             return
-        written = self._write_folder(df.where(F.col(self.part_col).isin(sorted(parts))))
-        now = int(time.time() * 1000)
-
-        def change(entries: dict[str, Partition]) -> bool:
-            for part in parts:
-                e = entries.get(part) or Partition(part, list(families or []), [], [], now)
-                old = seen[part].dirs if part in seen else []
-                dirs = [written[part]] if part in written else []
-                dirs += [d for d in e.dirs if d not in old]
-                entries[part] = Partition(part, e.families, e.split_keys, dirs, e.created_ms)
-            return True
+        rows = self._shaped(df).where(F.col(self.part_col).isin(parts))
+        if seen is not None:
+            added = [f for p, names in self.files(parts).items() for f in names if f not in seen.get(p, ())]
+            rows = rows.unionByName(self._open(added)) if added else rows
+        overwrite_partitions(rows, self.data, self.part_col, parts, **self.options)
+        self.create((p, families or [], []) for p in parts)
 
-        self._update(change)
-
-
-def cell_schema(value_type: T.DataType = T.StringType()) -> T.StructType:
-    """Stored cells: day, row_key, family, qualifier, ts, value, seq."""
-    return T.StructType(
-        [
-            T.StructField("day", T.StringType()),
-            T.StructField("row_key", T.StringType()),
-            T.StructField("family", T.StringType()),
-            T.StructField("qualifier", T.StringType()),
-            T.StructField("ts", T.LongType()),
-            T.StructField("value", value_type),
-            T.StructField("seq", T.LongType()),
-        ]
-    )
-
-
-TOMBSTONE_SCHEMA = T.StructType(
-    [
-        T.StructField("op", T.StringType()),
-        T.StructField("day", T.StringType()),
-        T.StructField("row_key", T.StringType()),
-        T.StructField("family", T.StringType()),
-        T.StructField("qualifier", T.StringType()),
-        T.StructField("ts", T.LongType()),
-        T.StructField("seq", T.LongType()),
-    ]
-)
 
-INDEX_SCHEMA = T.StructType(
-    [
-        T.StructField(c, T.StringType())
-        for c in ["doc_type", "doc_id", "terminal_id", "row_key", "gps_time", "line_name"]
-    ]
-    + [T.StructField("seq", T.LongType()), T.StructField("deleted", T.BooleanType())]
+def _fields(columns: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+TEXT, NUMBER = T.StringType(), T.LongType()
+
+
+def cell_schema(value_type: T.DataType = TEXT) -> T.StructType:
+    """Stored cells.  seq is the position in the change log; a cell put by a caller carries the
+    position it follows and in `call` a number of its own, which is null for the log's cells."""
+    key = dict.fromkeys(["day", "row_key", "family", "qualifier"], TEXT)
+    return _fields(key | {"ts": NUMBER, "value": value_type, "seq": NUMBER, "call": NUMBER})
+
+
+TOMBSTONE_SCHEMA = _fields(
+    dict.fromkeys(["op", "day", "row_key", "family", "qualifier"], TEXT) | dict.fromkeys(["ts", "seq", "call"], NUMBER)
 )
+_DOCUMENT = dict.fromkeys(["doc_type", "doc_id", "terminal_id", "row_key", "gps_time", "line_name"], TEXT)
+INDEX_SCHEMA = _fields(_DOCUMENT | {"seq": NUMBER, "deleted": T.BooleanType()})
+INDEX_CHANGE_SCHEMA = _fields({"seq": NUMBER} | _DOCUMENT | {"removal": T.BooleanType()})
+
+# Bloom filters let a search for single row keys skip files; they grow with the keys of a file.
+KEY_FILTERS = {"parquet.bloom.filter.enabled#row_key": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 class CellTable:
-    """Day tables of cells with their tombstones; one store partition per day."""
+    """Day tables of cells with their tombstones; one partition per day."""
 
-    def __init__(self, spark: SparkSession, root: str, value_type: T.DataType = T.StringType()):
-        self.cells = PartitionedStore(spark, f"{root}/cells", "day", cell_schema(value_type))
+    def __init__(self, spark: SparkSession, root: str, value_type: T.DataType = TEXT):
+        self.spark = spark
+        self.root = root
+        self.cells = PartitionedStore(spark, f"{root}/cells", "day", cell_schema(value_type), **KEY_FILTERS)
         self.tombstones = PartitionedStore(spark, f"{root}/tombstones", "day", TOMBSTONE_SCHEMA)
 
     def truncate(self, day: str, keep_splits: bool = True) -> bool:
@@ -373,19 +346,38 @@ class CellTable:
         return self.cells.truncate(day, keep_splits)
 
     def drop(self, day: str) -> bool:
-        """Remove a day with its deletes and its layout entry. False if absent."""
+        """Remove a day with its deletes, families and split keys. False if absent."""
         self.tombstones.drop(day)
         return self.cells.drop(day)
 
-
-INDEX_CHANGE_SCHEMA = T.StructType(
-    [T.StructField("seq", T.LongType())]
-    + [
-        T.StructField(c, T.StringType())
-        for c in ["doc_type", "doc_id", "terminal_id", "row_key", "gps_time", "line_name"]
-    ]
-    + [T.StructField("removal", T.BooleanType())]
-)
+    # -- how far the table has been written --------------------------------------------
+    def written(self) -> tuple[int, int]:
+        """The change log's last position in the table, and the newest version any writer stored."""
+        log, calls = (read_note(self.spark, f"{self.root}/written/{w}.json") for w in ("log", "calls"))
+        return log.get("seq", -1), max(log.get("ts", 0), calls.get("ts", 0))
+
+    def append_log(self, cells: DataFrame, tombstones: DataFrame | None = None, families: list[str] | None = None) -> list[str]:
+        """Append what the change log wrote, and note how far the log has come; returns the days written."""
+        counts = []
+        for store, rows in ((self.cells, cells), (self.tombstones, tombstones)):
+            if rows is not None:
+                seen = Observation()
+                days = store.append(rows.observe(seen, F.max("seq").alias("seq"), F.max("ts").alias("ts")), families=families)
+                counts.append((seen.get, days))
+        for seen, _ in counts:
+            self.note_log(seen.get("seq"), seen.get("ts"))
+        return sorted({d for _, days in counts for d in days})
+
+    def note_log(self, seq: int | None, ts: int | None) -> None:
+        """Record that the change log has been applied up to `seq`, with versions up to `ts`."""
+        path = f"{self.root}/written/log.json"
+        old = read_note(self.spark, path)
+        write_note(self.spark, path, {"seq": max(old.get("seq", -1), -1 if seq is None else seq), "ts": max(old.get("ts", 0), ts or 0)})
+
+    def note_call(self, ts: int | None) -> None:
+        """Record the newest version that callers have put."""
+        path = f"{self.root}/written/calls.json"
+        write_note(self.spark, path, {"ts": max(read_note(self.spark, path).get("ts", 0), ts or 0)})
 
 
 def index_changes(spark: SparkSession, root: str) -> PartitionedStore:

@@ -71,17 +71,17 @@ def apply_stream_to_table(
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Append every micro-batch of mutations to the day tables it touches; every
-    `compact_every` epochs the days are compacted."""
+    `compact_every` epochs the days written since are compacted."""
+
+    grown: set[str] = set()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            append_mutations(table, batch)
+            grown.update(append_mutations(table, batch))
             if compact_every and epoch_id % compact_every == compact_every - 1:
-                # Only days with appended folders since their last rewrite.
-                grown = [d for d, e in table.cells.layout().items() if len(e.dirs) > 1 and e.source == d]
-                if grown:
-                    compact_days(table, grown)
+                compact_days(table, sorted(grown))
+                grown.clear()
         finally:
             batch.unpersist()
 

@@ -51,17 +51,17 @@ def test_compaction_leaves_other_regions_alone(spark, tmp_path):
     table = RegionTable(spark, str(tmp_path), ["m"])
     table.append(cells(("a", 1, "old", 9), ("z", 1, "z", 1)))
     assert table.compact() == ["d/0", "d/1"]
-    before = table.compacted.layout()
+    before = table.compacted.files()
     table.append(cells(("a", 1, "new", 2), ("a", 2, "x", 3), ("a", 3, "y", 4)))
     assert table.compact(max_versions=2) == ["d/0"]
-    after = table.compacted.layout()
+    after = table.compacted.files()
     assert after["d/1"] == before["d/1"] and after["d/0"] != before["d/0"]
     assert rows(table.compacted.read().select("row_key", "ts", "value")) == [("a", 2, "x"), ("a", 3, "y"), ("z", 1, "z")]
     table.append(cells(("a", 3, "late", 0)))
     table.compact()
     assert ("a", 3, "late") in rows(table.compacted.read().select("row_key", "ts", "value"))
-    state = table.compacted.layout()
-    assert table.compact() == [] and table.compacted.layout() == state
+    state = table.compacted.files()
+    assert table.compact() == [] and table.compacted.files() == state
 
 
 def test_only_outdated_line_names_are_updated(spark, tmp_path):
@@ -70,12 +70,12 @@ def test_only_outdated_line_names_are_updated(spark, tmp_path):
             ("d1", "c", "t3", "c", "g", "lost", 3, False), ("d2", "b", "t2", "b", "g", "same", 4, False), ("d3", "e", "t1", "e", "g", None, 5, False)]
     store.append(spark.createDataFrame(docs, store.schema))
     lines = spark.createDataFrame([("t1", "new"), ("t2", "same"), ("t3", None)], "terminal_id string, line_name string")
-    before = store.layout()
+    before = store.files()
     assert rows(refresh_line_names(store, lines)) == [("d1", "a", "t1", "old", "new"), ("d3", "e", "t1", None, "new")]
     assert rows(store.read()) == sorted((d[:5] + ("new",) + d[6:] if d[2] == "t1" else d for d in docs), key=repr)
-    state = store.layout()
+    state = store.files()
     assert state["d2"] == before["d2"]
-    assert rows(refresh_line_names(store, lines)) == [] and store.layout() == state
+    assert rows(refresh_line_names(store, lines)) == [] and store.files() == state
 
 
 def test_status_maps_put_and_loaded_scan_alike(spark, tmp_path):

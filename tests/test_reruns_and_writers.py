@@ -44,7 +44,7 @@ def test_two_writers_lose_nothing(spark, tmp_path):
 def test_rows_appended_during_a_compaction_stay(spark, tmp_path):
     table = CellTable(spark, str(tmp_path / "t"))
     append_mutations(table, spark.createDataFrame([put(1, "a")], MUTATION_SCHEMA))
-    seen, rows = table.cells.layout(), table.cells.read()
+    seen, rows = table.cells.files(), table.cells.read()
     append_mutations(table, spark.createDataFrame([put(2, "b")], MUTATION_SCHEMA))
     table.cells.replace(rows, ["20240510"], seen=seen)
     assert keys(table.cells.read()) == ["a", "b"]

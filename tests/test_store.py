@@ -1,6 +1,4 @@
-"""The partitioned store: appends, rewrites, truncate, drop and snapshots never touch old folders."""
-
-import os
+"""The partitioned store: appends, rewrites, truncate, drop and snapshots."""
 
 from pyspark.sql import functions as F
 
@@ -25,10 +23,8 @@ def test_lifecycle(spark, tmp_path):
     # The snapshot keeps the rows it had, with their day unchanged.
     assert [(r.day, r.row_key) for r in t.read(["d1_copy"]).collect()] == [("d1", "k1")]
     # A rewrite computed from the partition's own rows.
-    before = t.layout()["d1"].dirs
     t.replace(t.read(["d1"]).where(F.col("row_key") != "k1"), ["d1"])
     assert [r.row_key for r in t.read(["d1"]).collect()] == ["k3"]
-    assert all(os.path.exists(d.replace("file:", "")) for d in before)
     assert t.truncate("d1") and t.read(["d1"]).count() == 0 and t.layout()["d1"].split_keys == ["k5"]
     assert t.truncate("d1", keep_splits=False) and t.layout()["d1"].split_keys == []
     assert not t.truncate("absent")
@@ -47,17 +43,17 @@ def test_replace_listed_partition_without_rows_becomes_empty(spark, tmp_path):
 
 
 def test_replay_writes_new_state_of_touched_days_only(spark, data_dir, tmp_path):
-    from tessera.plans.writes import attach_gps_cells, replay_mutations
+    from tessera.plans.writes import load_gps_cells, replay_mutations
 
     folder = f"{data_dir}/sf0.001"
-    table = attach_gps_cells(spark, folder, str(tmp_path / "t"))
-    before = table.cells.layout()
+    table = load_gps_cells(spark, folder, str(tmp_path / "t"))
+    before = table.cells.files()
     muts = spark.read.parquet(f"{folder}/cell_mutations.parquet")
     one_day = sorted(before)[0]
     touched = replay_mutations(table, muts.where(F.col("table_name") == one_day))
     assert touched == [one_day]
-    after = table.cells.layout()
-    assert len(after[one_day].dirs) == 1 and after[one_day].dirs != before[one_day].dirs
+    after = table.cells.files()
+    assert not set(after[one_day]) & set(before[one_day])
     for day in before:
         if day != one_day:
-            assert after[day].dirs == before[day].dirs
+            assert after[day] == before[day]

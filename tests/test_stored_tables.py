@@ -54,12 +54,12 @@ def test_folders_of_deletes_merge_and_one_day_opens_its_own_files(spark, tmp_pat
         rows = [(10 * i + d, f"d{d}", "put", f"k{i}", "GPSDATA", "JD", i, "v") for d in range(3)]
         rows.append((10 * i + 5, "d0", "delete_row", f"k{i}", None, None, i, None))
         append_mutations(table, spark.createDataFrame(rows, MUTATION_SCHEMA))
-    assert len(table.tombstones.layout()["d0"].dirs) == 3
+    assert len(table.tombstones.files()["d0"]) == 3
     compact_days(table, table.cells.parts())
-    assert len(table.tombstones.layout()["d0"].dirs) == len(table.cells.layout()["d1"].dirs) == 1
+    assert len(table.tombstones.files()["d0"]) == len(table.cells.files()["d1"]) == 1
     assert current_cells(table, ["d0"]).count() == 0 and current_cells(table, ["d1"]).count() == 3
     opened = table.cells.read(["d1"]).inputFiles()
-    assert opened and all(Path(f).parent.name == "_part=d1" for f in opened)
+    assert opened and all(Path(f).parent.name == "day=d1" for f in opened)
 
 
 def test_replay_shuffles_the_cells_once(spark, tmp_path):
