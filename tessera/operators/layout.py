@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import with_position
+from tessera.operators.ordering import with_position, with_running_total
 from tessera.session import materialize
 
 # Region sizing: 128-byte rows, 256 MiB regions.
@@ -39,6 +39,34 @@ def exact_split_keys(keys: DataFrame, regions: DataFrame) -> DataFrame:
     return firsts.groupBy("day").agg(F.array_sort(F.collect_list("key")).alias("split_keys"))
 
 
+# Bytes a cell takes besides its texts: the version.
+CELL_OVERHEAD = 8
+
+
+def cell_bytes() -> Column:
+    """Size of a cell: the UTF-8 bytes of its key, column and value, plus its version."""
+    texts = [F.octet_length(F.col(c)) for c in ("row_key", "family", "qualifier", "value")]
+    return sum(texts[1:], texts[0]).cast("bigint") + CELL_OVERHEAD
+
+
+def weighted_split_keys(keys: DataFrame, regions: int) -> DataFrame:
+    """Split keys per day that cut it into at most `regions` regions of about equal bytes.
+
+    keys: (day, key, bytes), one row per key.  A key belongs to the share in which the bytes of all
+    smaller keys end, so a region exceeds its share by less than its last key's bytes.  A key
+    that fills several shares leaves them to one region.  Returns (day, split_keys ARRAY ascending).
+    """
+    summed = with_running_total(keys, ["day"], ["key"], "bytes", "_before")
+    totals = keys.groupBy("day").agg(F.sum("bytes").alias("_all"))
+    # totals has one row per day.
+    shares = summed.join(F.broadcast(totals), "day").withColumn("_share", F.expr(f"(_before * {regions}) div _all"))
+    firsts = shares.groupBy("day", "_share").agg(F.min("key").alias("key"))
+    # One row per region.
+    return firsts.groupBy("day").agg(F.array_sort(F.collect_list("key")).alias("_k")).select(
+        "day", F.slice("_k", F.lit(2), F.size("_k")).alias("split_keys")
+    )
+
+
 def sampled_split_keys(keys: DataFrame, n: int, per_region: int = 200, seed: int = 17) -> DataFrame:
     """Approximate split keys per day from a sample of its keys, as a range sort does.
 

@@ -10,6 +10,24 @@ from pyspark.sql import functions as F
 from tessera.session import materialize
 
 
+def with_running_total(df: DataFrame, group_cols: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over the rows before each row in its group, by `order` (a total order).
+
+    As in with_position a large group spans many tasks: each sums its own rows, and one
+    total per (group, task) gives what came before.
+    """
+    n = _default_partitions(df)
+    ranged = df.repartitionByRange(n, *group_cols, *order).withColumn("_pid", F.spark_partition_id())
+    rows = materialize(ranged, "ordered")
+    w = Window.partitionBy(*group_cols, "_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*group_cols, "_pid").agg(F.sum(value).alias("_total"))
+    offsets = totals.select(*group_cols, "_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    # offsets holds one row per (group, task) pair.
+    out = rows.withColumn("_own", F.coalesce(F.sum(value).over(w), F.lit(0))).join(F.broadcast(offsets), [*group_cols, "_pid"])
+    return out.withColumn(name, F.col("_offset") + F.col("_own")).drop("_pid", "_own", "_offset")
+
+
 def _default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

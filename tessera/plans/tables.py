@@ -27,6 +27,8 @@ DROP_DAY = "20240511"
 SAMPLED_REGIONS = 8
 REGION_SPLITS = ["3201300000", "3201460912 12:00:00", "3201600000"]
 FILES_PER_REGION = 4
+# Regions per day in region_balance_report and resplit_day_tables.
+BALANCE_REGIONS = 8
 CELL_OUT = ["day", "row_key", "family", "qualifier", "value", "ts"]
 TABLE_OUT = ["seq", "day", "row_key", "family", "qualifier", "ts", "value"]
 
@@ -83,8 +85,7 @@ def load_cells(
     """Bulk-load the cells of `days` (by default all) into their existing tables: one task per region file, sorted by
     family, row key, qualifier and ts descending, appended as new folders."""
     days = store.own_parts() if days is None else days
-    lay = store.layout_frame().where(F.col("part").isin(days)).select(F.col("part").alias("day"), "split_keys", "families")
-    routed = layout.partition_for_load(cells, lay, files_per_region)
+    routed = layout.partition_for_load(cells, day_layout(store, days), files_per_region)
     return store.append(routed, create_missing=False)
 
 
@@ -178,6 +179,43 @@ def drop_day_table(spark: SparkSession, folder: str, day: str = DROP_DAY) -> Dat
     return table.cells.read().select(*TABLE_OUT)
 
 
+def resplit(table: CellTable, days: list[str], regions: int) -> None:
+    """Cut stored days anew into regions of about equal bytes and rewrite their cells by region."""
+    cells = table.cells.read(days)
+    sizes = cells.groupBy("day", F.col("row_key").alias("key")).agg(F.sum(layout.cell_bytes()).alias("bytes"))
+    for day, splits in layout.weighted_split_keys(materialize(sizes, "key_sizes"), regions).collect():  # one row per day
+        table.cells.set_split_keys(day, splits)
+    table.cells.replace(layout.partition_for_load(cells, day_layout(table.cells, days)), days)
+
+
+def day_layout(store: PartitionedStore, days: list[str]) -> DataFrame:
+    """day, split_keys and families of the given days."""
+    return store.layout_frame().where(F.col("part").isin(days)).select(F.col("part").alias("day"), "split_keys", "families")
+
+
+def region_sizes(table: CellTable, days: list[str]) -> DataFrame:
+    """Per stored day and region: its first key, and its distinct keys, cells and bytes."""
+    # One row per day.
+    splits = F.broadcast(day_layout(table.cells, days).select("day", "split_keys", layout.split_blocks(F.col("split_keys"))))
+    placed = table.cells.read(days).join(splits, "day")
+    region = layout.region_of(F.col("row_key"), F.col("split_keys"), F.col("_blocks"))
+    per_key = placed.groupBy("day", region.alias("region"), "row_key").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum(layout.cell_bytes()).alias("bytes")
+    )
+    return per_key.groupBy("day", "region").agg(
+        F.min("row_key").alias("first_key"), F.count(F.lit(1)).alias("row_keys"), F.sum("cells").alias("cells"), F.sum("bytes").alias("bytes")
+    )
+
+
+def resplit_day_tables(spark: SparkSession, folder: str, regions: int = BALANCE_REGIONS) -> DataFrame:
+    """Cut every stored day, late cells included, into regions of about equal bytes; the regions after."""
+    table = load_gps_cells(spark, folder, fresh_dir(spark, "resplit_day_tables"))
+    table.append_log(read_table(spark, folder, "late_cells").repartitionByRange(*C.ROW), families=DECLARED_FAMILIES)
+    days = table.cells.own_parts()
+    resplit(table, days, regions)
+    return region_sizes(table, days)
+
+
 def split_keys_sampled(spark: SparkSession, folder: str, n: int = SAMPLED_REGIONS) -> DataFrame:
     """Sampled region boundaries for each day, n regions."""
     keys = _lines(spark, folder).select(F.col("file_name").alias("day"), key_text("line").alias("key")).distinct()
@@ -258,10 +296,6 @@ def bulk_load_versioned(spark: SparkSession, folder: str, region_bytes: int = la
     return _load_new_table(spark, out, read_table(spark, folder, "put_batches"), cells, DECLARED_FAMILIES, region_bytes)
 
 
-# Regions per day examined by region_balance_report.
-BALANCE_REGIONS = 8
-
-
 def region_balance_report(spark: SparkSession, folder: str, regions: int = BALANCE_REGIONS) -> DataFrame:
     """Per day and region under exact split keys for `regions` regions: the region's
     first key, its distinct keys and its lines (repeats included).

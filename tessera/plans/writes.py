@@ -230,6 +230,18 @@ def edit_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     return scan_table(table)
 
 
+def write_beside_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Callers put rows into empty day tables before and after the change log writes to them; the
+    latest value of every column after."""
+    table = CellTable(spark, fresh_dir(spark, "write_beside_change_log"))
+    put_cells(table, C.flatten_nested(read_table(spark, folder, "put_batches")), ["put_id", "pos"])
+    stored = read_table(spark, folder, "gps_cells")
+    puts = stored.withColumnRenamed("day", "table_name").withColumn("op", F.lit("put"))
+    append_mutations(table, read_table(spark, folder, "cell_mutations").unionByName(puts))
+    put_cells(table, read_table(spark, folder, "late_cells"), ["seq"])
+    return scan_table(table)
+
+
 # -- puts ----------------------------------------------------------------------
 def _batch_ts(stored: DataFrame) -> int:
     """One batch timestamp later than every stored version."""

@@ -46,7 +46,7 @@ def test_ingest_twice_changes_nothing(spark, tmp_path):
 
 def test_compaction_leaves_other_regions_alone(spark, tmp_path):
     def cells(*values):
-        return spark.createDataFrame([("d", k, "f", "q", ts, v, seq) for k, ts, v, seq in values], cell_schema())
+        return spark.createDataFrame([("d", k, "f", "q", ts, v, seq, None) for k, ts, v, seq in values], cell_schema())
 
     table = RegionTable(spark, str(tmp_path), ["m"])
     table.append(cells(("a", 1, "old", 9), ("z", 1, "z", 1)))

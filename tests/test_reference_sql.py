@@ -6,7 +6,9 @@ import pytest
 
 from oracle import SQL_FOLDER, compare, reference_sql
 
-MODULES = ["cleaning", "enrichment", "indexing", "ingest", "regions", "scans", "tables", "typed", "writes"]
+MODULES = [
+    "cleaning", "enrichment", "indexing", "ingest", "regions", "scans", "sql_access", "summaries", "tables", "typed", "writes",
+]
 
 
 def job(name):
