@@ -7,7 +7,7 @@ import pytest
 from oracle import SQL_FOLDER, compare, reference_sql
 
 MODULES = [
-    "cleaning", "enrichment", "indexing", "ingest", "regions", "scans", "sql_access", "summaries", "tables", "typed", "writes",
+    "cleaning", "enrichment", "indexing", "ingest", "loads", "regions", "scans", "search", "sql_access", "summaries", "tables", "typed", "writes",
 ]
 
 
