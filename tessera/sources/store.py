@@ -11,6 +11,7 @@ rewrite must be read again after it.
 
 from __future__ import annotations
 
+import functools
 import json
 import time
 from collections.abc import Iterable
@@ -26,9 +27,18 @@ EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 # -- small files -----------------------------------------------------------------
+@functools.lru_cache(maxsize=1)
+def _classes(spark: SparkSession):
+    """Hadoop's configuration and the JVM classes for paths, looked up once per session."""
+    jvm = spark.sparkContext._jvm
+    escaping = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return spark.sparkContext._jsc.hadoopConfiguration(), jvm.org.apache.hadoop.fs.Path, jvm.org.apache.hadoop.fs.FileUtil, escaping
+
+
 def _path(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    conf, path_class, _, _ = _classes(spark)
+    p = path_class(path)
+    return p.getFileSystem(conf), p
 
 
 def read_note(spark: SparkSession, path: str) -> dict:
@@ -52,10 +62,18 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
         out.close()
 
 
-def folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in a folder; none when it is absent."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none when it is absent."""
     fs, p = _path(spark, path)
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    if not fs.exists(p):
+        return []
+    paths = _classes(spark)[2].stat2Paths(fs.listStatus(p))
+    return sorted(f.toString().rpartition("/")[2] for f in paths)
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of a dataset's partition folders."""
+    return [name for name in names_in(spark, path) if "=" in name and name[0] not in "._"]
 
 
 # -- tables ----------------------------------------------------------------------
@@ -97,22 +115,19 @@ def _partitioned(rows: DataFrame, part_col: str, options: dict[str, str], overwr
 
 
 def _folder(spark: SparkSession, part_col: str, part: str) -> str:
-    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    return f"{part_col}={escape(part) if part else EMPTY_VALUE}"
+    return f"{part_col}={_classes(spark)[3].escapePathName(part) if part else EMPTY_VALUE}"
 
 
 def _files(spark: SparkSession, path: str, part_col: str, parts: Iterable[str] | None = None) -> dict[str, list[str]]:
     """The data files of each partition that has any."""
-    unescape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
     out, parts = {}, None if parts is None else set(parts)
     for name in folders(spark, path):
         value = name.partition("=")[2]
-        part = "" if value == EMPTY_VALUE else unescape(value)
-        if name.startswith(part_col + "=") and (parts is None or part in parts):
-            fs, p = _path(spark, f"{path}/{name}")
-            names = [s.getPath().toString() for s in fs.listStatus(p) if s.isFile() and s.getPath().getName()[0] not in "._"]
-            if names:
-                out[part] = sorted(names)
+        part = "" if value == EMPTY_VALUE else _classes(spark)[3].unescapePathName(value)
+        if parts is None or part in parts:
+            files = [f"{path}/{name}/{f}" for f in names_in(spark, f"{path}/{name}") if f[0] not in "._"]
+            if files:
+                out[part] = files
     return out
 
 
@@ -154,9 +169,8 @@ class PartitionedStore:
 
     def layout(self) -> dict[str, Partition]:
         """Every partition that exists, with its families and split keys."""
-        fs, p = _path(self.spark, f"{self.root}/tables")
-        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-        found = (self.entry(unquote(n.removesuffix(".json"))) for n in sorted(names) if n.endswith(".json"))
+        names = names_in(self.spark, f"{self.root}/tables")
+        found = (self.entry(unquote(n.removesuffix(".json"))) for n in names if n.endswith(".json"))
         return {e.part: e for e in found if e}
 
     def layout_frame(self) -> DataFrame:
@@ -182,8 +196,9 @@ class PartitionedStore:
     def create(self, specs: Iterable[tuple[str, list[str], list[str]]]) -> list[str]:
         """Create partitions (part, families, split_keys) that do not exist; returns those created."""
         now, created = int(time.time() * 1000), []
+        noted = set(names_in(self.spark, f"{self.root}/tables"))
         for part, families, splits in specs:
-            if not self.exists(part):
+            if self._note(part).rpartition("/")[2] not in noted or not self.exists(part):
                 self._write_entry(Partition(part, list(families), list(splits), now))
                 created.append(part)
         return created

@@ -7,13 +7,13 @@ import pytest
 from oracle import SQL_FOLDER, compare, reference_sql
 
 MODULES = [
-    "cleaning", "enrichment", "indexing", "ingest", "loads", "regions", "scans", "search", "sql_access", "summaries", "tables", "typed", "writes",
+    "cleaning", "enrichment", "indexing", "ingest", "loads", "regions", "scans", "search", "sql_access", "streaming.documents", "summaries", "tables", "typed", "writes",
 ]
 
 
 def job(name):
     for m in MODULES:
-        mod = importlib.import_module(f"tessera.plans.{m}")
+        mod = importlib.import_module(f"tessera.{m if '.' in m else 'plans.' + m}")
         if hasattr(mod, name):
             return getattr(mod, name)
     raise LookupError(name)
