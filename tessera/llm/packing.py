@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.batches import text_bytes, text_slices
+from tessera.operators.ordering import with_running_total
 from tessera.session import materialize
 from tessera.sources.tables import read_table
 
 WINDOW_TOKENS = 2048
 END_ID = 1
+# Sources with a smaller share take turns in one queue, in rounds of some windows.
 MIN_QUEUE_SHARE = 1 / 64
+ROUND_WINDOWS = 4
 CACHED_WORDS = 1_000_000
 WORDS_AT_ONCE = 500
 WORD_END = "</w>"
@@ -57,6 +60,16 @@ class Phase:
         total = self.size * windows
         return total * self.bounds[queue + 1] // self.bounds[-1] - total * self.bounds[queue] // self.bounds[-1]
 
+    def window_of(self, queue: int, token: int) -> int:
+        """The window that takes a token of a queue, counted from the phase's first."""
+        part = self.bounds[queue + 1] - self.bounds[queue]
+        n = min(token * self.bounds[-1] // (part * self.size), self.windows - 1)
+        while self.taken(queue, n) > token:
+            n -= 1
+        while self.taken(queue, n + 1) <= token:
+            n += 1
+        return n
+
 
 def plan_phases(totals: list[int], weights: list[int], size: int = WINDOW_TOKENS) -> list[Phase]:
     """Serve queues in proportion to integer weights until all are empty.
@@ -64,9 +77,9 @@ def plan_phases(totals: list[int], weights: list[int], size: int = WINDOW_TOKENS
     A phase lasts until a queue can't fill its part.  The window in which that happens takes
     what is left there and fills up from the others, largest weight first; then the
     others share the windows.  At most two phases for each queue; only the last window may
-    be short.  A served queue must get a token from every window.
+    be short.  A served queue must get a token from every window, but for the first one.
     """
-    if any(0 < w * size < sum(weights) for w in weights):
+    if any(0 < w * size < sum(weights) for w in weights[1:]):
         raise ValueError("a weight gives less than one token a window")
     left, done, phases, window = list(totals), [0] * len(totals), [], 0
     while sum(left):
@@ -106,21 +119,72 @@ def cut(phases: list[Phase], queue: int, start: int, length: int) -> Iterator[tu
         if inside >= phase.taken(queue, phase.windows):
             k += 1
             continue
-        part = phase.bounds[queue + 1] - phase.bounds[queue]
-        n = min(inside * phase.bounds[-1] // (part * phase.size), phase.windows - 1)
-        while phase.taken(queue, n) > inside:
-            n -= 1
-        while phase.taken(queue, n + 1) <= inside:
-            n += 1
-        while at < end and n < phase.windows:
+        n, held = phase.window_of(queue, inside), phase.taken(queue, phase.windows)
+        while at < end and inside < held:
             first, last = phase.taken(queue, n), phase.taken(queue, n + 1)
+            if last == inside:  # a small queue isn't served in every window
+                n = phase.window_of(queue, inside)
+                continue
             size = min(end - at, last - inside)
-            if size:
-                before = [phase.size * m * phase.bounds[queue] // phase.bounds[-1] for m in (n, n + 1)]
-                yield phase.window + n, before[1] - before[0] + inside - first, size
+            before = [phase.size * m * phase.bounds[queue] // phase.bounds[-1] for m in (n, n + 1)]
+            yield phase.window + n, before[1] - before[0] + inside - first, size
             at, inside, n = at + size, inside + size, n + 1
 
 
+@lru_cache(maxsize=1 << 12)
+def plan_rounds(before: int, own: int, total: int, size: int) -> list[Phase]:
+    """When a source of `own` tokens is served in a queue that it shares with others.
+
+    The queue's `total` tokens are dealt in rounds of `size`, of which each source gets its share; `before`
+    is what the sources before this one hold.  All sources but the first must get a token from every round.
+    """
+    rounds, rest = divmod(total, size)
+    phases = [Phase(0, rounds, (0,), (before, before + own, total), size)] if rounds else []
+    if rest:
+        served = phases[0].taken(0, rounds) if rounds else 0
+        start = before - rounds * size * before // total
+        phases.append(Phase(rounds, 1, (served,), (start, start + own - served, rest), rest))
+    return phases
+
+
+@dataclass(frozen=True)
+class Turns:
+    """How many small sources share one queue.
+
+    Sources of similar size take turns in rounds, long enough for each to be served in every one.  All
+    smaller sources together count as one more source there, and take turns among themselves.
+    levels: lowest bit length of the sizes, tokens of these and all smaller sources, tokens of a round.
+    """
+
+    levels: tuple[tuple[int, int, int], ...]
+
+    @classmethod
+    def plan(cls, tokens: Mapping[int, int], round_size: int) -> Turns:
+        """tokens: by the bit length of a source's size, what all such sources hold."""
+        levels, left = [], dict(tokens)
+        while left:
+            lowest, total = max(1, max(left) - 3), sum(left.values())
+            levels.append((lowest, total, max(round_size, -(-total >> (lowest - 1)))))
+            left = {bits: n for bits, n in left.items() if bits < lowest}
+        return cls(tuple(levels))
+
+    def places(self, before: int, own: int, at: int, n: int) -> Iterator[tuple[int, int]]:
+        """Start and length in the shared queue of n tokens of a source of `own` tokens, from its token `at`.
+
+        before: tokens of all smaller sources.
+        """
+        yield from self._places(next(i for i, x in enumerate(self.levels) if own.bit_length() >= x[0]), before, own, at, n)
+
+    def _places(self, level: int, before: int, own: int, at: int, n: int) -> Iterator[tuple[int, int]]:
+        _, total, size = self.levels[level]
+        for turn, offset, length in cut(plan_rounds(before, own, total, size), 0, at, n):
+            start = turn * size + offset
+            if level:
+                yield from self._places(level - 1, 0, total, start, length)
+            else:
+                yield start, length
+
+
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str):
     """Token ids of texts as packed unsigned numbers, and their type, from a bounded cache of words.
@@ -217,12 +281,14 @@ def pack(
     """Pack all documents into windows of window_tokens tokens, mixed by source.
 
     mixture: whole-number weights of sources, the others following at the end; by default their
-    shares of all tokens, so that all queues end together.  By default a source with under 1/64
-    of the tokens joins the smallest of the others, so there are at most 64 queues.
+    shares of all tokens, so that all end together.  A source with under 1/64 of the tokens gets its
+    share over some windows, four or more, instead of in each, so that its documents aren't cut to shreds.
+    With a mixture, the sources that it lacks take turns like that at the end.
     Returns a row per piece: doc_id, source, start (its document's tokens before it), length,
     ids (little-endian unsigned 32-bit; null without with_ids), ids_crc32, doc_tokens, sequence_id and
     offset.  Every token is in one piece, windows are full except the last, and offsets
-    have no gaps.  A null text is empty and still has its end token; an empty table gives no rows.
+    have no gaps.  A null text is empty and still has its end token; a repeated row is packed each
+    time; an empty table gives no rows.  Other columns are ignored.
     """
     spark = docs.sparkSession
     tokens = materialize(tokenize(docs, vocabulary), "tokens")
@@ -235,28 +301,38 @@ def pack(
         own = by_source.where(F.col("source").isin(list(mixture)))
     names = [r["source"] for r in own.orderBy("n", "source").collect()]
     position = F.array_position(F.array(F.lit(None).cast("string"), *map(F.lit, names)), F.col("source")) - 1
-    others = 1 if names and mixture is None else 0
-    sums = sums.withColumn("queue", F.when(position > 0, position).otherwise(others).cast("int"))
+    sums = sums.withColumn("queue", F.when(position > 0, position).otherwise(0).cast("int"))
     found = {r["queue"]: r["n"] for r in sums.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
     totals = [found.get(i, 0) for i in range(len(names) + 1)]
     weights = totals if mixture is None else [0, *(mixture[s] for s in names)]
     phases = plan_phases(totals, weights, window_tokens)
 
-    earlier = Window.partitionBy("queue").orderBy("chunk", "source").rowsBetween(Window.unboundedPreceding, -1)
+    # Where each source stands among those that take turns, and each chunk in its source.
+    sharing = by_source.where(~F.col("source").isin(names)) if names else by_source
+    sizes = sharing.groupBy(F.length(F.bin("n")).alias("bits")).agg(F.sum("n")).collect()  # at most 63 rows
+    turns = Turns.plan(dict(map(tuple, sizes)), ROUND_WINDOWS * window_tokens)
+    sharing = with_running_total(sharing, [], ["n", "source"], "n", "smaller").withColumnRenamed("n", "own")
+    earlier = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select("source", "chunk", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    placed = tokens.join(starts, ["source", "chunk"]).select(
-        "doc_id", "source", "queue", (F.col("first") + F.col("before")).alias("at"), "doc_tokens", "ids"
+    placed = tokens.join(starts.join(sharing, "source", "left"), ["source", "chunk"]).select(
+        "doc_id", "source", "queue", (F.col("first") + F.col("before")).alias("at"), "doc_tokens", "ids", "smaller", "own"
     )
+
+    def pieces(queue: int, at: int, n: int, smaller: int, own: int) -> Iterator[tuple[int, int, int]]:
+        for start, size in [(at, n)] if queue else turns.places(smaller, own, at, n):
+            yield from cut(phases, queue, start, size)
+
     names_out = ["doc_id", "source", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "ids"):
             rows, places = [], []
-            columns = [part.column(c).to_pylist() for c in ("queue", "at", "doc_tokens", "ids")]
-            for row, (queue, at, n, packed) in enumerate(zip(*columns, strict=True)):
+            columns = [part.column(c).to_pylist() for c in ("queue", "at", "doc_tokens", "smaller", "own", "ids")]
+            for row, (*place, packed) in enumerate(zip(*columns, strict=True)):
+                n = place[2]
                 ids = memoryview(np.frombuffer(packed, f"<u{len(packed) // n}").astype("<u4").tobytes())
                 start = 0
-                for window, offset, size in cut(phases, queue, at, n):
+                for window, offset, size in pieces(*place):
                     piece = ids[4 * start : 4 * (start + size)]
                     rows.append((start, size, bytes(piece) if with_ids else None, zlib.crc32(piece), n, window, offset))
                     places.append(row)

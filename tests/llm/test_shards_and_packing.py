@@ -47,7 +47,7 @@ def test_mixture_holds_in_every_window_until_a_source_ends():
         taken = [phases[0].taken(q, window + 1) - phases[0].taken(q, window) for q in (0, 1)]
         assert abs(taken[0] - 62.5) <= 1 and sum(taken) == 100
     with pytest.raises(ValueError):
-        packing.plan_phases([10, 10], [1, 1000], 100)
+        packing.plan_phases([10, 10], [1000, 1], 100)
 
 
 @pytest.mark.parametrize("mixture", [None, {"s1": 3, "": 1}, {"absent": 1}])
@@ -69,6 +69,37 @@ def test_packed_tokens_make_up_the_documents(spark, odd_docs, mixture):
         assert sum(n for _, n in parts) == 64 or i == max(windows)
 
 
+def test_many_small_sources_keep_their_shares(spark):
+    rng = random.Random(9)
+    # Made-up texts: one source holds a third of them, 100 others share the rest.
+    rows = [(i, "a b c " * rng.randint(20, 60), f"s{rng.randrange(100)}" if i % 3 else "big") for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(5)
+    pieces = packing.pack(docs, packing.read_vocabulary(), window_tokens=256, with_ids=False).toPandas()
+    shares = pieces.groupby("source").length.sum() / pieces.length.sum()
+    for first in range(0, int(pieces.sequence_id.max()) - 50, 50):
+        part = pieces[(pieces.sequence_id >= first) & (pieces.sequence_id < first + 50)]
+        got = part.groupby("source").length.sum() / part.length.sum()
+        assert len(got) == 101 and (abs(got / shares - 1) < 0.2).all()
+
+
+def test_turns_place_every_token_once():
+    rng = random.Random(10)
+    for _ in range(200):
+        sources = sorted(rng.choice([1, 2, rng.randint(1, 50), rng.randint(1, 5000)]) for _ in range(rng.randint(1, 60)))
+        bits, seen, before = {}, [], 0
+        for own in sources:
+            bits[own.bit_length()] = bits.get(own.bit_length(), 0) + own
+        turns = packing.Turns.plan(bits, 64)
+        for own in sources:
+            at = 0
+            while at < own:
+                n = min(own - at, rng.randint(1, 70))
+                seen += [start + i for start, size in turns.places(before, own, at, n) for i in range(size)]
+                at += n
+            before += own
+        assert sorted(seen) == list(range(sum(sources)))
+
+
 def test_packing_nothing(spark, odd_docs):
     assert packing.pack(odd_docs.limit(0), packing.read_vocabulary()).count() == 0
 
