@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import text_slices
@@ -21,7 +21,8 @@ from tessera.session import materialize
 from tessera.sources.tables import read_table
 
 GRAM_BYTES = 5
-MIN_RATE = 1e-5
+# Labelled documents per language that the filters learn from; every n-gram of theirs counts.
+LEARNED_DOCUMENTS = 5_000
 PROBES = 3
 SLOTS_PER_GRAM = 16
 MIN_SCORE = 0.2
@@ -83,11 +84,11 @@ class LanguageFilters:
         return np.clip((raw - rates) / np.maximum(1 - rates, 1e-9), 0, 1)
 
 
-def learn_filters(docs: DataFrame, min_rate: float = MIN_RATE) -> LanguageFilters:
-    """Filters of the n-grams that make up at least min_rate of a language's text.
+def learn_filters(docs: DataFrame, max_documents: int = LEARNED_DOCUMENTS) -> LanguageFilters:
+    """Filters of all n-grams of a language's labelled documents.
 
-    docs: text and lang; rows where either is null teach nothing.  All texts are counted.
-    A language has at most 1 / min_rate n-grams above that rate, which bounds the filters.
+    docs: text and lang; rows where either is null teach nothing.  Of a language with more than
+    max_documents different texts, those with the smallest hashes are taken, whole.  This bounds the filters.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,12 +120,16 @@ def learn_filters(docs: DataFrame, min_rate: float = MIN_RATE) -> LanguageFilter
             yield rows(lang)
 
     known = docs.select("text", F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
+    hashed = known.withColumn("hash", F.xxhash64("text"))
+    # The window keeps max_documents hashes per language and task before it shuffles; texts stay where they are.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = hashed.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= max_documents)
+    limits = chosen.groupBy("lang").agg(F.max("hash").alias("last"))  # a row per language
+    known = hashed.join(F.broadcast(limits), "lang").where(F.col("hash") <= F.col("last")).select("text", "lang")
     counts = known.mapInArrow(run, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = materialize(counts, "language-grams")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    common = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= min_rate * F.col("total"))  # a row per language
-    found = common.select("lang", "gram", "total").toPandas()  # at most 1 / min_rate rows per language
-    sizes = found.groupby("lang").agg(total=("total", "first"), grams=("gram", "size")).reset_index()
+    found = counts.toPandas()  # the n-grams of at most max_documents texts per language
+    sizes = found.groupby("lang").agg(total=("n", "sum"), grams=("gram", "size")).reset_index()
     sizes = sizes.sort_values(["total", "lang"], ascending=[False, True])
     slots = 1 << int(SLOTS_PER_GRAM * max(sizes["grams"], default=1)).bit_length()
     masks = np.zeros((slots, -(-max(len(sizes), 1) // 8)), np.uint8)
@@ -141,9 +146,10 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     score is the share of the text's n-grams in the predicted language's filter, corrected
     for false positives.  The most frequent language wins ties, and so names a text too
     short for an n-gram, with score 0.  A null text, one without a letter, and any text when
-    no language was learned are `und` with score 0.
+    no language was learned are `und` with score 0.  A repeated row is predicted each time; an empty
+    table gives no rows.  Other columns are ignored.
     """
-    # Bounded by 1 / min_rate n-grams per language.
+    # Bounded by the number of documents learned from.
     shared = docs.sparkSession.sparkContext.broadcast((filters.languages, filters.masks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,9 @@
 """Personal data in texts, and the words around it that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.  Words that
-keep company with one such value, and hardly occur without it, reveal it even after it is
+share their texts with one such value, and hardly occur without it, reveal it even after it is
 masked: their pointwise mutual information with the value comes close to the value's whole
-information content.  Those words are masked too.
+information content.  Those words are masked too, wherever they stand.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ from tessera.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-CONTEXT_WORDS = 8
-MIN_CONTEXTS = 3
+# A word proves nothing until it stands with a value in so many different texts, copies aside.
+MIN_TEXTS = 3
 DISCLOSURE = 0.8
 FILTER_BITS = 1 << 23
 
@@ -36,6 +37,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\W_]+")
+_MARKS = str.maketrans(dict.fromkeys("«»‹›“”„‘’‚–—…¿¡、。，", " "))
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
@@ -73,64 +75,59 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _context(text: str, start: int, end: int, taken: list[tuple[int, int, int]]) -> list[tuple[str, int, int]]:
-    """The CONTEXT_WORDS words before and after a span that are in no span themselves."""
-    reach = 40 * CONTEXT_WORDS  # how far words are looked for; a longer word can't be one of language
-    before = [m for m in _WORD.finditer(text, max(0, start - reach), start)][-CONTEXT_WORDS:]
-    after = [m for m, _ in zip(_WORD.finditer(text, end, min(len(text), end + reach)), range(CONTEXT_WORDS), strict=False)]
-    return [
-        (m[0].lower(), m.start(), m.end())
-        for m in before + after
-        if not any(a < m.end() and m.start() < b for a, _, b in taken)
-    ]
+def _free_words(text: str, spans: list[tuple[int, int, int]]) -> list[str]:
+    """The words of a text that are in none of its spans, in lower case."""
+    words, at = [], 0
+    for start, _, end in [*spans, (len(text), 0, len(text))]:
+        if start > at:
+            words += _WORD.findall(text[at:start].lower())
+        at = max(at, end)
+    return words
 
 
 _SPANS = "array<struct<start: bigint, kind: string, end: bigint>>"
-_NEAR = "array<struct<entity: bigint, context: bigint, term: bigint, start: bigint, end: bigint>>"
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash, spans of personal data, and the words near them, of every whole text."""
+    """doc_id, text_hash and the spans of personal data of every whole text.
+
+    A text with such data also has its entities (hashes of the different values), its terms (hashes
+    of the different words outside the spans) and a signature that its near copies mostly share.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
-    near_type = pa.list_(pa.struct([(c, pa.int64()) for c in ("entity", "context", "term", "start", "end")]))
-
-    def signed(value: bytes) -> int:
-        return int.from_bytes(xxhash.xxh64_digest(value), "little", signed=True)
-
-    def near(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
-        rows = []
-        for start, what, end in spans:
-            value = text[start:end].lower() if what < 2 else "".join(map(str, _digits(text[start:end])))
-            words = _context(text, start, end, spans)
-            context = signed(" ".join(w for w, _, _ in words).encode())
-            terms = word_hashes([w.encode() for w, _, _ in words])[0].view(np.int64).tolist() if words else []
-            entity = signed(f"{KINDS[what]}:{value}".encode())
-            rows += [(entity, context, t, a, b) for t, (_, a, b) in zip(terms, words, strict=True)]
-        return rows
+    codes = pa.list_(pa.int64())
+
+    def entity(text: str, what: int) -> int:
+        value = text.lower() if what < 2 else "".join(map(str, _digits(text)))
+        return int.from_bytes(xxhash.xxh64_digest(f"{KINDS[what]}:{value}".encode()), "little", signed=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             texts = [t or "" for t in part.column("text").to_pylist()]
             spans = [base_spans(t) for t in texts]
             rows = [[{"start": a, "kind": KINDS[k], "end": b} for a, k, b in s] for s in spans]
-            nears = [
-                [dict(zip(("entity", "context", "term", "start", "end"), r, strict=True)) for r in near(t, s)]
-                for t, s in zip(texts, spans, strict=True)
-            ]
+            entities, terms, signatures = [], [], []
+            for text, own in zip(texts, spans, strict=True):
+                entities.append(sorted({entity(text[a:b], k) for a, k, b in own}))
+                words = word_hashes([" ".join(_free_words(text, own)).encode()])[0] if own else np.zeros(0, np.uint64)
+                terms.append(np.unique(words.view(np.int64)))
+                runs = words[:-2] + words[1:-1] * np.uint64(3) + words[2:] * np.uint64(5)
+                signatures.append(int(runs.view(np.int64).min()) if len(runs) else len(words))
             same = part.select(["doc_id", "text_hash"]).columns
             yield pa.record_batch(
-                [*same, pa.array(rows, span_type), pa.array(nears, near_type)],
-                names=["doc_id", "text_hash", "spans", "near"],
+                [*same, pa.array(rows, span_type), pa.array(entities, codes), pa.array(terms, codes), pa.array(signatures, pa.int64())],
+                names=["doc_id", "text_hash", "spans", "entities", "terms", "signature"],
             )
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(run, f"doc_id {kind}, text_hash bigint, spans {_SPANS}, near {_NEAR}")
+    return rows.mapInArrow(
+        run, f"doc_id {kind}, text_hash bigint, spans {_SPANS}, entities array<bigint>, terms array<bigint>, signature bigint"
+    )
 
 
-def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """term and n, the number of documents that hold it, for every term of `terms`."""
-    # A bit map of fixed size lets through all wanted words and few others; the join settles the rest.
+def _term_filter(terms: DataFrame) -> Broadcast:
+    """A bit map of fixed size that lets through all words of `terms` and few others."""
     slot = F.pmod("term", F.lit(FILTER_BITS)) + 1  # Spark numbers the bits of its maps from 1
     maps = (
         terms.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
@@ -141,16 +138,25 @@ def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
     for r in maps:
         at = (r["bucket"] - 1) * len(r["bits"])
         wanted[at : at + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    return terms.sparkSession.sparkContext.broadcast(wanted)
+
+
+def _wanted_words(texts: list[str], bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every word that the filter lets through."""
+    codes, counts = word_hashes([t.lower().translate(_MARKS).encode() for t in texts], letters_only=True)
+    slots = codes.view(np.int64) % FILTER_BITS
+    own = np.flatnonzero((bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1)
+    return np.repeat(np.arange(len(counts)), counts)[own], codes[own]
+
+
+def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """term and n, the number of documents that hold it, for every term of `terms`."""
+    shared = _term_filter(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for part in text_slices(batches):
-            codes, counts = word_hashes([(t or "").lower().encode() for t in part.column("text").to_pylist()], letters_only=True)
-            slots = codes.view(np.int64) % FILTER_BITS
-            own = np.flatnonzero((bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1)
-            text = np.repeat(np.arange(len(counts)), counts)[own]
-            pairs = np.unique(np.stack([text.astype(np.uint64), codes[own]]), axis=1) if len(own) else np.zeros((2, 0), np.uint64)
+            text, codes = _wanted_words([t or "" for t in part.column("text").to_pylist()], shared.value)
+            pairs = np.unique(np.stack([text.astype(np.uint64), codes]), axis=1) if len(codes) else np.zeros((2, 0), np.uint64)
             terms, n = np.unique(pairs[1], return_counts=True)
             yield pa.record_batch([pa.array(terms.view(np.int64)), pa.array(n, pa.int64())], names=["term", "n"])
 
@@ -158,44 +164,74 @@ def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return terms.join(found, "term")
 
 
+def _places(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """doc_id, text_hash, start and end of every word of `terms` in every text."""
+    shared = _term_filter(terms)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            texts = [t or "" for t in part.column("text").to_pylist()]
+            rows = []
+            for i in np.unique(_wanted_words(texts, shared.value)[0]).tolist():
+                words = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(texts[i])]
+                codes = word_hashes([w.encode() for w, _, _ in words])[0].view(np.int64)
+                slots = codes % FILTER_BITS
+                hits = np.flatnonzero((shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1).tolist()
+                rows += [(i, int(codes[j]), *words[j][1:]) for j in hits]
+            which, *columns = zip(*rows, strict=True) if rows else ((), (), (), ())
+            same = part.select(["doc_id", "text_hash"]).take(pa.array(which, pa.int64()))
+            yield pa.record_batch([*same.columns, *(pa.array(c, pa.int64()) for c in columns)], names=["doc_id", "text_hash", "term", "start", "end"])
+
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    found = rows.mapInArrow(run, f"doc_id {kind}, text_hash bigint, term bigint, start bigint, end bigint")
+    return found.join(terms, "term", "left_semi")
+
+
 def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
-    """entity and term for every word that gives a piece of personal data away.
+    """Every word (term) that gives a piece of personal data away.
 
-    A word counts if it stands near the value in at least MIN_CONTEXTS different contexts, so
-    copies of one text prove nothing, and if its mutual information with the value is
-    at least DISCLOSURE of the value's own information.
+    A word counts if it shares at least MIN_TEXTS different texts with the value, not counting near
+    copies, and if its mutual information with the value is at least DISCLOSURE of the value's
+    own information.  Equal texts are counted together before words and values are paired.
     """
-    near = scanned.select("doc_id", "text_hash", F.explode("near").alias("x")).select("doc_id", "text_hash", "x.*")
-    both = near.groupBy("entity", "term").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id", "text_hash").alias("n_both")
+    n = float(scanned.count())
+    marked = scanned.where(F.size("entities") > 0)
+    texts = marked.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("entities", "terms", "signature")])
+    texts = materialize(texts, "texts_with_data")
+    different = F.count_distinct("signature")
+    by_entity = texts.select("copies", "signature", F.explode("entities").alias("entity")).groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"), different.alias("different")
+    )
+    known = materialize(by_entity.where(F.col("different") >= MIN_TEXTS).drop("different"), "entities")
+    # Most values stand in one text or its copies: only texts with others are paired.
+    kept = texts.select("copies", "signature", "terms", F.explode("entities").alias("entity")).join(known, "entity")
+    both = kept.select("entity", "n_entity", "copies", "signature", F.explode("terms").alias("term")).groupBy("entity", "n_entity", "term").agg(
+        F.sum("copies").alias("n_both"), F.count(F.lit(1)).alias("texts"), different.alias("different")
     )
-    often = materialize(both.where(F.col("contexts") >= MIN_CONTEXTS), "terms")
+    often = materialize(both.where((F.col("different") >= MIN_TEXTS) & (2 * F.col("different") >= F.col("texts"))), "terms")
     with_term = _documents_with(docs, often.select("term").distinct()).withColumnRenamed("n", "n_term")
-    with_entity = near.groupBy("entity").agg(F.count_distinct("doc_id", "text_hash").alias("n_entity"))
-    n = scanned.count()
-    shared = F.log(F.col("n_both") * F.lit(float(n)) / (F.col("n_term") * F.col("n_entity")))
-    known = often.join(with_term, "term").join(with_entity, "entity")
-    return known.where(shared >= DISCLOSURE * F.log(F.lit(float(n)) / F.col("n_entity"))).select("entity", "term")
+    shared = F.log(F.col("n_both") * F.lit(n) / (F.col("n_term") * F.col("n_entity")))
+    found = often.join(with_term, "term").where(shared >= DISCLOSURE * F.log(F.lit(n) / F.col("n_entity")))
+    return found.select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans to mask in every whole text.
 
-    Returns doc_id, text_hash, spans (personal data) and term_spans (words that reveal it), each
-    an array of start, kind and end in code points.  A null text is empty and has none.
+    Returns doc_id, text_hash, spans (personal data) and term_spans (words that reveal it, in whatever
+    text they stand), each an array of start, kind and end in code points.  A null text is empty and
+    has none; a repeated row has its own row; an empty table gives no rows.  Other columns are ignored.
     """
     scanned = materialize(scan(docs), "personal-data")
-    revealing = revealing_terms(docs, scanned)
-    near = scanned.select("doc_id", "text_hash", F.explode("near").alias("x")).select("doc_id", "text_hash", "x.*")
-    added = (
-        near.join(revealing, ["entity", "term"])
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-        .agg(F.array_sort(F.collect_set(F.struct("start", F.lit(TERM).alias("kind"), "end"))).alias("term_spans"))
+    places = _places(docs, materialize(revealing_terms(docs, scanned), "revealing_terms"))
+    added = places.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.array_sort(F.collect_set(F.struct("start", F.lit(TERM).alias("kind"), "end"))).alias("term_spans")
     )
     same = scanned["doc_id"].eqNullSafe(added["_id"]) & (scanned["text_hash"] == added["_hash"])
-    empty = F.array().cast(_SPANS)
+    apart = F.filter("term_spans", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     return scanned.join(added, same, "left").select(
-        "doc_id", "text_hash", "spans", F.coalesce("term_spans", empty).alias("term_spans")
+        "doc_id", "text_hash", "spans", F.coalesce(apart, F.array().cast(_SPANS)).alias("term_spans")
     )
 
 
@@ -212,7 +248,8 @@ def _mask(text: str, spans: list[dict]) -> str:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with personal data, and words that reveal it, generalised to their kind.
 
-    All rows and columns stay; n_chars, if there, is counted anew where a text changed.
+    All rows and columns stay, null texts and repeated rows too; n_chars, if there, is counted anew where a
+    text changed.
     """
     found = find_personal_data(docs).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.concat("spans", "term_spans").alias("_spans")

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tessera.llm import decontamination, language, lm_scoring
@@ -30,6 +31,19 @@ def test_languages_of_held_out_documents(spark, corpus):
     assert got == {1: ("und", 0), 2: ("und", 0), 3: ("xx", 0), 4: ("xx", 0), None: ("xx", 1), 6: ("xx", 1)}
 
 
+def test_every_gram_of_the_learned_texts_counts(spark):
+    rows = [("yy", "lo mi na " * 3000), ("yy", "qvzzk"), ("xx", "ta ke ri " * 3000), ("xx", None), (None, "wxqqj")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    filters = language.learn_filters(docs)
+    asked = spark.createDataFrame([(1, "qvzzk"), (2, "wxqqj"), (3, "ta ke"), (3, "ta ke")], "doc_id bigint, text string")
+    got = {(r.doc_id, r.lang_pred, round(r.score, 2)) for r in language.identify(asked, filters).collect()}
+    assert {(1, "yy", 1.0), (3, "xx", 1.0)} < got and all(score == 0 for i, _, score in got if i == 2)
+    # Of many texts a bounded number is learned from.
+    many = spark.createDataFrame([("xx", f"word{chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(300)], "lang string, text string")
+    few, all_of_them = (np.unpackbits(language.learn_filters(many, n).masks).sum() for n in (10, 300))
+    assert few < all_of_them
+
+
 def test_unknown_languages_go(spark, corpus):
     more = spark.createDataFrame([(900, "жуки " * 9, None), (901, None, None), (None, "kato rimu sen", "xx")], corpus.schema)
     kept = language.keep_identified(corpus.union(more))

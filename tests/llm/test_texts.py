@@ -60,6 +60,23 @@ def test_words_that_reveal_an_address_are_masked_too(letters):
     assert all("[" not in r.text for r in masked.where("doc_id between 5 and 59").collect())
 
 
+def test_a_name_is_masked_wherever_it_stands(spark):
+    """Invented texts: a rare name far from the address in some, alone in others; near copies prove nothing."""
+    rng = random.Random(11)
+    words = lambda n: " ".join("".join(rng.choices("ka to ri mu sen lo pa vi".split(), k=3)) for _ in range(n))
+    rows = [f"Zorbella {words(50)} zor@example.com" for _ in range(6)] + [f"{words(20)} «Zorbella» {words(9)}"]
+    copy = words(60).split()
+    for i in range(20):
+        changed = [*copy[:i], words(1), *copy[i + 1 :]]
+        rows.append(" ".join(changed) + " copied@example.com")
+    rows += [words(40) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    masked = [r.text for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert not any("Zorbella" in t or "@" in t for t in masked) and "«[TERM]»" not in masked[0]
+    assert sum("[TERM]" in t for t in masked) == 7 and all("[TERM]" in t for t in masked[:7])
+    assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
 def test_repeats_agree_with_all_windows(spark):
     rng = random.Random(7)
     base = "".join(rng.choices("abcdefgh é", k=900))
