@@ -214,19 +214,22 @@ def _encoder(vocabulary: str):
         known.update((w, packed[a:b]) for w, a, b in zip(words, [0, *ends], ends, strict=False))
 
     def learn(new: set[bytes]) -> None:
-        cores = {}
+        cores, needed = {}, set()
         for word in new:
             core = word.rstrip(PUNCTUATION)
-            if b"<|" not in word and core.decode()[-1:].lower().isalpha():
+            if len(core) < len(word) and b"<|" not in word and core.decode()[-1:].lower().isalpha():
                 cores[word] = core, word[len(core) :]
-        needed = new.difference(cores).union(*cores.values()).difference(known, [b""])
+                needed.update(cores[word])
+            else:
+                needed.add(word)
+        needed.difference_update(known.keys() & needed)
         letters = [w for w in needed if w.decode().isalpha()]
         others = list(needed.difference(letters))
         for i in range(0, len(letters), WORDS_AT_ONCE):
             encode_together(letters[i : i + WORDS_AT_ONCE])
         for i in range(0, len(others), WORDS_AT_ONCE):
             encode_alone(others[i : i + WORDS_AT_ONCE])
-        known.update((word, known[core] + known.get(tail, b"")) for word, (core, tail) in cores.items())
+        known.update((word, known[core] + known[tail]) for word, (core, tail) in cores.items())
 
     def encode(texts: list[bytes]) -> list[bytes]:
         # Special tokens keep their case: only as written do they stand for themselves.
