@@ -33,18 +33,26 @@ def parsed_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_days(fixes: DataFrame) -> DataFrame:
-    """Number each day's fixes in clean order (pos from 1) and render the clean line."""
+    """Number each day's fixes in clean order (pos from 1) and render the clean line.
+
+    from_day, where fixes lack it, is their day.
+    """
+    if "from_day" not in fixes.columns:
+        fixes = fixes.withColumn("from_day", F.col("day"))
     ranked = with_position(fixes, ["day"], gps.clean_order(), name="pos")
     return ranked.withColumn("line", gps.clean_line(ranked)).select(*CLEAN_SCHEMA.fieldNames())
 
 
-def write_day_files(clean: DataFrame, path: str, days: list[str], files_per_day: int = 1) -> None:
-    """Write clean lines as text, one folder per day, in pos order.  The folders of `days` are replaced.
+def write_day_files(clean: DataFrame, path: str, days: list[str] | None = None, files_per_day: int = 1) -> None:
+    """Write clean lines as text, one folder per day, in pos order.  The folders of `days`, by default
+    those that occur, are replaced.
 
     With files_per_day=1 each day is one file (one writer task per day);
     larger values range-split a day into that many ordered part files, whose
     names sort in line order.
     """
+    if days is None:
+        days = [r[0] for r in clean.select("day").distinct().collect()]
     if files_per_day == 1:
         parts = clean.repartition(F.col("day"))
     else:

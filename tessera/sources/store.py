@@ -85,13 +85,13 @@ def overwrite_partitions(rows: DataFrame, path: str, part_col: str, parts: Itera
     spark, parts = rows.sparkSession, set(parts)
     before = _files(spark, path, part_col, parts)
     _partitioned(rows, part_col, options, "dynamic").mode("overwrite").format(format).save(path)
-    after = _files(spark, path, part_col, before)
-    for part in before:
-        if set(before[part]) & set(after.get(part, ())):
-            # No row came for this folder, so Spark left it alone: overwrite it with no files at all.
-            nothing = spark.createDataFrame([], "value string, part string")
-            folder = f"{path}/{_folder(spark, part_col, part)}"
-            _partitioned(nothing, "part", {}, "static").mode("overwrite").format(format).save(folder)
+    after = _files(spark, path, part_col)
+    # Where no row came for a folder, Spark left it alone: overwrite it with no files at all.
+    stale = [part for part in before if set(before[part]) & set(after.get(part, ()))]
+    nothing = spark.createDataFrame([], "value string, part string")
+    emptied = [path] if stale and len(stale) == len(after) else [f"{path}/{_folder(spark, part_col, p)}" for p in stale]
+    for folder in emptied:
+        _partitioned(nothing, "part", {}, "static").mode("overwrite").format(format).save(folder)
 
 
 def read_partitions(spark: SparkSession, path: str, part_col: str, schema: T.StructType, parts: Iterable[str]) -> DataFrame:

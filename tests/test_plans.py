@@ -1,7 +1,6 @@
 """Plans keep filters at the scan, broadcast only the reduced dimension, cut version
 histories before the shuffle, and write ordered files."""
 
-from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -60,8 +59,8 @@ def test_bulk_load_files_hold_one_sorted_region(spark, data_dir, tmp_path):
 
     load_cells(t, cells, files_per_region=2)
     seen = 0
-    for folder in {d for e in t.layout().values() for d in e.dirs}:
-        for f in Path(folder.replace("file:", "")).rglob("*.parquet"):
+    for files in t.files().values():
+        for f in files:
             rows = pq.read_table(f).to_pylist()
             if not rows:
                 continue
