@@ -213,6 +213,24 @@ def delete_by_shape(cells: DataFrame, requests: DataFrame) -> DataFrame:
     return remove_covered(cells, requests_as_tombstones(requests, AFTER_ALL))
 
 
+def covering_request(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add req_id: the lowest among the delete requests that cover a cell, NULL when none does.
+
+    requests: req_id, day, row_key, family, qualifier, ts; what follows the first NULL of the last three is
+    ignored.  They collapse to one record per row, so the cells are joined once.
+    """
+    fam, qual = F.col("family"), F.col("qualifier")
+    no_text, no_ts = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    qualifier = F.when(fam.isNotNull(), qual)
+    level = [fam, qualifier.alias("qualifier"), F.when(qualifier.isNotNull(), F.col("ts")).alias("ts")]
+    lowest = requests.select("req_id", *ROW, F.struct(*level).alias("key")).groupBy(*ROW, "key").agg(F.min("req_id").alias("value"))
+    rows = lowest.groupBy(*ROW).agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("_requests"))
+    levels = [(no_text, no_text, no_ts), (fam, no_text, no_ts), (fam, qual, no_ts), (fam, qual, F.col("ts"))]
+    keys = [F.struct(f.alias("family"), q.alias("qualifier"), t.alias("ts")) for f, q, t in levels]
+    req_id = F.least(*[F.try_element_at("_requests", k) for k in keys])
+    return cells.join(rows, ROW, "left").select(*cells.columns, req_id.alias("req_id"))
+
+
 # -- ordered mutations ----------------------------------------------------------
 DELETE_OPS = ("delete_row", "delete_family", "delete_column", "delete_version")
 # A write order later than that of every cell.

@@ -37,6 +37,16 @@ def _norm(v):
     return v
 
 
+def _without_fractions(row: tuple) -> str:
+    return repr([v for v in row if not isinstance(v, float)])
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    """Equal but for the last digits of sums taken in another order."""
+    both = zip(a, b, strict=True)
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-8) if isinstance(x, float) and isinstance(y, float) else x == y for x, y in both)
+
+
 def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(_norm(x) for x in r) for r in df.collect()]
 
@@ -51,6 +61,8 @@ def compare(df: DataFrame, folder: str, sql: str) -> str | None:
     a, b = Counter(s_rows), Counter(d_rows)
     if a == b:
         return None
-    only_s = list((a - b).elements())[:3]
-    only_d = list((b - a).elements())[:3]
+    only_s, only_d = (sorted(x.elements(), key=_without_fractions) for x in (a - b, b - a))
+    if len(only_s) == len(only_d) and all(map(_close, only_s, only_d)):
+        return None
+    only_s, only_d = only_s[:3], only_d[:3]
     return f"{len(s_rows)} vs {len(d_rows)} rows; only spark {only_s}; only sql {only_d}"

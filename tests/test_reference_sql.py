@@ -7,7 +7,7 @@ import pytest
 from oracle import SQL_FOLDER, compare, reference_sql
 
 MODULES = [
-    "cleaning", "enrichment", "indexing", "ingest", "loads", "regions", "scans", "search", "sql_access", "streaming.documents", "summaries", "tables", "typed", "writes",
+    "archive", "cleaning", "enrichment", "indexing", "ingest", "journeys", "loads", "regions", "scans", "search", "sql_access", "streaming.documents", "summaries", "tables", "typed", "writes",
 ]
 
 
