@@ -7,6 +7,7 @@ the document holds both its question and its answer.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
@@ -34,8 +35,16 @@ MAX_CELLS = 1 << 20
 _SHINGLE = np.random.default_rng(5).integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+# Lao, Thai, Burmese, Khmer, Japanese and Chinese put no spaces between words: each of their characters counts as one.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+# Punctuation outside ASCII: dashes and quotes, and the full-width forms.
+_MARKS = re.compile("[\u2000-\u206f\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
 def _plain_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes([(t or "").lower().encode() for t in texts], letters_only=True)
+    folded = [(t or "").lower() for t in texts]
+    spaced = [t if t.isascii() else _UNSPACED.sub(r" \1 ", _MARKS.sub(" ", t)) for t in folded]
+    return word_hashes([t.encode() for t in spaced], letters_only=True)
 
 
 def _shingles(words: np.ndarray) -> np.ndarray:
@@ -44,6 +53,16 @@ def _shingles(words: np.ndarray) -> np.ndarray:
     return sum((words[i : len(words) - k + 1 + i] * _SHINGLE[i] for i in range(k)), np.zeros(1, np.uint64))
 
 
+def _in_order(part: np.ndarray, text: np.ndarray) -> float:
+    """Share of the words of `part` that needn't be changed, removed or parted to get a stretch of `text`."""
+    place = np.arange(len(text) + 1)
+    edits = np.zeros(len(text) + 1, np.int64)
+    for i, word in enumerate(part, 1):
+        changed = np.minimum(edits[1:] + 1, edits[:-1] + (text != word))
+        edits = np.minimum.accumulate(np.concatenate([[i], changed]) - place) + place
+    return 1 - float(edits.min()) / max(len(part), 1)
+
+
 @dataclass(frozen=True)
 class Index:
     """Postings of all terms in one array; term t has those from first[t] to first[t + 1].
@@ -61,8 +80,8 @@ class Index:
     #: All but the most frequent terms, which together give no entry more than COMMON_SHARE.
     rare: np.ndarray
     item_of: list[int]
-    questions: list[np.ndarray]
-    answers: list[np.ndarray]
+    #: The words of every item's question and answer.
+    parts: list[tuple[np.ndarray, np.ndarray]]
 
     def search(self, terms: list[int], least: float = MIN_SCORE) -> dict[int, float]:
         """All entries whose score for a passage with these distinct terms is at least `least`."""
@@ -113,11 +132,10 @@ class Index:
 def build_index(texts: list[str]) -> Index:
     """Index items by their words; the last quarter of an item, at least ANSWER_WORDS words, is its answer."""
     codes, counts = _plain_words(texts)
-    entry_terms, item_of, questions, answers = [], [], [], []
+    entry_terms, item_of, parts_of = [], [], []
     for i, words in enumerate(np.split(codes, np.cumsum(counts)[:-1])):
         cut = max(0, len(words) - max(ANSWER_WORDS, len(words) // 4))
-        questions.append(_shingles(words[: cut if cut >= SHINGLE_WORDS else len(words)]))
-        answers.append(_shingles(words[cut if cut >= SHINGLE_WORDS else 0 :]))
+        parts_of.append((words[:cut], words[cut:]) if cut >= SHINGLE_WORDS else (words, words))
         parts = -(-len(words) // ENTRY_WORDS)
         for part in np.array_split(words, parts) if parts else []:
             entry_terms.append(np.unique(part, return_counts=True))
@@ -148,7 +166,7 @@ def build_index(texts: list[str]) -> Index:
         if given[entries[own]].max() > COMMON_SHARE:
             break
         rare[t] = False
-    return Index(terms, first, entries, impacts, block_max.tolist(), term_max, rare, item_of, questions, answers)
+    return Index(terms, first, entries, impacts, block_max.tolist(), term_max, rare, item_of, parts_of)
 
 
 def _promising(index: Index, terms: np.ndarray, chunk: np.ndarray, chunks: int) -> np.ndarray:
@@ -191,6 +209,7 @@ def _find(index: Index, texts: list[str | None]) -> Iterator[tuple[int, int, flo
     chunk = first_chunk[text_of] + (np.arange(len(codes)) - starts[text_of]) // ENTRY_WORDS
     rare = known & index.rare[at]
     best: dict[tuple[int, int], float] = {}
+    near: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
     for c in np.flatnonzero(_promising(index, at[rare], chunk[rare], int(per_text.sum()))).tolist():
         text = int(np.searchsorted(first_chunk, c, side="right")) - 1
         a = int(starts[text]) + (c - int(first_chunk[text])) * ENTRY_WORDS
@@ -198,21 +217,38 @@ def _find(index: Index, texts: list[str | None]) -> Iterator[tuple[int, int, flo
         for entry, score in index.search(np.unique(at[a:b][known[a:b]]).tolist()).items():
             key = text, index.item_of[entry]
             best[key] = max(score, best.get(key, 0.0))
+            length = sum(map(len, index.parts[key[1]]))
+            low, high = max(a - length, int(starts[text])), min(b + length, int(ends[text]))
+            if near[key] and low <= near[key][-1][1]:
+                near[key][-1][1] = high
+            else:
+                near[key].append([low, high])
+    runs: tuple[int, np.ndarray] = (-1, codes[:0])
     for (text, item), score in best.items():
-        own = _shingles(codes[starts[text] : ends[text]])
-        parts = [float(np.isin(x[item], own).mean()) for x in (index.questions, index.answers)]
-        if min(parts) >= MIN_OVERLAP:
-            yield text, item, score, *parts
+        if runs[0] != text:
+            runs = text, _shingles(codes[starts[text] : ends[text]])
+        overlaps = []
+        for part in index.parts[item]:
+            overlap = float(np.isin(_shingles(part), runs[1]).mean())
+            if overlap < MIN_OVERLAP:
+                overlap = max(overlap, *(_in_order(part, codes[low:high]) for low, high in near[text, item]))
+            overlaps.append(overlap)
+            if overlap < MIN_OVERLAP:
+                break
+        else:
+            yield text, item, score, *overlaps
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every document that holds a benchmark item, with the item.
 
     Returns doc_id, item_id, score (share of the item's best BM25 score), question_overlap and
-    answer_overlap (shares of their five-word runs in the document, each at least 0.8).
-    Case and punctuation don't count.  Null texts and items without words match nothing; repeated
-    items count once.  An index holds about ITEMS_PER_INDEX items; a larger benchmark is searched
-    in several, each against all documents.
+    answer_overlap (each at least 0.8).  An overlap is the share of five-word runs that the document holds or, near
+    the passages found, of words in order, which a changed word in a short answer can't sink.
+    Case and punctuation don't count, and where a script has no spaces each character is a word.
+    Null texts and items without words match nothing; repeated items count once, repeated documents
+    each.  An index holds about ITEMS_PER_INDEX items; a larger benchmark is searched in several,
+    each against all documents.
     """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     blocks = -(-items.count() // ITEMS_PER_INDEX) or 1
@@ -223,11 +259,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         part.sort(key=lambda r: (str(r["item_id"]), r["text"]))
-        shared = docs.sparkSession.sparkContext.broadcast(([r["item_id"] for r in part], [r["text"] for r in part]))
+        shared = docs.sparkSession.sparkContext.broadcast(([r["item_id"] for r in part], build_index([r["text"] for r in part])))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, texts = shared.value
-            index = build_index(texts)
+            ids, index = shared.value
             for batch in text_slices(batches):
                 rows = list(_find(index, batch.column("text").to_pylist()))
                 if rows:

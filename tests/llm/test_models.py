@@ -81,6 +81,40 @@ def test_planted_items_are_found_and_others_not(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("joint, first", [(" ", None), ("", 0x4E00)])
+def test_items_with_a_changed_word_are_found(spark, joint, first):
+    rng = random.Random(12)
+    word = lambda: chr(first + rng.randrange(3000)) if first else f"w{rng.randrange(3000)}"
+    text = lambda n: [word() for _ in range(n)]
+    items = [text(rng.choice([12, 20, 40, 59, 200])) for _ in range(60)]
+    rows = []
+    for k, item in enumerate(items):
+        for at in (rng.randrange(len(item) // 2), len(item) - 1 - rng.randrange(8)):
+            rows.append((k, joint.join([*text(rng.randint(0, 200)), *item[:at], word(), *item[at + 1 :], *text(50)])))
+        # The question with another answer is no leak.
+        rows.append((1000 + k, joint.join([*item[: -max(10, len(item) // 4)], *text(30)])))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(k, joint.join(x)) for k, x in enumerate(items)], "item_id bigint, text string")
+    found = [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()]
+    assert all(d == i for d, i in found) and len(found) >= 0.9 * 2 * len(items)
+
+
+def test_words_in_order_agree_with_trying_every_stretch():
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, old = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(row[-1] + 1, old[j] + 1, old[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(13)
+    for _ in range(60):
+        part, text = (np.array(rng.choices(range(5), k=rng.randint(1, 9)), np.uint64) for _ in range(2))
+        least = min(edits(part, text[i:j]) for i in range(len(text) + 1) for j in range(i, len(text) + 1))
+        assert decontamination._in_order(part, text) == pytest.approx(1 - least / len(part))
+
+
 def test_scores_tell_held_out_target_texts(spark, corpus):
     target = corpus.where("lang = 'xx' and doc_id < 100").select("doc_id")
     scored = lm_scoring.score(corpus.select("doc_id", "text", "lang"), target).join(corpus, "doc_id").where("doc_id >= 100").collect()
