@@ -2,26 +2,13 @@
 
 The dimension reduces to one line name per terminal before any join, so the
 side that is joined is bounded by the number of terminals, not by the data.
-It is broadcast only after its row count is checked; above the limit the
-join shuffles, with the fixes salted so a hot terminal spreads over many
-tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is broadcast; above it the join is a salted shuffle join.
-MAX_BROADCAST_ROWS = 2_000_000
-# A dimension whose planned size, times a margin for decompression, stays under this is
-# broadcast without counting it.
-MAX_PLANNED_BYTES = 64 * 1024 * 1024
-PLANNED_SIZE_MARGIN = 10
-# Salt buckets for the shuffle join of fixes to a large dimension.
-JOIN_SALT = 32
 # Line name given to fixes of unknown terminals by the default join.
 NOT_FOUND = "NotFound"
 
@@ -67,55 +54,13 @@ def term_lookup(bus_info: DataFrame, terms: DataFrame, term_col: str = "term") -
     )
 
 
-def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    fact_key: Column,
-    dim_key: str,
-    how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    salt: int = JOIN_SALT,
-    salt_by: Column | None = None,
-) -> DataFrame:
-    """Equi-join facts to a dimension with at most one row per key.
+def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, how: str = "inner") -> DataFrame:
+    """Equi-join facts to a dimension with at most one row per key, whose key column is dropped.
 
-    The dimension is counted first (it is small by construction); within
-    `max_broadcast_rows` it is broadcast, else both sides shuffle with a salt
-    column so one hot key is spread across `salt` tasks.  The dimension's key
-    column is dropped from the result.
+    Spark broadcasts the dimension while it is small, and otherwise splits the partition of a busy key.
     """
-    dim_cols = [c for c in dim.columns if c != dim_key]
-    k = "_dim_key"
-    d = dim.withColumnRenamed(dim_key, k)
-    if fits_broadcast(d, max_broadcast_rows):
-        out = facts.join(F.broadcast(d), fact_key == F.col(k), how)
-    else:
-        s = F.pmod(F.xxhash64(salt_by if salt_by is not None else F.monotonically_increasing_id()), F.lit(salt))
-        salted_facts = facts.withColumn("_salt", s)
-        salted_dim = d.withColumn("_dim_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        out = salted_facts.join(salted_dim, (fact_key == F.col(k)) & (F.col("_salt") == F.col("_dim_salt")), how)
-        out = out.drop("_dim_salt", "_salt")
-    return out.drop(k).select(*facts.columns, *dim_cols)
-
-
-def planned_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (no job runs)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when df is small enough to broadcast.
-
-    A dimension whose planned size (input bytes, the same estimate Spark uses
-    for its own broadcast threshold) is small with a wide margin passes
-    without a job; otherwise its rows are counted.
-    """
-    if max_rows <= 0:
-        return False
-    if planned_bytes(df) * PLANNED_SIZE_MARGIN <= MAX_PLANNED_BYTES:
-        return True
-    return df.count() <= max_rows
+    d = dim.withColumnRenamed(dim_key, "_dim_key")
+    return facts.join(d, fact_key == F.col("_dim_key"), how).select(*facts.columns, *[c for c in dim.columns if c != dim_key])
 
 
 def enrich(
@@ -130,14 +75,7 @@ def enrich(
     how='inner' drops unknown terminals; how='left' keeps them with NULL, or
     with `default` when given.
     """
-    out = join_dimension(fixes, lines, terminal, "terminal_id", how=how, salt_by=F.col("seq") if "seq" in fixes.columns else None)
+    out = join_dimension(fixes, lines, terminal, "terminal_id", how)
     if default is not None:
         out = out.withColumn("line_name", F.coalesce(F.col("line_name"), F.lit(default)))
     return out
-
-
-def enrich_all_matches(fixes: DataFrame, bus_info: DataFrame, terminal: Column, keep: Sequence[str] = ("line_name",)) -> DataFrame:
-    """Inner join against every dimension row, repeats included: a terminal listed on two
-    lines gives two rows.  Used before choosing one document per id."""
-    dim = bus_info.select(F.col("terminal_id").alias("_dim_terminal"), *keep)
-    return fixes.join(dim, terminal == F.col("_dim_terminal"), "inner").drop("_dim_terminal")

@@ -74,13 +74,6 @@ def merge_upserts(upserts: DataFrame) -> DataFrame:
     return upserts.groupBy(*DOC_KEY).agg(*aggs).select(*DOC_COLUMNS)
 
 
-def index_state_schema() -> str:
-    return (
-        "doc_type STRING, doc_id STRING, terminal_id STRING, row_key STRING, gps_time STRING, "
-        "line_name STRING, seq BIGINT, deleted BOOLEAN"
-    )
-
-
 def apply_changes(state: DataFrame, upserts: DataFrame, removals: DataFrame) -> DataFrame:
     """Apply upserts (seq + document) and removals (seq, doc_type, doc_id) in seq order
     to an index state (documents with seq and deleted flag).
@@ -123,12 +116,3 @@ def apply_changes(state: DataFrame, upserts: DataFrame, removals: DataFrame) ->
 def present(state: DataFrame) -> DataFrame:
     """Documents of an index state that are not removed."""
     return state.where(~F.col("deleted")).select(*DOC_COLUMNS)
-
-
-def latest_fix_documents(fixes: DataFrame, doc_type: Column, order: Column) -> DataFrame:
-    """One document per (doc_type, doc_id=row_key) from the fix with the greatest `order`."""
-    docs = fixes.select(
-        *document_from_fix(F.col("row_key"), F.col("gps_time"), doc_type), order.alias("_o")
-    )
-    best = F.max_by(F.struct("terminal_id", "row_key", "gps_time"), "_o").alias("_d")
-    return docs.groupBy(*DOC_KEY).agg(best).select(*DOC_KEY, "_d.terminal_id", "_d.row_key", "_d.gps_time")

@@ -37,7 +37,7 @@ def refresh_line_names(store: PartitionedStore, lines: DataFrame) -> DataFrame:
     seen = store.files()
     stored = index.present(store.read()).withColumnRenamed("line_name", "old_line")
     known = lines.where(F.col("line_name").isNotNull()).withColumnRenamed("line_name", "new_line")
-    both = enrich.join_dimension(stored, known, F.col("terminal_id"), "terminal_id", salt_by=F.col("doc_id"))
+    both = enrich.join_dimension(stored, known, F.col("terminal_id"), "terminal_id")
     outdated = both.where(~F.col("old_line").eqNullSafe(F.col("new_line")))
     outdated = materialize(outdated.select(*DOC_KEY, "terminal_id", "old_line", "new_line"), "outdated_lines")
     types = [r[0] for r in outdated.select("doc_type").distinct().collect()]

@@ -77,7 +77,7 @@ def test_positions_span_partitions(spark):
         assert got == sorted(got) and pos == list(range(1, len(got) + 1))
 
 
-def test_dimension_fan_out_and_choice(spark):
+def test_dimension_choice(spark):
     bus = spark.createDataFrame(
         [(1, "1", "L1", "3201100064"), (2, "2", "L2", "3201100064"), (3, "3", "L9", " 3201100064")],
         "line_no BIGINT, bus_id STRING, line_name STRING, terminal_id STRING",
@@ -85,19 +85,22 @@ def test_dimension_fan_out_and_choice(spark):
     fixes = spark.createDataFrame([(1, "3201100064 08:00:00")], "seq BIGINT, row_key STRING").withColumn(
         "terminal_id", F.substring("row_key", 1, 10)
     )
-    assert len(enrich.enrich_all_matches(fixes, bus, F.col("terminal_id")).collect()) == 2
     assert rows(enrich.terminal_lines(bus), "terminal_id", "line_name") == [(" 3201100064", "L9"), ("3201100064", "L2")]
     looked = enrich.enrich(fixes, enrich.lookup_table(bus), F.col("terminal_id"), how="left")
     assert looked.first().line_name == "L2"
 
 
-def test_join_dimension_salted_path_matches_broadcast(spark):
+def test_dimension_join_is_the_same_with_and_without_broadcast(spark):
     facts = spark.range(0, 2000).select(F.col("id").alias("seq"), F.when(F.col("id") % 3 == 0, "hot").otherwise(
         (F.col("id") % 17).cast("string")).alias("k"))
     dim = spark.createDataFrame([(str(i), f"L{i}") for i in range(10)] + [("hot", "H")], "terminal_id STRING, line_name STRING")
-    small = enrich.join_dimension(facts, dim, F.col("k"), "terminal_id", how="left")
-    salted = enrich.join_dimension(facts, dim, F.col("k"), "terminal_id", how="left", max_broadcast_rows=0, salt_by=F.col("seq"))
-    assert rows(small, "seq", "line_name") == rows(salted, "seq", "line_name")
+    joined = []
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for size in (limit, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+        joined.append(rows(enrich.join_dimension(facts, dim, F.col("k"), "terminal_id", how="left"), "seq", "line_name"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert joined[0] == joined[1] and len(joined[0]) == 2000
 
 
 @pytest.mark.parametrize("n,expected", [(0, 1), (2_097_152, 1), (4_194_303, 1), (4_194_304, 2)])

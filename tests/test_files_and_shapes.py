@@ -119,12 +119,3 @@ def test_clean_day_single_files(spark, tmp_path):
     (tmp_path / "20240507").write_text("k3 10:00:00,2024-05-07 10:00:00,1,2\n", encoding="utf-8")
     got = [(r.seq, r.file_name, r.line[:11]) for r in files.read_clean_days(spark, str(tmp_path)).orderBy("seq").collect()]
     assert got == [(1, "20240506", "k1 08:00:00"), (2, "20240506", "k2 09:00:00"), (3, "20240507", "k3 10:00:00")]
-
-
-def test_broadcast_size_check(spark):
-    from tessera.operators import enrich
-
-    small = spark.createDataFrame([("t", "L")], "terminal_id STRING, line_name STRING")
-    assert enrich.fits_broadcast(small, 10)
-    assert not enrich.fits_broadcast(small, 0)
-    assert enrich.planned_bytes(small) > 0
