@@ -12,7 +12,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
@@ -235,13 +234,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
-def _mask(text: str, spans: list[dict]) -> str:
+def _mask(text: str, spans: pa.StructArray) -> str:
     """Replace each span by its kind in brackets; of overlapping spans the first one counts."""
+    starts, ends = (spans.field(name).to_numpy() for name in ("start", "end"))
+    kinds = spans.field("kind").dictionary_encode()
+    names = [f"[{k.upper()}]" for k in kinds.dictionary.to_pylist()]
+    order = np.lexsort((-ends, starts))
     out, at = [], 0
-    for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if s["start"] >= at:
-            out += [text[at : s["start"]], f"[{s['kind'].upper()}]"]
-        at = max(at, s["end"])
+    for start, end, kind in zip(*(x[order].tolist() for x in (starts, ends, kinds.indices.to_numpy())), strict=True):
+        if start >= at:
+            out += [text[at:start], names[kind]]
+        at = max(at, end)
     return "".join([*out, text[at:]])
 
 
@@ -257,15 +260,20 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     found = found.where(F.size("_spans") > 0).dropDuplicates(["_id", "_hash"])
     same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"])
 
-    @F.pandas_udf("string")
-    def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else _mask(t, list(s)) for t, s in zip(texts, spans, strict=True)])
-
-    joined = docs.join(found, same, "left").withColumn("text", masked("text", "_spans"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            texts, spans = part.column("text").to_pylist(), part.column("_spans")
+            for i in np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                texts[i] = _mask(texts[i], spans[i].values)
+            at = part.schema.get_field_index("text")
+            yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).drop_columns(["_spans"])
+
+    joined = docs.join(found, same, "left").select(*docs.columns, F.col("_spans").isNotNull().alias("_masked"), "_spans")
+    masked = joined.mapInArrow(run, joined.drop("_spans").schema)
     if "n_chars" in docs.columns:
-        count = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-        joined = joined.withColumn("n_chars", count.cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+        count = F.when(F.col("_masked"), F.length("text")).otherwise(F.col("n_chars"))
+        masked = masked.withColumn("n_chars", count.cast(docs.schema["n_chars"].dataType))
+    return masked.select(*docs.columns)
 
 
 def report_personal_data(spark: SparkSession, folder: str) -> DataFrame:
