@@ -146,13 +146,24 @@ def file_number(key: Column, splits: Sequence[str] | Column, files: int, blocks:
 
 
 def partition_for_load(cells: DataFrame, layout: DataFrame, files_per_region: int = 1) -> DataFrame:
-    """Route cells (day, row_key, family, ...) to one task per (day, region, file, family)
-    and sort them by row key, qualifier and ts descending within the task.
+    """Route cells (day, row_key, family, ...) as route_to_files does, and sort them by row key,
+    qualifier and ts descending within the task."""
+    # day leads so the partitioned writer's own ordering requirement is met and it
+    # does not re-sort the files.
+    routed = route_to_files(cells, layout, files_per_region)
+    return routed.sortWithinPartitions("day", "family", "row_key", "qualifier", F.col("ts").desc()).drop("_task")
+
+
+def route_to_files(rows: DataFrame, layout: DataFrame, files_per_region: int = 1) -> DataFrame:
+    """Route rows (day, row_key, family, ...) to one task per (day, region, file, family).  Adds its number, _task.
+
+    Tasks follow days and regions in order.  Spark knows that a _task is in one place, so grouping
+    by _task and other columns moves no rows.
 
     layout: (day, split_keys, families).  Each (day, file, family) triple gets a
     dense task id so repartitionById places exactly one sorted file set per
     family and region in each task; days differ in region and family counts,
-    so ids are offsets into a cumulative file count.  Cells of a family the
+    so ids are offsets into a cumulative file count.  Rows of a family the
     day does not declare are not routed.
     """
     from pyspark.sql import Window
@@ -171,7 +182,7 @@ def partition_for_load(cells: DataFrame, layout: DataFrame, files_per_region: in
     fam_index = F.array_position(F.col("families"), F.col("family")) - 1
     # lay has one row per day with its split keys (regions - 1 of them).
     routed = (
-        cells.join(F.broadcast(lay), "day")
+        rows.join(F.broadcast(lay), "day")
         .where(fam_index >= 0)
         .withColumn(
             "_task",
@@ -183,10 +194,5 @@ def partition_for_load(cells: DataFrame, layout: DataFrame, files_per_region: in
             ).cast("int"),
         )
     )
-    return (
-        routed.repartitionById(int(total), F.col("_task"))
-        # day leads so the partitioned writer's own ordering requirement is met and it
-        # does not re-sort the files.
-        .sortWithinPartitions("day", "family", "row_key", "qualifier", F.col("ts").desc())
-        .drop("split_keys", "_blocks", "families", "_files", "_base", "_task")
-    )
+    routed = routed.drop("split_keys", "_blocks", "families", "_files", "_base")
+    return routed.repartitionById(int(total), F.col("_task"))

@@ -54,8 +54,19 @@ def with_position(
     # The ids are not deterministic across recomputation (a lost executor, a
     # second branch of the plan), so they are written once to the shared
     # folder and read back.
-    ids = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    ids = materialize(ids, "ordered")
+    return number_rows(materialize(mark_order(ranged), "ordered"), group_cols, name)
+
+
+def mark_order(rows: DataFrame) -> DataFrame:
+    """Add the partition of each row and its order there, for number_rows.  They must be stored before they are used."""
+    return rows.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+
+
+def number_rows(ids: DataFrame, group_cols: Sequence[str], name: str = "pos") -> DataFrame:
+    """The 1-based position within its group of each row that mark_order has marked.
+
+    Groups must follow each other in the marked partitions, a group's rows in their order.
+    """
     stats = ids.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(*group_cols, "_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))

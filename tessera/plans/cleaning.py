@@ -57,7 +57,12 @@ def write_day_files(clean: DataFrame, path: str, days: list[str] | None = None,
         parts = clean.repartition(F.col("day"))
     else:
         parts = clean.repartitionByRange(max(1, len(days) * files_per_day), "day", "pos")
-    overwrite_partitions(parts.sortWithinPartitions("day", "pos").select("day", "line"), path, "day", days, "text")
+    write_lines(parts.sortWithinPartitions("day", "pos"), path, days)
+
+
+def write_lines(ordered: DataFrame, path: str, days: list[str], compression: str = "none") -> None:
+    """Replace the text files of `days` by lines whose partitions are sorted and follow each other: part files sort in line order."""
+    overwrite_partitions(ordered.select("day", "line"), path, "day", days, "text", compression=compression)
 
 
 def clean_raw_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,25 +77,29 @@ def clean_job(spark: SparkSession, raw: DataFrame, out: str, files_per_day: int
     the text files `out`/days, each with a folder per day.  A run replaces the days it was given
     as a whole, also those of which no line is left, and leaves the other days alone.
     """
-    parsed = gps.parse_raw(raw)
     days = raw_days(raw)
-    overwrite_partitions(gps.raw_quarantine(parsed), f"{out}/quarantine", "day", days)
-    fixes = gps.clean_fixes(parsed).select("seq", "day", "row_key", "gps_time", "lon", "lat", F.col("day").alias("from_day"))
-    table = write_clean_days(spark, fixes, out, days, files_per_day)
+    write_clean_table(clean_days(accept_lines(raw, out, days)), out, days)
+    table = read_clean_table(spark, out, days)
+    write_day_files(table, f"{out}/days", days, files_per_day)
     return table.select("day", "pos", "row_key", "gps_time", "lon", "lat", "line")
 
 
+def accept_lines(raw: DataFrame, out: str, days: list[str]) -> DataFrame:
+    """The fixes of raw lines, not yet in order; malformed lines of these days go to `out`/quarantine."""
+    parsed = gps.parse_raw(raw)
+    overwrite_partitions(gps.raw_quarantine(parsed), f"{out}/quarantine", "day", days)
+    return gps.clean_fixes(parsed).select("seq", "day", "row_key", "gps_time", "lon", "lat", F.col("day").alias("from_day"))
+
+
 def raw_days(raw: DataFrame) -> list[str]:
     """The days that raw lines were delivered for."""
     return sorted(r[0] for r in raw.select(day_of_raw_dir("dir_name")).distinct().collect())
 
 
-def write_clean_days(spark: SparkSession, fixes: DataFrame, out: str, days: list[str], files_per_day: int = 1) -> DataFrame:
-    """Replace `days` of the clean table and of the text files under `out` by these fixes, see clean_job."""
-    overwrite_partitions(clean_days(fixes), f"{out}/clean", "day", days)
-    table = read_clean_table(spark, out, days)
-    write_day_files(table, f"{out}/days", days, files_per_day)
-    return table
+def write_clean_table(clean: DataFrame, out: str, days: list[str]) -> None:
+    """Replace `days` of the clean table under `out`.  A line repeats other columns, so it is left out."""
+    stored = clean.select(*[c for c in CLEAN_SCHEMA.fieldNames() if c != "line"])
+    overwrite_partitions(stored, f"{out}/clean", "day", days, compression="zstd")
 
 
 def read_clean_table(spark: SparkSession, out: str, days: list[str] | None = None) -> DataFrame:
@@ -99,7 +108,8 @@ def read_clean_table(spark: SparkSession, out: str, days: list[str] | None = Non
     path = f"{out}/clean"
     if days is None:
         days = [name.partition("=")[2] for name in folders(spark, path)]
-    return read_partitions(spark, path, "day", CLEAN_SCHEMA, days)
+    table = read_partitions(spark, path, "day", CLEAN_SCHEMA, days)
+    return table.withColumn("line", gps.clean_line(table))
 
 
 def quarantine_raw_lines(spark: SparkSession, folder: str) -> DataFrame:

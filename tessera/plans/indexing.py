@@ -102,6 +102,12 @@ def batch_documents(fixes: DataFrame, bus_info: DataFrame, doc_type: str, order)
     return docs, counts
 
 
+def fix_documents(fixes: DataFrame, bus_info: DataFrame) -> DataFrame:
+    """Documents of fixes of which there is one per (day, row_key), joined to the dimension as in batch_documents."""
+    docs = fixes.select("seq", *index.document_from_fix(F.col("row_key"), F.col("gps_time"), F.col("day")))
+    return enrich.enrich(docs, enrich.terminal_lines(bus_info), F.col("terminal_id"), how="inner")
+
+
 def _clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     return gps.parse_clean(read_table(spark, folder, "gps_day_lines"))
 

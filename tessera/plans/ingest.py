@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import day_of_value
 from tessera.operators import index
-from tessera.operators.layout import partition_for_load
-from tessera.plans.cleaning import clean_job, raw_days, read_clean_table, write_clean_days
-from tessera.plans.indexing import GPS_FAMILY, batch_documents, before_changes, gps_to_cells
+from tessera.operators.gps import clean_line, clean_order
+from tessera.operators.layout import route_to_files
+from tessera.operators.ordering import mark_order, number_rows
+from tessera.plans.cleaning import accept_lines, raw_days, read_clean_table, write_clean_table, write_lines
+from tessera.plans.indexing import GPS_FAMILY, before_changes, fix_documents, gps_to_cells
 from tessera.plans.scans import FIX_QUALIFIERS, day_fixes
 from tessera.plans.tables import create_planned, plan_keys
 from tessera.session import fresh_dir, materialize
@@ -20,28 +23,49 @@ from tessera.sources.tables import read_table
 DELIVERED_FIX = FIX_QUALIFIERS | {"DELIVERED": "from_day"}
 
 
-def store_days(spark: SparkSession, fixes: DataFrame, bus_info: DataFrame, out: str, days: list[str], columns: dict[str, str] = FIX_QUALIFIERS) -> None:
-    """Replace the cells and documents of `days` under `out` by those of the fixes, of which the last by seq
-    counts for a row key.
+def store_days(
+    spark: SparkSession, fixes: DataFrame, bus_info: DataFrame, out: str, days: list[str],
+    columns: dict[str, str] = FIX_QUALIFIERS, last_by: str = "seq",
+) -> None:
+    """Replace the clean lines, cells and documents of `days` under `out` by those of the fixes (seq, day, row_key,
+    gps_time, lon, lat, from_day), of which the last by seq, or by pos in the clean day, counts for a row key.
 
     Days without a table get one, with the split keys they need; a day of which no fix is left keeps an
-    empty table.  Cells carry the time their table was created, so a second run changes nothing.
+    empty table.  Cells carry the time their table was created, so a second run changes nothing.  The text
+    of a day is one compressed part file for each of its regions.
     """
     table, documents = CellTable(spark, out), index_table(spark, out)
-    plan = materialize(plan_keys(fixes.select("day", F.col("row_key").alias("key"))), "day_plan")
+    new = fixes.where(~F.col("day").isin(table.cells.parts()))
+    plan = materialize(plan_keys(new.select("day", F.col("row_key").alias("key"))), "day_plan")
     create_planned(table.cells, plan, [GPS_FAMILY])
-
     layout = table.cells.layout_frame().where(F.col("part").isin(days)).withColumnRenamed("part", "day")
-    # One row per day.
-    versions = F.broadcast(layout.select("day", F.col("created_ms").alias("ts")))
-    cells = gps_to_cells(fixes, 0, columns=columns).drop("ts").join(versions, "day")
-    table.cells.replace(partition_for_load(cells, layout), [d for d in days if table.cells.exists(d)])
-    for day in table.tombstones.files(days):  # old deletes must not hide the new cells
-        table.tombstones.drop(day)
 
-    docs, _ = batch_documents(fixes, bus_info, "day", F.col("seq"))
-    docs = before_changes(docs).withColumn("deleted", F.lit(False))
-    documents.replace(docs.repartitionByRange(*index.DOC_KEY), days)
+    # All fixes go to their regions once.  What is written below comes from there, without another shuffle.
+    routed = route_to_files(fixes.withColumn("family", F.lit(GPS_FAMILY)), layout)
+    order = ["seq"] if last_by == "seq" else clean_order()
+    later = Window.partitionBy("_task", "day", "row_key").orderBy(*order)
+    routed = routed.withColumn("is_last", F.lead("seq").over(later).isNull()).drop("_task", "family")
+    ordered = mark_order(routed.sortWithinPartitions("day", *clean_order())).persist(StorageLevel.DISK_ONLY)
+    try:
+        clean = number_rows(ordered, ["day"])
+        lines = ordered.withColumn("line", clean_line(ordered)).sortWithinPartitions("day", "_mid")
+        write_lines(lines, f"{out}/days", days, "gzip")
+
+        placed = clean.withColumn("seq", F.col(last_by))
+        # One row per day.
+        versions = F.broadcast(layout.select("day", F.col("created_ms").alias("ts")))
+        cells = gps_to_cells(placed, 0, columns=columns).drop("ts").join(versions, "day")
+        cells = cells.sortWithinPartitions("day", "family", "row_key", "qualifier")
+        table.cells.replace(cells, [d for d in days if table.cells.exists(d)])
+        for day in table.tombstones.files(days):  # old deletes must not hide the new cells
+            table.tombstones.drop(day)
+
+        docs = before_changes(fix_documents(placed.where("is_last"), bus_info)).withColumn("deleted", F.lit(False))
+        documents.replace(docs, days)
+        # At the end, since the fixes may come from this table.
+        write_clean_table(clean, out, days)
+    finally:
+        ordered.unpersist()
 
 
 def stored_fixes(spark: SparkSession, out: str, days: list[str] | None = None, columns: dict[str, str] = FIX_QUALIFIERS) -> DataFrame:
@@ -59,7 +83,7 @@ def ingest_job(spark: SparkSession, raw: DataFrame, bus_info: DataFrame, out: st
     """
     days = raw_days(raw)
     # A fix's place in its clean day is its write order: of several for a row key the last counts.
-    store_days(spark, clean_job(spark, raw, out).withColumnRenamed("pos", "seq"), bus_info, out, days)
+    store_days(spark, accept_lines(raw, out, days), bus_info, out, days, last_by="pos")
     return stored_fixes(spark, out, days)
 
 
@@ -83,7 +107,7 @@ def move_late_fixes(spark: SparkSession, bus_info: DataFrame, out: str) -> list[
     if days:
         changed = clean.where(F.col("day").isin(days)).withColumn("day", F.col("own_day"))
         fixes = changed.select("seq", "day", "row_key", "gps_time", "lon", "lat", "from_day")
-        store_days(spark, write_clean_days(spark, fixes, out, days), bus_info, out, days, DELIVERED_FIX)
+        store_days(spark, fixes, bus_info, out, days, DELIVERED_FIX)
     return days
 
 
@@ -91,7 +115,7 @@ def refile_late_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Store raw fixes by delivery day, then move the late ones to their own day; the fixes as stored after."""
     out, bus_info = fresh_dir(spark, "refile_late_fixes"), read_table(spark, folder, "bus_info")
     raw = read_table(spark, folder, "gps_raw_lines")
-    clean_job(spark, raw, out)
-    store_days(spark, read_clean_table(spark, out), bus_info, out, raw_days(raw), DELIVERED_FIX)
+    days = raw_days(raw)
+    store_days(spark, accept_lines(raw, out, days), bus_info, out, days, DELIVERED_FIX)
     move_late_fixes(spark, bus_info, out)
     return stored_fixes(spark, out, columns=DELIVERED_FIX)

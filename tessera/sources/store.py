@@ -154,7 +154,7 @@ class PartitionedStore:
         self.part_col = part_col
         self.schema = schema
         # Options of the Parquet writer.
-        self.options = options
+        self.options = {"compression": "zstd"} | options
 
     # -- what is known of each partition ------------------------------------------
     def _note(self, part: str) -> str:

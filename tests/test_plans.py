@@ -5,6 +5,7 @@ histories before the shuffle, and write ordered files."""
 import pyarrow.parquet as pq
 
 from tessera.operators import gps
+from tessera.operators.layout import route_to_files
 from tessera.plans import enrichment, scans
 from tessera.plans.cleaning import clean_days, write_day_files
 from tessera.sources.store import CellTable
@@ -93,3 +94,11 @@ def test_hot_row_combines_before_the_shuffle(spark):
     row = latest.where(F.col("row_key") == "hot").first()
     best = max((i % 97, i) for i in range(30000) if i % 10 < 9)
     assert (row.ts, row.seq) == best
+
+
+def test_rows_routed_to_files_group_without_another_shuffle(spark):
+    layout = spark.createDataFrame([("d", ["m"], ["F"]), ("e", [], ["F"])], "day string, split_keys array<string>, families array<string>")
+    rows = spark.createDataFrame([("e", "a", "F"), ("d", "z", "F"), ("d", "a", "F"), ("d", "a", "F")], "day string, row_key string, family string")
+    counts = route_to_files(rows, layout).groupBy("_task", "day", "row_key").count()
+    assert plan(counts).count("REPARTITION_BY_NUM") == 1 and "hashpartitioning(_task" not in plan(counts)
+    assert sorted(map(tuple, counts.collect())) == [(0, "d", "a", 2), (1, "d", "z", 1), (2, "e", "a", 1)]
