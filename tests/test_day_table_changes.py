@@ -156,6 +156,17 @@ def test_document_feed_does_not_depend_on_batches_or_restarts(spark, tmp_path):
     assert feeds[1] == feeds[2] == feeds[0]
 
 
+def test_document_feed_reads_few_earlier_batches(spark, tmp_path):
+    log, feed = tmp_path / "log", tmp_path / "feed"
+    for seq in range(1, 8):
+        row = (seq, "20240510", "delete_row" if seq == 3 else "put", "3201000001 08", "GPSDATA", "GPSSJ", seq, f"2024-05-10 {seq}")
+        spark.createDataFrame([row], MUTATION_SCHEMA).coalesce(1).write.mode("append").parquet(str(log))
+        follow_documents(mutation_stream(spark, str(log)), str(feed), str(tmp_path / "checkpoint"), collect_every=2).awaitTermination()
+        assert [(r.seq, r.revision) for r in spark.read.parquet(str(feed / f"batch={seq - 1}")).collect()] == [(seq, [1, 2, 2, 1, 2, 3, 4][seq - 1])]
+        for path in feed.glob(f"batch={seq - 4}/part-*"):
+            path.write_bytes(b"not a Parquet file")
+
+
 def test_busy_terminal_gets_regions_of_equal_bytes(spark, tmp_path):
     table = CellTable(spark, str(tmp_path))
     cells = spark.range(3000).selectExpr("'d' day", "lpad(string(id % 1000), 4, '0') row_key", "'F' family", "'q' qualifier", "id ts", "repeat('x', if(id % 1000 < 100, 90, 1)) value", "id seq")
