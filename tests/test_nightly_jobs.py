@@ -44,6 +44,19 @@ def test_ingest_twice_changes_nothing(spark, tmp_path):
     assert {r.line for r in quarantined.collect()} == {"junk"}
 
 
+def test_nightly_run_stores_fixes_in_little_space(spark, tmp_path):
+    # Made-up fixes of 200 vehicles.
+    digits = "lpad(string(pmod(xxhash64(id, {}), 1000000)), 6, '0')"
+    time = "date_format(timestamp_seconds(1715300000 + id * 3), 'yyyy-MM-dd HH:mm:ss')"
+    line = f"concat_ws(',', id, 3201000000 + id % 200, {time}, '112.' || {digits.format(1)}, '28.' || {digits.format(2)})"
+    raw = spark.range(20_000).selectExpr("id seq", "'gps_raw_log_20240510' dir_name", f"{line} line")
+    bus = spark.range(200).selectExpr("id line_no", "string(id) bus_id", "'K' || id % 9 line_name", "string(3201000000 + id) terminal_id")
+    assert ingest.ingest_job(spark, raw, bus, str(tmp_path)).count() == 20_000
+    text = sum(len(r.line) + 1 for r in read_clean_days(spark, f"{tmp_path}/days").collect())
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("part-*"))
+    assert stored < 2 * text
+
+
 def test_compaction_leaves_other_regions_alone(spark, tmp_path):
     def cells(*values):
         return spark.createDataFrame([("d", k, "f", "q", ts, v, seq, None) for k, ts, v, seq in values], cell_schema())
